@@ -1,0 +1,15 @@
+"""Top-N reports over ranked tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def top_n_by_rank(df: DataFrame, rank: str, key: str, n: int) -> DataFrame:
+    """The first ``n`` rows by ``(rank, key)``; ties at the cut go by key.
+
+    Spark plans ``orderBy(...).limit(n)`` as a distributed top-k: each task
+    keeps its best ``n`` rows and only those are merged.
+    """
+    return df.orderBy(F.col(rank).asc_nulls_last(), F.col(key).asc_nulls_last()).limit(n)
