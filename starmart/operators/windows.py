@@ -175,6 +175,8 @@ def lag_by(df: DataFrame, order: Sequence[str], measure: str, name: str) -> Data
     """Add ``name``: ``measure`` of the previous row in ``order``.
 
     This is a single ordered window, meant for short series with a bounded
-    number of rows (months, days); the first row gets NULL.
+    number of rows (months, days); the first row gets NULL. Order columns
+    sort ascending with NULLs first.
     """
-    return df.withColumn(name, F.lag(measure).over(Window.orderBy(*order)))
+    ordering = [F.col(c).asc_nulls_first() for c in order]
+    return df.withColumn(name, F.lag(measure).over(Window.orderBy(*ordering)))

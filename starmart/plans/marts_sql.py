@@ -50,7 +50,7 @@ group by d.year, d.month
 
 REPORT_TIME_SALES_SQL = f"""
 with t as ({MONTHLY_TOTALS_SQL}),
-l as (select *, coalesce(lag(total_revenue) over (order by year, month), 0.0) as previous_month_revenue from t)
+l as (select *, coalesce(lag(total_revenue) over (order by year asc nulls first, month asc nulls first), 0.0) as previous_month_revenue from t)
 select year, month, total_revenue, orders_count, avg_order_amount, previous_month_revenue,
        {r2(f"{exact('total_revenue')} - {exact('previous_month_revenue')}")} as revenue_delta
 from l

@@ -57,3 +57,9 @@ STAGING_CAST_FAILURES_SQL = "\nunion all\n".join(
     _failures(c) for c in list(NUMERIC_TYPES) + list(DATE_COLUMNS)
 )
 
+
+# The extract as it reads back from CSV files: empty text becomes NULL.
+EXTRACT_FROM_CSV_SQL = "select " + ", ".join(f"nullif({c}, '') as {c}" for c in EXTRACT_COLUMNS) + " from sales_extract"
+
+# The extract with canonical column names: values unchanged.
+EXTRACT_SQL = "select " + ", ".join(EXTRACT_COLUMNS) + " from sales_extract"

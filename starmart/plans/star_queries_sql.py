@@ -102,13 +102,13 @@ from star_fact where date_key is not null group by date_key
 """
 
 PREVIOUS_DAY_REVENUE_SQL = f"""
-select date_key, daily_revenue, lag(daily_revenue) over (order by date_key) as previous_revenue
+select date_key, daily_revenue, lag(daily_revenue) over (order by date_key asc nulls first) as previous_revenue
 from ({DAILY_REVENUE_SQL})
 """
 
 DAY_OVER_DAY_CHANGE_SQL = f"""
 with l as (select date_key, daily_revenue,
-                  coalesce(lag(daily_revenue) over (order by date_key), 0.0) as previous_revenue
+                  coalesce(lag(daily_revenue) over (order by date_key asc nulls first), 0.0) as previous_revenue
            from ({DAILY_REVENUE_SQL}))
 select date_key, daily_revenue, previous_revenue,
        {r2(f"{exact('daily_revenue')} - {exact('previous_revenue')}")} as revenue_delta
