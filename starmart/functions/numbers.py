@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space as Java regular expressions define it.
-_TRIM = r"^\s+|\s+$"
+# White space trimmed from number text: space, tab, line feed, vertical
+# tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 # Sign, digits and an optional fraction: '7', '-1.9', '.5', '5.'.
 INTEGER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # Decimal or exponent forms: '1.5', '-.5', '1e2', '2.5E-3'.
@@ -20,19 +21,17 @@ DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, _TRIM, "")
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
 def parse_integer_text(text: Column, type_name: str = "int") -> Column:
     """Read text as an integer of ``type_name`` (``int`` or ``bigint``)."""
     t = _trimmed(text)
-    whole = F.concat(
-        F.regexp_extract(t, r"^([+-]?)", 1),
-        F.regexp_extract(t, r"^[+-]?([0-9]*)", 1),
-    )
-    # '.5' has no whole digits: it truncates to zero.
-    whole = F.when(F.regexp_extract(t, r"^[+-]?([0-9]*)", 1) == "", F.lit("0")).otherwise(whole)
-    return F.when(t.rlike(INTEGER_TEXT), whole.try_cast(type_name))
+    # The part before the decimal point; '.5' and '-.5' have no whole digits
+    # and truncate to zero.
+    whole = F.substring_index(t, ".", 1)
+    value = F.when(whole.isin("", "+", "-"), F.lit(0).cast(type_name)).otherwise(whole.try_cast(type_name))
+    return F.when(t.rlike(INTEGER_TEXT), value)
 
 
 def parse_double_text(text: Column) -> Column:

@@ -100,9 +100,23 @@ def load_sales_extract_job(raw: DataFrame, store) -> DataFrame:
 # Queries over a folder of Parquet tables.
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    Staging and hashing cost far more per row than moving the row, so a
+    large file that cannot be split (one Parquet row group, one multi-line
+    CSV file) is redistributed round-robin before that work. A big input
+    made of many files already has enough splits and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw extract: all 50 columns as text."""
-    return read_table(spark, source_dir, "sales_extract").select(*EXTRACT_COLUMNS)
+    return spread(read_table(spark, source_dir, "sales_extract").select(*EXTRACT_COLUMNS))
 
 
 def staged_extract(spark: SparkSession, source_dir: str) -> DataFrame:
