@@ -60,13 +60,21 @@ def value_ranks(
     freq = df.groupBy(measure).agg(F.count(F.lit(1)).alias("_n"))
     valued = freq.where(value.isNotNull())
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = valued.agg(F.percentile_approx(measure, probs, 10000)).scalar()
+    # One scalar subquery: quantile cut points of the distinct values and
+    # the NULL and non-NULL row counts.
+    stats = freq.agg(
+        F.struct(
+            F.percentile_approx(measure, probs, 10000).alias("cuts"),
+            F.sum(F.when(value.isNull(), F.col("_n"))).alias("nulls"),
+            F.sum(F.when(value.isNotNull(), F.col("_n"))).alias("valued"),
+        )
+    ).scalar()
 
     # Bucket index grows with the value for ascending ranks and falls for
     # descending ones, so earlier buckets always hold earlier rows.
-    below = F.size(F.filter(F.col("_cuts"), lambda c: c < value))
+    below = F.size(F.filter(F.col("_stats.cuts"), lambda c: c < value))
     bucket = (F.lit(n_buckets - 1) - below) if descending else below
-    with_bucket = valued.withColumn("_cuts", cuts).withColumn("_b", bucket).drop("_cuts")
+    with_bucket = valued.withColumn("_stats", stats).withColumn("_b", bucket).drop("_stats")
 
     totals = with_bucket.groupBy("_b").agg(F.sum("_n").alias("_bn"))
     # A window over the bucket totals: one row per bucket, a bounded table.
@@ -85,8 +93,8 @@ def value_ranks(
         ),
         F.lit(0),
     )
-    null_rows = freq.where(value.isNull()).agg(F.sum("_n")).scalar()
-    non_null_rows = valued.agg(F.sum("_n")).scalar()
+    null_rows = stats.getField("nulls")
+    non_null_rows = stats.getField("valued")
     lead = F.coalesce(null_rows, F.lit(0)) if nulls_first else F.lit(0)
 
     ranked_values = (

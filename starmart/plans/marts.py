@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starmart.functions.money import EXACT, exact, r2, r2_mean
 from starmart.operators.aggregates import pearson
 from starmart.operators.windows import lag_by, partition_count, partition_total, rank_by, rank_many
+from starmart.session import materialize
 from starmart.sources.tables import read_table
 
 
@@ -59,7 +60,11 @@ def product_totals(fact: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def report_product_sales(fact: DataFrame, product: DataFrame) -> DataFrame:
-    totals = product_totals(fact, product)
+    return product_sales_from_totals(materialize(product_totals(fact, product)))
+
+
+def product_sales_from_totals(totals: DataFrame) -> DataFrame:
+    """The product sales mart from (materialized) per-product totals."""
     ranked = rank_by(totals, "total_quantity", "product_sales_rank", descending=True)
     with_category = partition_total(ranked, ["product_category"], "total_revenue", "category_revenue")
     return with_category.select(
@@ -82,7 +87,12 @@ def rating_sales_correlation(totals: DataFrame) -> F.Column:
 
 
 def report_product_quality(fact: DataFrame, product: DataFrame) -> DataFrame:
-    totals = product_totals(fact, product).select(
+    return product_quality_from_totals(materialize(product_totals(fact, product)))
+
+
+def product_quality_from_totals(product_totals_df: DataFrame) -> DataFrame:
+    """The product quality mart from (materialized) per-product totals."""
+    totals = product_totals_df.select(
         "product_key",
         "product_name",
         "product_category",
@@ -136,7 +146,7 @@ def customer_totals(fact: DataFrame, customer: DataFrame) -> DataFrame:
 
 
 def report_customer_sales(fact: DataFrame, customer: DataFrame) -> DataFrame:
-    totals = customer_totals(fact, customer)
+    totals = materialize(customer_totals(fact, customer))
     ranked = rank_by(totals, "total_purchases", "customer_revenue_rank", descending=True)
     counted = partition_count(ranked, ["customer_country"], "customers_in_country")
     return counted.select(
@@ -232,7 +242,7 @@ def store_totals(fact: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def report_store_sales(fact: DataFrame, store: DataFrame) -> DataFrame:
-    totals = store_totals(fact, store)
+    totals = materialize(store_totals(fact, store))
     ranked = rank_by(totals, "total_revenue", "store_revenue_rank", descending=True)
     with_city = partition_total(
         ranked, ["store_city", "store_country"], "total_revenue", "city_country_revenue"
@@ -291,7 +301,7 @@ def supplier_totals(fact: DataFrame, supplier: DataFrame, product: DataFrame) ->
 
 
 def report_supplier_sales(fact: DataFrame, supplier: DataFrame, product: DataFrame) -> DataFrame:
-    totals = supplier_totals(fact, supplier, product)
+    totals = materialize(supplier_totals(fact, supplier, product))
     ranked = rank_by(totals, "total_revenue", "supplier_revenue_rank", descending=True)
     with_country = partition_total(
         ranked, ["supplier_country"], "total_revenue", "supplier_country_revenue"
@@ -317,13 +327,15 @@ def sales_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The six marts from star tables named ``fact``, ``product``, ``customer``,
     ``date``, ``store`` and ``supplier``, in publishing order."""
     fact = star["fact"]
+    # One pass over the fact per product feeds both product marts.
+    per_product = materialize(product_totals(fact, star["product"]))
     return {
-        "report_product_sales": report_product_sales(fact, star["product"]),
+        "report_product_sales": product_sales_from_totals(per_product),
         "report_customer_sales": report_customer_sales(fact, star["customer"]),
         "report_time_sales": report_time_sales(fact, star["date"]),
         "report_store_sales": report_store_sales(fact, star["store"]),
         "report_supplier_sales": report_supplier_sales(fact, star["supplier"], star["product"]),
-        "report_product_quality": report_product_quality(fact, star["product"]),
+        "report_product_quality": product_quality_from_totals(per_product),
     }
 
 

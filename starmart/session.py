@@ -66,3 +66,14 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     base = shared_dir(spark)
     return os.path.join(base, "starmart", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used where one intermediate result feeds several branches of a plan
+    (rows, rank tables, group totals): the work behind it runs once, and
+    the written copy survives the loss of the executors that produced it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
