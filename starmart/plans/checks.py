@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import exact
-from starmart.plans import marts
 from starmart.plans.marts import published_star
+from starmart.session import materialize
 
 # Fact key columns and the dimension role each resolves against.
 FACT_KEYS = (
@@ -47,15 +47,32 @@ def orphan_rows(rows: DataFrame, key: str, dim: DataFrame, dim_key: str | None =
     return missing.agg(F.sum("_rows").alias("_failing"))
 
 
-def null_rows(rows: DataFrame, key: str) -> DataFrame:
-    return rows.agg(F.sum(F.when(F.col(key).isNull(), 1).otherwise(0)).alias("_failing"))
+def key_usage(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per (key column, key value), NULL values included, in one pass.
+
+    Each row is expanded into one (column, value) pair per key column and
+    the pairs are counted with map-side combining, so a hot key value
+    leaves each task as a single partial count.
+    """
+    pairs = F.explode(
+        F.array(
+            *[F.struct(F.lit(k).alias("column"), F.col(k).cast("string").alias("value")) for k in keys]
+        )
+    )
+    return (
+        rows.select(pairs.alias("_p"))
+        .select("_p.column", "_p.value")
+        .groupBy("column", "value")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
 
 
 def star_integrity(star: dict[str, DataFrame], names: dict[str, str]) -> DataFrame:
     """Duplicate dimension keys, orphan and NULL fact keys, orphan product suppliers.
 
     ``star`` maps roles to frames and ``names`` roles to the table names
-    reported.
+    reported. The fact is read once: its key values are counted per column
+    and resolved against all dimensions in a single join.
     """
     fact = star["fact"]
     checks = []
@@ -68,9 +85,42 @@ def star_integrity(star: dict[str, DataFrame], names: dict[str, str]) -> DataFra
         ("seller", "seller_key"),
     ):
         checks.append(_check(names[role], "duplicate_key", duplicate_keys(star[role], key)))
+
+    usage = key_usage(fact, [k for k, _ in FACT_KEYS])
+    known = None
     for key, role in FACT_KEYS:
-        checks.append(_check(names["fact"], f"orphan_{key}", orphan_rows(fact, key, star[role])))
-        checks.append(_check(names["fact"], f"null_{key}", null_rows(fact, key)))
+        dim_keys = (
+            star[role]
+            .select(F.lit(key).alias("column"), F.col(key).cast("string").alias("value"))
+            .where(F.col("value").isNotNull())
+            .distinct()
+        )
+        known = dim_keys if known is None else known.unionByName(dim_keys)
+    resolved = usage.join(known.withColumn("_known", F.lit(True)), ["column", "value"], "left")
+    sums = []
+    for key, _ in FACT_KEYS:
+        this = F.col("column") == key
+        sums.append(F.sum(F.when(this & F.col("value").isNull(), F.col("_rows"))).alias(f"null_{key}"))
+        sums.append(
+            F.sum(F.when(this & F.col("value").isNotNull() & F.col("_known").isNull(), F.col("_rows"))).alias(
+                f"orphan_{key}"
+            )
+        )
+    summary = resolved.agg(*sums)
+    fact_checks = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(names["fact"]).alias("table_name"),
+                    F.lit(check).alias("check_name"),
+                    F.coalesce(F.col(check), F.lit(0)).cast("bigint").alias("failing_rows"),
+                )
+                for key, _ in FACT_KEYS
+                for check in (f"orphan_{key}", f"null_{key}")
+            ]
+        )
+    )
+    checks.append(summary.select(fact_checks.alias("_c")).select("_c.*"))
     checks.append(
         _check(
             names["product"],
@@ -90,56 +140,87 @@ def star_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_integrity(star, {role: f"star_{role}" for role in star})
 
 
-def _exact_sum(df: DataFrame, column: str) -> F.Column:
-    return df.agg(F.sum(exact(column))).scalar()
-
-
 def revenue_reconciliation(star: dict[str, DataFrame]) -> DataFrame:
     """Per mart: its revenue, the revenue of the fact rows it covers, all fact revenue.
 
     Sums are exact decimals of the amounts' shortest forms, then doubles.
-    A mart's rows and revenue column come from its per-entity totals; its
-    ranks and group totals add columns but never change either.
+    The fact is read twice in all: once for exact revenue per value of each
+    single dimension key (plus the grand total), once per (supplier,
+    product) pair. A mart row's revenue is the rounded sum of its entity's
+    exact partials, so each mart's figure and the revenue its joins cover
+    both come from the same partials.
     """
     fact = star["fact"]
-    totals = {
-        "report_product_sales": (marts.product_totals(fact, star["product"]), "total_revenue"),
-        "report_customer_sales": (marts.customer_totals(fact, star["customer"]), "total_purchases"),
-        "report_time_sales": (marts.monthly_totals(fact, star["date"]), "total_revenue"),
-        "report_store_sales": (marts.store_totals(fact, star["store"]), "total_revenue"),
-        "report_supplier_sales": (
-            marts.supplier_totals(fact, star["supplier"], star["product"]),
-            "total_revenue",
-        ),
-        "report_product_quality": (marts.product_totals(fact, star["product"]), "total_revenue"),
-    }
+    amount = exact("sale_total_price")
+    single = (("product_key", "product"), ("customer_key", "customer"), ("store_key", "store"), ("date_key", "date"))
+    pairs = F.explode(
+        F.array(
+            *[F.struct(F.lit(k).alias("column"), F.col(k).cast("string").alias("value")) for k, _ in single]
+        )
+    )
+    per_value = (
+        fact.select(pairs.alias("_p"), amount.alias("_amount"))
+        .select("_p.column", "_p.value", "_amount")
+        .where(F.col("value").isNotNull())
+        .groupBy("column", "value")
+        .agg(F.sum("_amount").alias("_revenue"))
+    )
+    per_value = materialize(per_value)
+
+    def matched(key: str, role: str, *extra: str) -> DataFrame:
+        dim = (
+            star[role]
+            .select(F.col(key).cast("string").alias("value"), *extra)
+            .where(F.col("value").isNotNull())
+            .dropDuplicates(["value"])
+        )
+        return per_value.where(F.col("column") == key).join(dim, "value", "inner")
+
+    def entity_figures(df: DataFrame) -> DataFrame:
+        return df.agg(
+            F.sum(F.round(F.col("_revenue"), 2)).cast("double").alias("mart_revenue"),
+            F.sum("_revenue").cast("double").alias("covered_revenue"),
+        )
 
-    def covered_by(*joins: tuple[str, str]) -> DataFrame:
-        rows = fact
-        for role, key in joins:
-            keys = star[role].select(key).where(F.col(key).isNotNull())
-            rows = rows.join(keys, key, "left_semi")
-        return rows
-
-    covered = {
-        "report_product_sales": covered_by(("product", "product_key")),
-        "report_customer_sales": covered_by(("customer", "customer_key")),
-        "report_time_sales": covered_by(("date", "date_key")),
-        "report_store_sales": covered_by(("store", "store_key")),
-        "report_supplier_sales": covered_by(("supplier", "supplier_key"), ("product", "product_key")),
-        "report_product_quality": covered_by(("product", "product_key")),
+    product = entity_figures(matched("product_key", "product"))
+    figures = {
+        "report_product_sales": product,
+        "report_customer_sales": entity_figures(matched("customer_key", "customer")),
+        "report_store_sales": entity_figures(matched("store_key", "store")),
+        "report_product_quality": product,
     }
-    fact_revenue = _exact_sum(fact, "sale_total_price")
-    rows = []
-    for name, (mart, column) in totals.items():
-        rows.append(
-            mart.agg(F.sum(exact(column)).cast("double").alias("mart_revenue")).select(
-                F.lit(name).alias("mart_name"),
-                "mart_revenue",
-                _exact_sum(covered[name], "sale_total_price").cast("double").alias("covered_revenue"),
-                fact_revenue.cast("double").alias("fact_revenue"),
-            )
+    months = (
+        matched("date_key", "date", "year", "month")
+        .groupBy("year", "month")
+        .agg(F.sum("_revenue").alias("_revenue"))
+    )
+    figures["report_time_sales"] = entity_figures(months)
+
+    supplier_pairs = (
+        fact.groupBy("supplier_key", "product_key")
+        .agg(F.sum(amount).alias("_revenue"))
+        .join(star["product"].select("product_key"), "product_key", "left_semi")
+        .join(star["supplier"].select("supplier_key"), "supplier_key", "left_semi")
+    )
+    figures["report_supplier_sales"] = entity_figures(
+        supplier_pairs.groupBy("supplier_key").agg(F.sum("_revenue").alias("_revenue"))
+    )
+    fact_revenue = fact.agg(F.sum(amount).cast("double")).scalar()
+
+    order = (
+        "report_product_sales",
+        "report_customer_sales",
+        "report_time_sales",
+        "report_store_sales",
+        "report_supplier_sales",
+        "report_product_quality",
+    )
+    rows = [
+        figures[name].select(
+            F.lit(name).alias("mart_name"), "mart_revenue", "covered_revenue", fact_revenue.alias("fact_revenue")
         )
+        for name in order
+    ]
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
