@@ -376,3 +376,81 @@ def report_supplier_sales_query(spark: SparkSession, source_dir: str) -> DataFra
 def report_product_quality_query(spark: SparkSession, source_dir: str) -> DataFrame:
     s = published_star(spark, source_dir)
     return report_product_quality(s["fact"], s["product"])
+
+
+# ---------------------------------------------------------------------------
+# Sellers and pet categories.
+
+
+def seller_totals(fact: DataFrame, seller: DataFrame) -> DataFrame:
+    per_key = fact.groupBy("seller_key").agg(*_money_partials())
+    dims = seller.select("seller_key", "seller_first_name", "seller_last_name", "seller_country")
+    return per_key.join(dims, "seller_key", "inner").select(
+        "seller_key",
+        "seller_first_name",
+        "seller_last_name",
+        "seller_country",
+        r2(F.col("_revenue")).alias("total_revenue"),
+        F.col("_rows").cast("bigint").alias("orders_count"),
+        r2_mean(F.col("_revenue"), F.col("_priced")).alias("avg_check"),
+    )
+
+
+def report_seller_sales(fact: DataFrame, seller: DataFrame) -> DataFrame:
+    """Revenue, orders and average check per seller, with a revenue rank."""
+    totals = materialize(seller_totals(fact, seller))
+    ranked = rank_by(totals, "total_revenue", "seller_revenue_rank", descending=True)
+    return ranked.select(
+        "seller_key",
+        "seller_first_name",
+        "seller_last_name",
+        "seller_country",
+        "total_revenue",
+        "orders_count",
+        "avg_check",
+        "seller_revenue_rank",
+    )
+
+
+def pet_category_sales(fact: DataFrame, product: DataFrame, date: DataFrame) -> DataFrame:
+    """Revenue, units and sale lines per pet category and sale year.
+
+    The fact is reduced to (product, date) partials before it meets the
+    two dimensions; undated sales and sales of unknown products drop out.
+    """
+    partials = (
+        fact.where(F.col("date_key").isNotNull())
+        .groupBy("product_key", "date_key")
+        .agg(
+            F.sum(exact("sale_total_price")).alias("_revenue"),
+            F.sum("sale_quantity").alias("_units"),
+            F.count(F.lit(1)).alias("_rows"),
+        )
+    )
+    days = date.where(F.col("date_key").isNotNull()).select(
+        F.col("date_key").cast(fact.schema["date_key"].dataType).alias("date_key"), "year"
+    )
+    joined = partials.join(product.select("product_key", "pet_category"), "product_key", "inner").join(
+        days, "date_key", "inner"
+    )
+    return joined.groupBy("pet_category", "year").agg(
+        r2(F.sum("_revenue")).alias("total_revenue"),
+        F.sum("_units").cast("bigint").alias("total_quantity"),
+        F.sum("_rows").cast("bigint").alias("sales_count"),
+    ).select(
+        "pet_category",
+        F.col("year").cast("int").alias("year"),
+        "total_revenue",
+        "total_quantity",
+        "sales_count",
+    )
+
+
+def report_seller_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = published_star(spark, source_dir)
+    return report_seller_sales(s["fact"], s["seller"])
+
+
+def pet_category_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = published_star(spark, source_dir)
+    return pet_category_sales(s["fact"], s["product"], s["date"])

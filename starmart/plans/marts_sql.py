@@ -110,3 +110,25 @@ select product_key, product_name, product_category, avg_rating, reviews_count, t
        (select rating_sales_correlation from ({RATING_SALES_CORRELATION_SQL})) as rating_sales_correlation
 from t
 """
+
+REPORT_SELLER_SALES_SQL = f"""
+with t as (
+  select f.seller_key, s.seller_first_name, s.seller_last_name, s.seller_country,
+         {r2(f"sum({exact('f.sale_total_price')})")} as total_revenue,
+         cast(count(*) as bigint) as orders_count,
+         {r2_mean(f"sum({exact('f.sale_total_price')})", 'count(f.sale_total_price)')} as avg_check
+  from star_fact f join star_seller s on f.seller_key = s.seller_key
+  group by f.seller_key, s.seller_first_name, s.seller_last_name, s.seller_country)
+select *, cast(rank() over (order by total_revenue desc nulls last) as bigint) as seller_revenue_rank from t
+"""
+
+PET_CATEGORY_SALES_SQL = f"""
+select p.pet_category, cast(d.year as integer) as year,
+       {r2(f"sum({exact('f.sale_total_price')})")} as total_revenue,
+       cast(sum(f.sale_quantity) as bigint) as total_quantity,
+       cast(count(*) as bigint) as sales_count
+from star_fact f
+join star_product p on f.product_key = p.product_key
+join star_date d on f.date_key = d.date_key
+group by p.pet_category, d.year
+"""
