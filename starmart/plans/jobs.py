@@ -42,6 +42,18 @@ SOURCE_TABLES = (
 )
 
 
+def load_sales_files_job(spark: SparkSession, path: str, store) -> DataFrame:
+    """The load job on its native input: CSV extract files with a header.
+
+    Every field is read as text (see :func:`starmart.sources.csv.read_csv_text`),
+    staged and written as the staging table, which is returned as stored.
+    """
+    from starmart.plans.staging import spread
+    from starmart.sources.csv import read_csv_text
+
+    return load_sales_extract_job(spread(read_csv_text(spark, path)), store)
+
+
 def build_sales_marts_job(star: dict[str, DataFrame], store) -> DataFrame:
     """The reporting job: build the six marts and publish them."""
     return publish(store, sales_marts(star))
