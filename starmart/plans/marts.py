@@ -21,7 +21,7 @@ from starmart.functions.money import EXACT, exact, r2, r2_mean
 from starmart.operators.aggregates import pearson
 from starmart.operators.windows import lag_by, partition_count, partition_total, rank_by, rank_many
 from starmart.session import materialize
-from starmart.sources.tables import read_table
+from starmart.sources.tables import TableSet
 
 
 def _money_partials(amount: str = "sale_total_price") -> list[F.Column]:
@@ -343,9 +343,10 @@ def sales_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
 # Queries over a folder of published star tables (star_fact, star_product, ...).
 
 
-def published_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def published_star(spark: SparkSession, source_dir: str) -> TableSet:
+    """The published star tables (``star_fact``, ``star_product``, ...) by role."""
     names = ("fact", "product", "customer", "date", "store", "supplier", "seller")
-    return {n: read_table(spark, source_dir, f"star_{n}") for n in names}
+    return TableSet(spark, source_dir, {n: f"star_{n}" for n in names})
 
 
 def report_product_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:

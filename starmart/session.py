@@ -68,12 +68,16 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base, "starmart", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+def materialize(df, purpose: str = "intermediate"):
+    """Write ``df`` as a Parquet table in the shared folder and continue from it.
 
     Used where one intermediate result feeds several branches of a plan
-    (rows, rank tables, group totals): the work behind it runs once, and
-    the written copy survives the loss of the executors that produced it.
+    (rows, rank tables, group totals): the work behind it runs once, the
+    written copy survives the loss of the executors that produced it, and
+    later branches read only the columns they need. Each call writes a new
+    folder, so concurrent jobs never share one.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = new_run_dir(spark, purpose)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
