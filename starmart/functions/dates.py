@@ -12,10 +12,12 @@ MDY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 def parse_mdy_date(text: Column) -> Column:
     """Parse ``M/d/yyyy`` text; anything that is not a real day is NULL.
 
-    ``'02/03/2021'`` is valid; ``'2/30/2021'``, ``'2021-02-03'``, ``'2/3/21'``
-    and trailing text are NULL.
+    ``'02/03/2021'`` is valid; ``'2/30/2021'``, ``'2021-02-03'``, ``'2/3/21'``,
+    year ``0000`` and trailing text are NULL.
     """
-    return F.when(text.rlike(MDY_TEXT), F.try_to_date(text, "M/d/yyyy"))
+    # Year 0 does not exist in the calendar.
+    valid = text.rlike(MDY_TEXT) & ~text.endswith("/0000")
+    return F.when(valid, F.try_to_date(text, "M/d/yyyy"))
 
 
 def date_key(day: Column) -> Column:

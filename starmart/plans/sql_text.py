@@ -51,6 +51,7 @@ def double_text(expr: str) -> str:
 def mdy_date(expr: str) -> str:
     return (
         f"(case when regexp_full_match({expr}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"and not ends_with({expr}, '/0000') "
         f"then cast(try_strptime({expr}, '%m/%d/%Y') as date) end)"
     )
 

@@ -31,9 +31,11 @@ def test_double_text(spark):
 
 
 def test_mdy_dates(spark):
-    values = ["02/03/2021", "2/3/2021", "2/30/2021", "2021-02-03", "2/3/21", "2/3/2021 x", "13/1/2022", "", None]
+    values = ["02/03/2021", "2/3/2021", "2/30/2021", "2021-02-03", "2/3/21", "2/3/2021 x", "13/1/2022", "", None, "1/1/0000", "002/3/2021", "2/29/2024"]
     d = datetime.date(2021, 2, 3)
-    assert _one(spark, values, parse_mdy_date) == [d, d, None, None, None, None, None, None, None]
+    assert _one(spark, values, parse_mdy_date) == [
+        d, d, None, None, None, None, None, None, None, None, None, datetime.date(2024, 2, 29)
+    ]
 
 
 def test_date_key(spark):
