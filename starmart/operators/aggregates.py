@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import exact, r2, r2_mean
+from starmart.functions.money import exact, r2_mean
 
 
 def agg_sum(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
@@ -46,9 +46,6 @@ def agg_count_distinct(
     )
 
 
-def money_total(column: str | Column) -> Column:
-    """Exact sum of amounts rounded to cents, as a double."""
-    return r2(F.sum(exact(column)))
 
 
 def pearson(x: Column, y: Column) -> Column:

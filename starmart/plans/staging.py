@@ -72,10 +72,6 @@ def staging_cast_failures(raw: DataFrame) -> DataFrame:
     return totals.select(rows.alias("r")).select("r.*")
 
 
-def cast_numeric_columns(staged_text: DataFrame) -> DataFrame:
-    """``id`` and the eleven numeric columns, typed."""
-    named = normalize_headers(staged_text)
-    return cast_columns(named.select("id", *NUMERIC_TYPES), NUMERIC_TYPES)
 
 
 def parse_sale_dates(raw: DataFrame) -> DataFrame:

@@ -26,3 +26,13 @@ def test_stream_resumes_without_loss_or_doubles(spark, scratch):
     got = sorted(map(repr, read_staging_table(spark, table).collect()))
     want = sorted(map(repr, stage_sales(raw).collect()))
     assert got == want
+
+
+def test_load_job_reads_csv_files(spark, scratch):
+    from starmart.plans.jobs import load_sales_files_job
+    from starmart.sources.store import FolderStore
+
+    raw = extract_frame(spark)
+    write_csv_text(raw.repartition(2), os.path.join(scratch, "csv"))
+    stored = load_sales_files_job(spark, os.path.join(scratch, "csv"), FolderStore(spark, os.path.join(scratch, "store")))
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, stage_sales(raw).collect()))
