@@ -127,7 +127,9 @@ def sales_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly rows plus one row per year (month NULL): revenue and orders.
 
     Yearly revenue is rounded from the exact sum of the year's sales, not
-    summed from rounded months.
+    summed from rounded months. A month row needs a month: a dated sale
+    whose date row lacks the month counts only in its year's row, which
+    keeps (year, month) unique.
     """
     s = published_star(spark, source_dir)
     partials = marts.dated_partials(s["fact"], s["date"])
@@ -138,7 +140,7 @@ def sales_trends(spark: SparkSession, source_dir: str) -> DataFrame:
             F.sum("_rows").alias("_rows"),
             F.grouping_id().alias("_level"),
         )
-        .where(F.col("_level") < 3)
+        .where((F.col("_level") == 1) | ((F.col("_level") == 0) & F.col("month").isNotNull()))
     )
     return rolled.select(
         F.col("year").cast("int").alias("year"),

@@ -59,7 +59,7 @@ from ({REPORT_PRODUCT_QUALITY_SQL}) order by reviews_rank, product_key limit 10
 """
 
 SALES_TRENDS_SQL = f"""
-select year, month, total_revenue, orders_count from ({MONTHLY_TOTALS_SQL})
+select year, month, total_revenue, orders_count from ({MONTHLY_TOTALS_SQL}) where month is not null
 union all
 select cast(d.year as integer) as year, cast(null as integer) as month,
        {r2(f"sum({exact('f.sale_total_price')})")} as total_revenue,
