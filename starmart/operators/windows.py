@@ -9,6 +9,8 @@ into one task. These operators give the same answers without either:
   ordered globally.
 * :func:`partition_total` and :func:`partition_count` aggregate per group
   (with map-side combining) and join the totals back null-safely.
+* Join-backs split keys held by many rows over several tasks, so a value
+  or group holding a third of the rows is never one task's work.
 * :func:`lag_by` is for short, bounded series such as months.
 """
 
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import exact, r2
+from starmart.operators.joins import HOT_SHARE, join_per_key
 
 # Number of value buckets for a distributed rank when the session gives no hint.
 DEFAULT_RANK_BUCKETS = 64
@@ -41,8 +44,11 @@ def value_ranks(
     descending: bool = True,
     nulls_first: bool | None = None,
     buckets: int | None = None,
-) -> DataFrame:
-    """One row per distinct value of ``measure`` (``_v``) with its rank ``name``.
+) -> tuple[DataFrame, Column]:
+    """One row per distinct value of ``measure`` (``_v``) with its rank ``name``
+    and its number of rows (``_n``), and the values held by more than
+    ``1/HOT_SHARE`` of the rows (a scalar array of at most ``HOT_SHARE``
+    structs) for the join back.
 
     The rank of a value is one plus the number of rows ordered before it.
     Rows are first counted per distinct value (partial aggregation absorbs
@@ -103,11 +109,20 @@ def value_ranks(
         .select(
             value.alias("_v"),
             (F.lit(1) + lead + F.col("_off") + F.col("_in")).cast("bigint").alias(name),
+            "_n",
         )
     )
     null_rank = F.lit(1) if nulls_first else (F.lit(1) + F.coalesce(non_null_rows, F.lit(0)))
-    null_ranked = freq.where(value.isNull()).select(value.alias("_v"), null_rank.cast("bigint").alias(name))
-    return ranked_values.unionByName(null_ranked)
+    null_ranked = freq.where(value.isNull()).select(
+        value.alias("_v"), null_rank.cast("bigint").alias(name), "_n"
+    )
+    total = F.coalesce(non_null_rows, F.lit(0)) + F.coalesce(null_rows, F.lit(0))
+    hot = (
+        freq.where(F.col("_n") * HOT_SHARE > total)
+        .agg(F.collect_list(F.struct(value.alias(measure))))
+        .scalar()
+    )
+    return ranked_values.unionByName(null_ranked), hot
 
 
 def rank_by(
@@ -124,8 +139,9 @@ def rank_by(
     Ties share a rank and the next rank skips, as SQL ``rank()``. Descending
     ranks put NULLs last and ascending ranks NULLs first unless
     ``nulls_first`` says otherwise. The result is exact and of type bigint.
-    See :func:`value_ranks`; the ranks are joined back on the value, so a
-    hot value is a skewed join key that AQE splits.
+    See :func:`value_ranks`; the ranks are joined back on the value, with
+    values held by many rows split over several tasks
+    (:func:`starmart.operators.joins.join_per_key`).
     """
     return rank_many(df, [(measure, name, descending, nulls_first)], buckets=buckets)
 
@@ -143,40 +159,48 @@ def rank_many(
     """
     out = df
     for measure, name, descending, nulls_first in specs:
-        ranks = value_ranks(
+        ranks, hot = value_ranks(
             df, measure, name, descending=descending, nulls_first=nulls_first, buckets=buckets
         )
-        out = out.join(ranks, F.col(measure).eqNullSafe(F.col("_v")), "inner").drop("_v")
+        out = join_per_key(out, ranks, [measure], ["_v"], "_n", hot=hot)
     return out
 
 
 def partition_total(
-    df: DataFrame, keys: Sequence[str], measure: str, name: str, *, money: bool = True
+    df: DataFrame,
+    keys: Sequence[str],
+    measure: str,
+    name: str,
+    *,
+    money: bool = True,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``measure`` over rows sharing ``keys``.
 
     NULL key values form their own group. With ``money`` the sum is exact
     and rounded to cents. The totals are aggregated with map-side combining
     and joined back with null-safe equality, so a group holding a third of
-    the rows is never gathered into one task.
+    the rows is never gathered into one task. ``source`` (default ``df``)
+    is the frame the totals are taken from, when ``df`` carries the same
+    rows with extra columns (such as ranks).
     """
     total = r2(F.sum(exact(measure))) if money else F.sum(measure)
-    return _attach_group_value(df, keys, total, name)
+    return _attach_group_value(df, keys, total, name, source)
 
 
-def partition_count(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def partition_count(
+    df: DataFrame, keys: Sequence[str], name: str, *, source: DataFrame | None = None
+) -> DataFrame:
     """Add ``name``: the number of rows sharing ``keys`` (NULLs grouped together)."""
-    return _attach_group_value(df, keys, F.count(F.lit(1)), name)
+    return _attach_group_value(df, keys, F.count(F.lit(1)), name, source)
 
 
-def _attach_group_value(df: DataFrame, keys: Sequence[str], aggregate: Column, name: str) -> DataFrame:
-    renamed = {k: f"_g_{k}" for k in keys}
-    groups = df.groupBy(*keys).agg(aggregate.alias(name)).withColumnsRenamed(renamed)
-    condition = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(renamed[k]))
-        condition = term if condition is None else condition & term
-    return df.join(groups, condition, "inner").drop(*renamed.values())
+def _attach_group_value(
+    df: DataFrame, keys: Sequence[str], aggregate: Column, name: str, source: DataFrame | None
+) -> DataFrame:
+    base = df if source is None else source
+    groups = base.groupBy(*keys).agg(aggregate.alias(name), F.count(F.lit(1)).alias("_rows"))
+    return join_per_key(df, groups, list(keys), list(keys), "_rows")
 
 
 def lag_by(df: DataFrame, order: Sequence[str], measure: str, name: str) -> DataFrame:

@@ -66,7 +66,9 @@ def report_product_sales(fact: DataFrame, product: DataFrame) -> DataFrame:
 def product_sales_from_totals(totals: DataFrame) -> DataFrame:
     """The product sales mart from (materialized) per-product totals."""
     ranked = rank_by(totals, "total_quantity", "product_sales_rank", descending=True)
-    with_category = partition_total(ranked, ["product_category"], "total_revenue", "category_revenue")
+    with_category = partition_total(
+        ranked, ["product_category"], "total_revenue", "category_revenue", source=totals
+    )
     return with_category.select(
         "product_key",
         "product_name",
@@ -148,7 +150,7 @@ def customer_totals(fact: DataFrame, customer: DataFrame) -> DataFrame:
 def report_customer_sales(fact: DataFrame, customer: DataFrame) -> DataFrame:
     totals = materialize(customer_totals(fact, customer))
     ranked = rank_by(totals, "total_purchases", "customer_revenue_rank", descending=True)
-    counted = partition_count(ranked, ["customer_country"], "customers_in_country")
+    counted = partition_count(ranked, ["customer_country"], "customers_in_country", source=totals)
     return counted.select(
         "customer_key",
         "customer_first_name",
@@ -245,7 +247,7 @@ def report_store_sales(fact: DataFrame, store: DataFrame) -> DataFrame:
     totals = materialize(store_totals(fact, store))
     ranked = rank_by(totals, "total_revenue", "store_revenue_rank", descending=True)
     with_city = partition_total(
-        ranked, ["store_city", "store_country"], "total_revenue", "city_country_revenue"
+        ranked, ["store_city", "store_country"], "total_revenue", "city_country_revenue", source=totals
     )
     return with_city.select(
         "store_key",
@@ -304,7 +306,7 @@ def report_supplier_sales(fact: DataFrame, supplier: DataFrame, product: DataFra
     totals = materialize(supplier_totals(fact, supplier, product))
     ranked = rank_by(totals, "total_revenue", "supplier_revenue_rank", descending=True)
     with_country = partition_total(
-        ranked, ["supplier_country"], "total_revenue", "supplier_country_revenue"
+        ranked, ["supplier_country"], "total_revenue", "supplier_country_revenue", source=totals
     )
     return with_country.select(
         "supplier_key",

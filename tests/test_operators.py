@@ -81,3 +81,20 @@ def test_rank_plan_partitions_its_row_window_by_bucket(spark):
     plan = rank_by(df, "v", "r")._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(_b" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_hot_values_are_spread_over_tasks_without_aqe(spark):
+    rows = [(i, 7.0 if i % 3 == 0 else float(i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, v double").repartition(4)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ranked = rank_by(df, "v", "r")
+        hot_tasks = ranked.where("v = 7.0").groupBy(F.spark_partition_id()).count().count()
+        totals = partition_count(df.withColumn("g", F.when(F.col("v") == 7.0, "hot").otherwise(F.col("id").cast("string"))), ["g"], "n")
+        group_tasks = totals.where("g = 'hot'").groupBy(F.spark_partition_id()).count().count()
+        ranks = {r["id"]: r["r"] for r in ranked.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert hot_tasks > 1 and group_tasks > 1
+    values = [v for _, v in rows]
+    assert [ranks[i] for i in range(len(rows))] == brute_rank(values, True, False)
