@@ -289,3 +289,28 @@ __all__ = [
     "stage_sales",
     "star_tables",
 ]
+
+
+def product_attribute_drift(keyed: DataFrame) -> DataFrame:
+    """Per product key: how much its sale lines disagree on price, rating and reviews.
+
+    The product dimension keeps one row per key, so differing prices,
+    ratings and review counts on other lines are dropped there; this report
+    shows the spread the kept row hides. One aggregation with map-side
+    combining; distinct counts are exact.
+    """
+    return keyed.groupBy("product_key").agg(
+        F.count(F.lit(1)).cast("bigint").alias("sale_lines"),
+        F.count_distinct("product_price").cast("bigint").alias("distinct_prices"),
+        F.min("product_price").alias("min_price"),
+        F.max("product_price").alias("max_price"),
+        F.count_distinct("product_rating").cast("bigint").alias("distinct_ratings"),
+        F.min("product_rating").alias("min_rating"),
+        F.max("product_rating").alias("max_rating"),
+        F.count_distinct("product_reviews").cast("bigint").alias("distinct_review_counts"),
+    )
+
+
+def product_attribute_drift_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price, rating and review spread per product key of the staged extract."""
+    return product_attribute_drift(_keyed(spark, source_dir))

@@ -87,3 +87,13 @@ select customer_email, id, customer_first_name, customer_last_name, customer_age
         from ({STAGE_SALES_SQL})))
 where rn = 1
 """
+
+PRODUCT_ATTRIBUTE_DRIFT_SQL = f"""
+select product_key, cast(count(*) as bigint) as sale_lines,
+       cast(count(distinct product_price) as bigint) as distinct_prices,
+       min(product_price) as min_price, max(product_price) as max_price,
+       cast(count(distinct product_rating) as bigint) as distinct_ratings,
+       min(product_rating) as min_rating, max(product_rating) as max_rating,
+       cast(count(distinct product_reviews) as bigint) as distinct_review_counts
+from ({KEYED_SQL}) group by product_key
+"""

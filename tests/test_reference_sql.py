@@ -93,6 +93,7 @@ CASES = [
     (star.dim_store_query, star_sql.DIM_STORE_SQL),
     (star.dim_date_query, star_sql.DIM_DATE_SQL),
     (star.fact_sales_query, star_sql.FACT_SALES_SQL),
+    (star.product_attribute_drift_query, star_sql.PRODUCT_ATTRIBUTE_DRIFT_SQL),
 ]
 
 
