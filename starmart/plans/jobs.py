@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans.marts import published_star, sales_marts
+from starmart.plans.marts import published_star, sales_mart_builders
 from starmart.plans.staging import STAGING_TABLE, load_sales_extract_job, read_extract
 from starmart.plans.star import build_star_schema_job
 from starmart.session import new_run_dir
@@ -54,9 +54,10 @@ def load_sales_files_job(spark: SparkSession, path: str, store) -> DataFrame:
     return load_sales_extract_job(spread(read_csv_text(spark, path)), store)
 
 
-def build_sales_marts_job(star: dict[str, DataFrame], store) -> DataFrame:
-    """The reporting job: build the six marts and publish them."""
-    return publish(store, sales_marts(star))
+def build_sales_marts_job(star: dict[str, DataFrame], store, *, concurrency: int = 3) -> DataFrame:
+    """The reporting job: build the six marts and publish them, up to
+    ``concurrency`` at a time."""
+    return publish(store, sales_mart_builders(star), concurrency=concurrency)
 
 
 def refresh_sales_marts_job(raw: DataFrame, store) -> DataFrame:

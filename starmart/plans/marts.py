@@ -14,6 +14,8 @@ rounded figures.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -325,22 +327,31 @@ def report_supplier_sales(fact: DataFrame, supplier: DataFrame, product: DataFra
 # All six, from a set of star tables
 
 
-def sales_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The six marts from star tables named ``fact``, ``product``, ``customer``,
-    ``date``, ``store`` and ``supplier``, in publishing order."""
+def sales_mart_builders(star) -> dict[str, Callable[[], DataFrame]]:
+    """Builders of the six marts from star tables named ``fact``, ``product``,
+    ``customer``, ``date``, ``store`` and ``supplier``, in publishing order.
+
+    Building a mart writes its per-entity totals, so builders can run in
+    parallel threads. One pass over the fact per product feeds both product
+    marts.
+    """
     fact = star["fact"]
-    # One pass over the fact per product feeds both product marts.
     per_product = materialize(product_totals(fact, star["product"]))
     return {
-        "report_product_sales": product_sales_from_totals(per_product),
-        "report_customer_sales": report_customer_sales(fact, star["customer"]),
-        "report_time_sales": report_time_sales(fact, star["date"]),
-        "report_store_sales": report_store_sales(fact, star["store"]),
-        "report_supplier_sales": report_supplier_sales(fact, star["supplier"], star["product"]),
-        "report_product_quality": product_quality_from_totals(per_product),
+        "report_product_sales": lambda: product_sales_from_totals(per_product),
+        "report_customer_sales": lambda: report_customer_sales(fact, star["customer"]),
+        "report_time_sales": lambda: report_time_sales(fact, star["date"]),
+        "report_store_sales": lambda: report_store_sales(fact, star["store"]),
+        "report_supplier_sales": lambda: report_supplier_sales(fact, star["supplier"], star["product"]),
+        "report_product_quality": lambda: product_quality_from_totals(per_product),
     }
 
 
+def sales_marts(star) -> dict[str, DataFrame]:
+    """The six marts, built one after another, in publishing order."""
+    return {name: build() for name, build in sales_mart_builders(star).items()}
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of published star tables (star_fact, star_product, ...).
 

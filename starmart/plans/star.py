@@ -179,15 +179,17 @@ def star_tables(staged: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def build_star_schema_job(store) -> DataFrame:
+def build_star_schema_job(store, *, concurrency: int = 4) -> DataFrame:
     """The modelling job: read the stored staging table once, publish the star.
 
     Every table is built from the stored staging table, so each reads only
-    the columns it needs and the staging work is never repeated. Each table
-    is replaced whole; the returned rows are the stored row counts.
+    the columns it needs and the staging work is never repeated. The seven
+    tables are independent and are written up to ``concurrency`` at a time.
+    Each table is replaced whole; the returned rows are the stored row
+    counts.
     """
     staged = store.read(STAGING_TABLE)
-    return publish(store, star_tables(staged))
+    return publish(store, star_tables(staged), concurrency=concurrency)
 
 
 # ---------------------------------------------------------------------------

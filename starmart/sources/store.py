@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,18 +79,35 @@ class FolderStore:
         )
 
 
-def publish(store, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Write tables in order, replacing earlier contents, and count what was written.
+def publish(store, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], *, concurrency: int = 1) -> DataFrame:
+    """Write tables, replacing earlier contents, and count what was written.
 
-    Returns one row per table, ``table_name`` and ``row_count``, where the
-    count is taken from the stored table, not from the plan that wrote it.
+    A table is a DataFrame, or a function that builds one; a builder runs
+    in the writing thread, so work done while building (such as writing
+    intermediate results) also overlaps with other tables.
+
+    With ``concurrency`` 1 the tables are written one after another in the
+    given order. A larger value submits up to that many independent table
+    writes at once, so small tables do not leave the cluster idle; a failed
+    write still fails the call after the others finish.
+
+    Returns one row per table, ``table_name`` and ``row_count``, in the
+    given order, where the count is taken from the stored table, not from
+    the plan that wrote it.
     """
-    counts = []
-    for name, df in tables.items():
-        store.write(name, df)
-        counted = store.count(name)
+    def write(item):
+        name, table = item
+        store.write(name, table() if callable(table) else table)
         log.info("wrote table %s", name)
-        counts.append(counted)
+
+    if concurrency <= 1:
+        for item in tables.items():
+            write(item)
+    else:
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            for future in [pool.submit(write, item) for item in tables.items()]:
+                future.result()
+    counts = [store.count(name) for name in tables]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
