@@ -98,3 +98,23 @@ def test_hot_values_are_spread_over_tasks_without_aqe(spark):
     assert hot_tasks > 1 and group_tasks > 1
     values = [v for _, v in rows]
     assert [ranks[i] for i in range(len(rows))] == brute_rank(values, True, False)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_salted_join_equals_plain_null_safe_join(spark, seed):
+    from collections import Counter
+
+    from starmart.operators.joins import join_per_key
+
+    rng = random.Random(seed)
+    keys = [None, "a", "b", "c", "hot"]
+    rows = [(i, rng.choice(keys) if i % 2 else "hot", rng.choice([None, 1, 2])) for i in range(600)]
+    df = spark.createDataFrame(rows, "id int, k string, j int")
+    table = df.groupBy("k", "j").agg(F.count(F.lit(1)).alias("n")).withColumn("tag", F.concat_ws("-", "k", "j"))
+    renamed = table.withColumnsRenamed({"k": "tk", "j": "tj"})
+    got = join_per_key(df, renamed, ["k", "j"], ["tk", "tj"], "n", salts=8, hot_share=8)
+    plain = df.join(
+        renamed, F.col("k").eqNullSafe(F.col("tk")) & F.col("j").eqNullSafe(F.col("tj")), "inner"
+    ).drop("tk", "tj", "n")
+    assert got.columns == ["id", "k", "j", "tag"]
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, plain.select(*got.columns).collect()))
