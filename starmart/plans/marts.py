@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import EXACT, exact, r2, r2_mean
@@ -468,3 +468,44 @@ def report_seller_sales_query(spark: SparkSession, source_dir: str) -> DataFrame
 def pet_category_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
     s = published_star(spark, source_dir)
     return pet_category_sales(s["fact"], s["product"], s["date"])
+
+
+def store_monthly_sales(fact: DataFrame, store: DataFrame, date: DataFrame) -> DataFrame:
+    """Revenue and orders per store and month, with the store's previous
+    sales month's revenue (0.0 when none) and the change.
+
+    The fact is reduced to (store, day) partials before meeting the date
+    and store dimensions. The lag runs in windows partitioned by store, each
+    holding at most one row per calendar month of sales.
+    """
+    per_day = (
+        fact.where(F.col("date_key").isNotNull())
+        .groupBy("store_key", "date_key")
+        .agg(F.sum(exact("sale_total_price")).alias("_revenue"), F.count(F.lit(1)).alias("_rows"))
+    )
+    days = date.where(F.col("date_key").isNotNull()).select(
+        F.col("date_key").cast(fact.schema["date_key"].dataType).alias("date_key"), "year", "month"
+    )
+    monthly = (
+        per_day.join(days, "date_key", "inner")
+        .groupBy("store_key", "year", "month")
+        .agg(F.sum("_revenue").alias("_revenue"), F.sum("_rows").alias("_rows"))
+        .join(store.select("store_key", "store_name"), "store_key", "inner")
+    )
+    revenue = r2(F.col("_revenue"))
+    order = [F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()]
+    previous = F.coalesce(F.lag(revenue).over(Window.partitionBy("store_key").orderBy(*order)), F.lit(0.0))
+    return monthly.select(
+        "store_key",
+        "store_name",
+        F.col("year").cast("int").alias("year"),
+        F.col("month").cast("int").alias("month"),
+        revenue.alias("total_revenue"),
+        F.col("_rows").cast("bigint").alias("orders_count"),
+        previous.alias("previous_month_revenue"),
+    ).withColumn("revenue_delta", r2(exact("total_revenue") - exact("previous_month_revenue")))
+
+
+def store_monthly_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = published_star(spark, source_dir)
+    return store_monthly_sales(s["fact"], s["store"], s["date"])

@@ -132,3 +132,20 @@ join star_product p on f.product_key = p.product_key
 join star_date d on f.date_key = d.date_key
 group by p.pet_category, d.year
 """
+
+STORE_MONTHLY_SALES_SQL = f"""
+with t as (
+  select f.store_key, s.store_name, cast(d.year as integer) as year, cast(d.month as integer) as month,
+         {r2(f"sum({exact('f.sale_total_price')})")} as total_revenue,
+         cast(count(*) as bigint) as orders_count
+  from star_fact f
+  join star_date d on f.date_key = d.date_key
+  join star_store s on f.store_key = s.store_key
+  group by f.store_key, s.store_name, d.year, d.month),
+l as (select *, coalesce(lag(total_revenue) over (partition by store_key order by year asc nulls first,
+                                                  month asc nulls first), 0.0) as previous_month_revenue
+      from t)
+select store_key, store_name, year, month, total_revenue, orders_count, previous_month_revenue,
+       {r2(f"{exact('total_revenue')} - {exact('previous_month_revenue')}")} as revenue_delta
+from l
+"""

@@ -39,6 +39,7 @@ CASES = [
     (marts.report_product_quality_query, marts_sql.REPORT_PRODUCT_QUALITY_SQL),
     (marts.report_seller_sales_query, marts_sql.REPORT_SELLER_SALES_SQL),
     (marts.pet_category_sales_query, marts_sql.PET_CATEGORY_SALES_SQL),
+    (marts.store_monthly_sales_query, marts_sql.STORE_MONTHLY_SALES_SQL),
     (star_queries.join_fact_product, star_queries_sql.JOIN_FACT_PRODUCT_SQL),
     (star_queries.join_sale_supplier_price, star_queries_sql.JOIN_SALE_SUPPLIER_PRICE_SQL),
     (star_queries.mean_sale_total_on_rows, star_queries_sql.MEAN_SALE_TOTAL_ON_ROWS_SQL),
