@@ -1,4 +1,5 @@
-"""Reporting: six sales marts over a star schema.
+"""Reporting: the six sales marts over a star schema, and per-seller,
+per-pet-category and per-store monthly views of the same fact.
 
 Each mart first aggregates the fact by its dimension key (partial
 aggregation combines a hot key inside each task), then joins the much
@@ -62,6 +63,8 @@ def product_totals(fact: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def report_product_sales(fact: DataFrame, product: DataFrame) -> DataFrame:
+    """Units, revenue, sales, rating and reviews per product, with a units rank
+    and the product category's revenue."""
     return product_sales_from_totals(materialize(product_totals(fact, product)))
 
 
@@ -91,6 +94,8 @@ def rating_sales_correlation(totals: DataFrame) -> F.Column:
 
 
 def report_product_quality(fact: DataFrame, product: DataFrame) -> DataFrame:
+    """Rating and review ranks per product, with the rating-to-units correlation
+    on every row."""
     return product_quality_from_totals(materialize(product_totals(fact, product)))
 
 
@@ -133,6 +138,7 @@ def product_quality_from_totals(product_totals_df: DataFrame) -> DataFrame:
 
 
 def customer_totals(fact: DataFrame, customer: DataFrame) -> DataFrame:
+    """Per customer with sales: spend, order count and average check."""
     per_key = fact.groupBy("customer_key").agg(*_money_partials())
     dims = customer.select(
         "customer_key", "customer_first_name", "customer_last_name", "customer_email", "customer_country"
@@ -150,6 +156,7 @@ def customer_totals(fact: DataFrame, customer: DataFrame) -> DataFrame:
 
 
 def report_customer_sales(fact: DataFrame, customer: DataFrame) -> DataFrame:
+    """Customer totals with a spend rank and the number of customers per country."""
     totals = materialize(customer_totals(fact, customer))
     ranked = rank_by(totals, "total_purchases", "customer_revenue_rank", descending=True)
     counted = partition_count(ranked, ["customer_country"], "customers_in_country", source=totals)
@@ -188,6 +195,7 @@ def dated_partials(fact: DataFrame, date: DataFrame) -> DataFrame:
 
 
 def monthly_totals(fact: DataFrame, date: DataFrame) -> DataFrame:
+    """Per (year, month) with dated sales: revenue, orders and average order."""
     per_month = (
         dated_partials(fact, date)
         .groupBy("year", "month")
@@ -232,6 +240,7 @@ def report_time_sales(fact: DataFrame, date: DataFrame) -> DataFrame:
 
 
 def store_totals(fact: DataFrame, store: DataFrame) -> DataFrame:
+    """Per store with sales: revenue, order count and average check."""
     per_key = fact.groupBy("store_key").agg(*_money_partials())
     dims = store.select("store_key", "store_name", "store_city", "store_country")
     return per_key.join(dims, "store_key", "inner").select(
@@ -246,6 +255,7 @@ def store_totals(fact: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def report_store_sales(fact: DataFrame, store: DataFrame) -> DataFrame:
+    """Store totals with a revenue rank and revenue per city and country."""
     totals = materialize(store_totals(fact, store))
     ranked = rank_by(totals, "total_revenue", "store_revenue_rank", descending=True)
     with_city = partition_total(
@@ -305,6 +315,7 @@ def supplier_totals(fact: DataFrame, supplier: DataFrame, product: DataFrame) ->
 
 
 def report_supplier_sales(fact: DataFrame, supplier: DataFrame, product: DataFrame) -> DataFrame:
+    """Supplier totals with a revenue rank and revenue per supplier country."""
     totals = materialize(supplier_totals(fact, supplier, product))
     ranked = rank_by(totals, "total_revenue", "supplier_revenue_rank", descending=True)
     with_country = partition_total(
@@ -397,6 +408,7 @@ def report_product_quality_query(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def seller_totals(fact: DataFrame, seller: DataFrame) -> DataFrame:
+    """Per seller with sales: revenue, order count and average check."""
     per_key = fact.groupBy("seller_key").agg(*_money_partials())
     dims = seller.select("seller_key", "seller_first_name", "seller_last_name", "seller_country")
     return per_key.join(dims, "seller_key", "inner").select(
