@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_key, date_parts
 from starmart.functions.keys import surrogate_key, unambiguous_key
 from starmart.operators.aggregates import dedup_by_key
-from starmart.plans.staging import STAGING_TABLE, read_extract, sale_id, stage_sales, staged_extract
+from starmart.plans.staging import STAGING_TABLE, read_extract, sale_id, staged_extract
 from starmart.schema import CUSTOMER_NATURAL_KEY, NATURAL_KEYS
 from starmart.sources.store import publish
 
@@ -288,7 +288,6 @@ __all__ = [
     "dim_store",
     "dim_supplier",
     "fact_sales",
-    "stage_sales",
     "star_tables",
 ]
 
