@@ -276,22 +276,6 @@ def dim_date_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_sales(_keyed(spark, source_dir))
-
-
-__all__ = [
-    "assign_keys",
-    "build_star_schema_job",
-    "dim_customer",
-    "dim_date",
-    "dim_product",
-    "dim_seller",
-    "dim_store",
-    "dim_supplier",
-    "fact_sales",
-    "star_tables",
-]
-
-
 def product_attribute_drift(keyed: DataFrame) -> DataFrame:
     """Per product key: how much its sale lines disagree on price, rating and reviews.
 
