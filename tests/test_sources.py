@@ -54,6 +54,19 @@ def test_csv_rejects_a_file_with_reordered_columns(spark, scratch):
         read_csv_text(spark, good, ["a", "b", "c"]).collect()
 
 
+def test_csv_header_names_are_trimmed_and_lower_cased(spark, scratch):
+    from starmart.sources.csv import HeaderMismatch
+
+    folder = os.path.join(scratch, "padded")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+        f.write('﻿ID, Name ,note\n1, x ,""\n2,,\n3\n')
+    rows = read_csv_text(spark, folder, ["id", "name", "note"]).collect()
+    assert sorted(tuple(r) for r in rows) == [("1", " x ", None), ("2", None, None), ("3", None, None)]
+    with pytest.raises(HeaderMismatch):
+        read_csv_text(spark, folder, ["id", "name", "other"])
+
+
 def test_store_checks_schema_before_replacing(spark, scratch):
     store = FolderStore(spark, scratch)
     store.write("t", spark.createDataFrame([(1, "a")], "k int, v string"))
