@@ -102,11 +102,15 @@ def spread(df: DataFrame) -> DataFrame:
     Staging and hashing cost far more per row than moving the row, so a
     large file that cannot be split (one Parquet row group, one multi-line
     CSV file) is redistributed round-robin before that work. A big input
-    made of many files already has enough splits and is left alone.
+    made of many files already has enough splits and is left alone. The
+    new split count is the smaller of the core count and the session's
+    shuffle partition count, which operators size for the job.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    target = min(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
     return df
 
 
