@@ -108,7 +108,10 @@ def spread(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    target = min(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    try:
+        target = min(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except ValueError:
+        target = cores
     if df.rdd.getNumPartitions() * 2 <= target:
         return df.repartition(target)
     return df
