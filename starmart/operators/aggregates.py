@@ -81,11 +81,23 @@ def dedup_by_key(
     """
     rest = [c for c in (columns if columns is not None else df.columns) if c != key]
     ordering = [F.col(o) if isinstance(o, str) else o for o in order]
-    ranked = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(ordering)],
-        *[F.col(c).alias(c) for c in rest],
-    )
-    kept = df.groupBy(key).agg(F.min(ranked).alias("_kept"))
+    if len(ordering) == 1:
+        # Lines that repeat the same attributes collapse first in a hash
+        # aggregate (combined inside each task), keeping their smallest
+        # tie-break value, NULL first. The lexicographic minimum over the
+        # collapsed rows is the minimum over all rows, so only the few
+        # distinct attribute rows per key reach the sort-based step.
+        collapsed = df.groupBy(key, *rest).agg(
+            F.when(F.max(ordering[0].isNull()), F.lit(None)).otherwise(F.min(ordering[0])).alias("_o0")
+        )
+        ranked = F.struct(F.col("_o0"), *[F.col(c).alias(c) for c in rest])
+        kept = collapsed.groupBy(key).agg(F.min(ranked).alias("_kept"))
+    else:
+        ranked = F.struct(
+            *[o.alias(f"_o{i}") for i, o in enumerate(ordering)],
+            *[F.col(c).alias(c) for c in rest],
+        )
+        kept = df.groupBy(key).agg(F.min(ranked).alias("_kept"))
     return kept.select(key, *[F.col(f"_kept.{c}").alias(c) for c in rest])
 
 
