@@ -113,3 +113,17 @@ def test_jdbc_options(monkeypatch):
     monkeypatch.setenv("REPORTING_DB_USER", "reader")
     conn = JdbcConnection.from_env("REPORTING_DB")
     assert conn.options() == {"url": "jdbc:example://db/reports", "user": "reader"}
+
+
+def test_concurrent_publish_fails_loudly_and_keeps_the_old_table(spark, scratch):
+    store = FolderStore(spark, scratch)
+    store.write("b", spark.createDataFrame([(1, "kept")], "k int, v string"))
+    tables = {
+        "a": spark.createDataFrame([(1,), (2,)], "k int"),
+        "b": spark.createDataFrame([("x",)], "other string"),
+        "c": spark.createDataFrame([(3,)], "k int"),
+    }
+    with pytest.raises(SchemaMismatch):
+        publish(store, tables, concurrency=3)
+    assert [tuple(r) for r in store.read("b").collect()] == [(1, "kept")]
+    assert store.read("a").count() == 2 and store.read("c").count() == 1
