@@ -83,12 +83,12 @@ def parse_sale_dates(raw: DataFrame) -> DataFrame:
 def load_sales_extract_job(raw: DataFrame, store) -> DataFrame:
     """The load job: stage raw lines and replace the staging table.
 
-    Returns the staging table as stored. The written row count is logged
-    from the stored table.
+    Returns the staging table as stored, and logs its row count, read from
+    the stored table (for Parquet, from file metadata).
     """
     store.write(STAGING_TABLE, stage_sales(raw))
     stored = store.read(STAGING_TABLE)
-    log.info("staging table %s written", STAGING_TABLE)
+    log.info("staging table %s written: %d rows", STAGING_TABLE, stored.count())
     return stored
 
 
