@@ -63,6 +63,7 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run the job named on the command line and print its row counts."""
     spark = SparkSession.builder.appName("starmart").getOrCreate()
     for row in run(spark, sys.argv[1:] if argv is None else argv).collect():
         print(f"{row['table_name']}: {row['row_count']} rows")

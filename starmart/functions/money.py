@@ -22,6 +22,7 @@ def exact(amount: Column | str) -> Column:
 
 
 def to_double(value: Column) -> Column:
+    """An exact decimal as a double."""
     return value.cast("double")
 
 

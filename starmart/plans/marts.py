@@ -374,31 +374,37 @@ def published_star(spark: SparkSession, source_dir: str) -> TableSet:
 
 
 def report_product_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product sales mart of the published star tables in ``source_dir``."""
     s = published_star(spark, source_dir)
     return report_product_sales(s["fact"], s["product"])
 
 
 def report_customer_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer sales mart of the published star tables in ``source_dir``."""
     s = published_star(spark, source_dir)
     return report_customer_sales(s["fact"], s["customer"])
 
 
 def report_time_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly sales mart of the published star tables in ``source_dir``."""
     s = published_star(spark, source_dir)
     return report_time_sales(s["fact"], s["date"])
 
 
 def report_store_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The store sales mart of the published star tables in ``source_dir``."""
     s = published_star(spark, source_dir)
     return report_store_sales(s["fact"], s["store"])
 
 
 def report_supplier_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The supplier sales mart of the published star tables in ``source_dir``."""
     s = published_star(spark, source_dir)
     return report_supplier_sales(s["fact"], s["supplier"], s["product"])
 
 
 def report_product_quality_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product quality mart of the published star tables in ``source_dir``."""
     s = published_star(spark, source_dir)
     return report_product_quality(s["fact"], s["product"])
 
@@ -473,11 +479,13 @@ def pet_category_sales(fact: DataFrame, product: DataFrame, date: DataFrame) ->
 
 
 def report_seller_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seller sales mart of the published star tables in ``source_dir``."""
     s = published_star(spark, source_dir)
     return report_seller_sales(s["fact"], s["seller"])
 
 
 def pet_category_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and sale lines per pet category and year of the published star."""
     s = published_star(spark, source_dir)
     return pet_category_sales(s["fact"], s["product"], s["date"])
 
@@ -519,5 +527,6 @@ def store_monthly_sales(fact: DataFrame, store: DataFrame, date: DataFrame) -> D
 
 
 def store_monthly_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue per store with the change against its previous sales month."""
     s = published_star(spark, source_dir)
     return store_monthly_sales(s["fact"], s["store"], s["date"])

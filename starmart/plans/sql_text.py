@@ -10,10 +10,12 @@ from __future__ import annotations
 
 
 def exact(expr: str) -> str:
+    """SQL for a double read exactly through its shortest text form."""
     return f"cast(cast({expr} as varchar) as decimal(38, 18))"
 
 
 def r2(expr: str) -> str:
+    """SQL rounding a decimal half away from zero to cents, as a double."""
     return f"cast(round({expr}, 2) as double)"
 
 
@@ -41,6 +43,7 @@ def integer_text(expr: str, sql_type: str) -> str:
 
 
 def double_text(expr: str) -> str:
+    """SQL reading text as a double in decimal or exponent form."""
     t = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
     return (
         f"(case when regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
@@ -49,6 +52,7 @@ def double_text(expr: str) -> str:
 
 
 def mdy_date(expr: str) -> str:
+    """SQL parsing month/day/four-digit-year text into a date."""
     return (
         f"(case when regexp_full_match({expr}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
         f"and not ends_with({expr}, '/0000') "
@@ -57,4 +61,5 @@ def mdy_date(expr: str) -> str:
 
 
 def date_key(expr: str) -> str:
+    """SQL for the ``yyyyMMdd`` integer of a date."""
     return f"cast(year({expr}) * 10000 + month({expr}) * 100 + day({expr}) as integer)"

@@ -123,6 +123,7 @@ def read_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staged_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The extract in ``source_dir`` staged as in :func:`stage_sales`."""
     return stage_sales(read_extract(spark, source_dir))
 
 

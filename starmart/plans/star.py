@@ -95,6 +95,7 @@ DIM_STORE_COLUMNS = {
 
 
 def key_columns(staged: DataFrame) -> dict[str, F.Column]:
+    """The five dimension hash keys and the integer date key, as column expressions."""
     keys = {name: surrogate_key(*parts) for name, parts in NATURAL_KEYS.items()}
     keys["date_key"] = date_key(F.col("sale_date"))
     return keys
@@ -119,22 +120,27 @@ def _dimension(keyed: DataFrame, key: str, columns: dict[str, str]) -> DataFrame
 
 
 def dim_customer(keyed: DataFrame) -> DataFrame:
+    """One row per customer key, with pet attributes."""
     return _dimension(keyed, "customer_key", DIM_CUSTOMER_COLUMNS)
 
 
 def dim_seller(keyed: DataFrame) -> DataFrame:
+    """One row per seller key."""
     return _dimension(keyed, "seller_key", DIM_SELLER_COLUMNS)
 
 
 def dim_supplier(keyed: DataFrame) -> DataFrame:
+    """One row per supplier key."""
     return _dimension(keyed, "supplier_key", DIM_SUPPLIER_COLUMNS)
 
 
 def dim_product(keyed: DataFrame) -> DataFrame:
+    """One row per product key, with price, rating, reviews and the supplier's key."""
     return _dimension(keyed, "product_key", DIM_PRODUCT_COLUMNS)
 
 
 def dim_store(keyed: DataFrame) -> DataFrame:
+    """One row per store key."""
     return _dimension(keyed, "store_key", DIM_STORE_COLUMNS)
 
 
@@ -251,30 +257,37 @@ def dedup_by_key_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customer_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension of the staged extract in ``source_dir``."""
     return dim_customer(_keyed(spark, source_dir))
 
 
 def dim_seller_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seller dimension of the staged extract in ``source_dir``."""
     return dim_seller(_keyed(spark, source_dir))
 
 
 def dim_supplier_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The supplier dimension of the staged extract in ``source_dir``."""
     return dim_supplier(_keyed(spark, source_dir))
 
 
 def dim_product_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension of the staged extract in ``source_dir``."""
     return dim_product(_keyed(spark, source_dir))
 
 
 def dim_store_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The store dimension of the staged extract in ``source_dir``."""
     return dim_store(_keyed(spark, source_dir))
 
 
 def dim_date_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The date dimension (dates that occur) of the staged extract in ``source_dir``."""
     return dim_date(_keyed(spark, source_dir))
 
 
 def fact_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact of the staged extract in ``source_dir``: one row per line."""
     return fact_sales(_keyed(spark, source_dir))
 def product_attribute_drift(keyed: DataFrame) -> DataFrame:
     """Per product key: how much its sale lines disagree on price, rating and reviews.

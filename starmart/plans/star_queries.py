@@ -89,6 +89,7 @@ def mean_sale_total_on_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def units_by_store_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold per (store, supplier) pair of the fact."""
     fact = _t(spark, source_dir, "star_fact")
     return agg_sum(fact, ["store_key", "supplier_key"], "sale_quantity", "total_quantity").select(
         "store_key", "supplier_key", F.col("total_quantity").cast("bigint").alias("total_quantity")
@@ -96,26 +97,31 @@ def units_by_store_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale rows per customer key of the fact."""
     fact = _t(spark, source_dir, "star_fact")
     return agg_count(fact, ["customer_key"], "orders_count")
 
 
 def average_check_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact mean sale total per store, rounded to cents."""
     fact = _t(spark, source_dir, "star_fact")
     return agg_avg_money(fact, ["store_key"], "sale_total_price", "avg_check")
 
 
 def largest_sale_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Largest single sale total per customer key."""
     fact = _t(spark, source_dir, "star_fact")
     return agg_max(fact, ["customer_key"], "sale_total_price", "max_sale_total")
 
 
 def products_per_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct products and sale rows per supplier key of the fact."""
     fact = _t(spark, source_dir, "star_fact")
     return agg_count_distinct(fact, ["supplier_key"], "product_key", "products_count", "sales_count")
 
 
 def quantity_total_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: correlation of units and sale total over all sale rows."""
     fact = _t(spark, source_dir, "star_fact")
     return fact.agg(
         pearson(F.col("sale_quantity"), F.col("sale_total_price")).alias("quantity_total_correlation")
@@ -123,11 +129,13 @@ def quantity_total_correlation(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def average_price_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact mean list price per product category, rounded to cents."""
     product = _t(spark, source_dir, "star_product")
     return agg_avg_money(product, ["product_category"], "product_price", "avg_price")
 
 
 def rating_or_zero(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product with its rating and the rating with 0.0 for missing."""
     product = _t(spark, source_dir, "star_product")
     return product.select(
         "product_key", "product_rating", null_default(F.col("product_rating"), 0.0).alias("rating_or_zero")
@@ -138,16 +146,19 @@ def rating_or_zero(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rank_products_by_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product ranked by review count, most first, missing last."""
     product = _t(spark, source_dir, "star_product").select("product_key", "product_reviews")
     return rank_by(product, "product_reviews", "reviews_rank", descending=True)
 
 
 def rank_products_by_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product ranked by rating, lowest first, unrated first."""
     product = _t(spark, source_dir, "star_product").select("product_key", "product_rating")
     return rank_by(product, "product_rating", "rating_rank", descending=False, nulls_first=True)
 
 
 def category_price_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product with its category's total list price."""
     product = _t(spark, source_dir, "star_product").select("product_key", "product_category", "product_price")
     return partition_total(product, ["product_category"], "product_price", "category_price_total").select(
         "product_key", "product_category", "category_price_total"
@@ -155,6 +166,7 @@ def category_price_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customers_per_country_on_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer with the number of customers of its country."""
     customer = _t(spark, source_dir, "star_customer").select("customer_key", "customer_country")
     return partition_count(customer, ["customer_country"], "customers_in_country")
 

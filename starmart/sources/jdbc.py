@@ -133,6 +133,7 @@ def existing_schema(spark: SparkSession, conn: JdbcConnection, table: str):
 
 
 def truncate_options(table: str, batch_size: int = 10_000, num_partitions: int | None = None) -> dict[str, str]:
+    """Writer options that empty a table and keep its definition."""
     opts = {"dbtable": table, "truncate": "true", "batchsize": str(batch_size)}
     if num_partitions is not None:
         opts["numPartitions"] = str(num_partitions)
@@ -168,6 +169,7 @@ def write_jdbc_truncate(
 def recreate_options(
     table: str, table_options: str | None, batch_size: int = 10_000, num_partitions: int | None = None
 ) -> dict[str, str]:
+    """Writer options that drop and recreate a table with ``table_options``."""
     opts = {"dbtable": table, "truncate": "false", "batchsize": str(batch_size)}
     if table_options:
         opts["createTableOptions"] = table_options
