@@ -115,3 +115,21 @@ def test_query_matches_reference_sql(spark, tables, query, sql):
 def test_refresh_row_counts(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     assert_matches_sql(jobs.refresh_sales_marts_query(spark, folder), duckdb_over(folder), jobs_sql.REFRESH_ROW_COUNTS_SQL)
+
+
+@pytest.mark.parametrize(
+    "query,sql",
+    [
+        (marts.report_customer_sales_query, marts_sql.REPORT_CUSTOMER_SALES_SQL),
+        (marts.report_product_quality_query, marts_sql.REPORT_PRODUCT_QUALITY_SQL),
+        (checks.mart_revenue_reconciliation, checks_sql.MART_REVENUE_RECONCILIATION_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
+def test_results_do_not_depend_on_adaptive_execution(spark, data_root, query, sql):
+    folder = os.path.join(data_root, "sf0.01")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert_matches_sql(query(spark, folder), duckdb_over(folder), sql)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
