@@ -127,3 +127,32 @@ def test_concurrent_publish_fails_loudly_and_keeps_the_old_table(spark, scratch)
         publish(store, tables, concurrency=3)
     assert [tuple(r) for r in store.read("b").collect()] == [(1, "kept")]
     assert store.read("a").count() == 2 and store.read("c").count() == 1
+
+
+def test_jdbc_truncate_checks_schema_before_writing(spark, monkeypatch):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    import starmart.sources.jdbc as jdbc
+
+    # A made-up connection; the stubbed lookup answers for the database.
+    conn = jdbc.JdbcConnection(url="jdbc:example://db/warehouse", user="writer")
+    stored = StructType([StructField("customer_key", LongType())])
+    monkeypatch.setattr(jdbc, "existing_schema", lambda *_: stored)
+    df = spark.createDataFrame([("k1",)], "customer_key string")
+    with pytest.raises(SchemaMismatch):
+        jdbc.write_jdbc_truncate(df, conn, "dim_customer")
+
+
+def test_jdbc_store_routes_writes(spark, monkeypatch):
+    import starmart.sources.jdbc as jdbc
+
+    calls = []
+    monkeypatch.setattr(jdbc, "write_jdbc_truncate", lambda df, conn, name, **kw: calls.append(("truncate", name, kw)))
+    monkeypatch.setattr(jdbc, "write_jdbc_recreate", lambda df, conn, name, **kw: calls.append(("recreate", name, kw)))
+    conn = jdbc.JdbcConnection(url="jdbc:example://db/reports")
+    df = spark.createDataFrame([(1,)], "k int")
+    jdbc.JdbcStore(spark, conn).write("fact_sales", df)
+    jdbc.JdbcStore(spark, conn, recreate=True, table_options=jdbc.UNSORTED_MERGE_TREE).write("report_time_sales", df)
+    assert calls[0][:2] == ("truncate", "fact_sales")
+    assert calls[1][:2] == ("recreate", "report_time_sales")
+    assert calls[1][2]["table_options"] == "ENGINE = MergeTree() ORDER BY tuple()" and calls[1][2]["batch_size"] == 10_000
