@@ -155,17 +155,46 @@ def rank_many(
     """Add several ranks of ``df``, each ``(measure, name, descending, nulls_first)``.
 
     Every rank table is computed from ``df`` itself, not from the previous
-    rank's output, so the plans stay flat.
+    rank's output, so the plans stay flat. A descending rank with NULLs
+    last and an ascending rank with NULLs first of the same measure share
+    one rank table: the ascending rank of a value is two plus the NULL and
+    non-NULL row counts, less its descending rank and its own rows.
     """
+    specs = [(m, n, d, (not d) if nf is None else nf) for m, n, d, nf in specs]
+    mirrored = {}
+    for m, n, d, nf in specs:
+        if not d and nf:
+            twin = next((s for s in specs if s[0] == m and s[2] and not s[3]), None)
+            if twin is not None:
+                mirrored[n] = twin[1]
     out = df
     for measure, name, descending, nulls_first in specs:
+        if name in mirrored:
+            continue
         ranks, hot = value_ranks(
             df, measure, name, descending=descending, nulls_first=nulls_first, buckets=buckets
         )
+        for other, source in mirrored.items():
+            if source == name:
+                ranks = ranks.withColumn(other, _mirror_rank(df, measure, F.col(name)))
         out = join_per_key(out, ranks, [measure], ["_v"], "_n", hot=hot)
     return out
 
 
+def _mirror_rank(df: DataFrame, measure: str, descending_rank: Column) -> Column:
+    """Ascending rank (NULLs first) from the descending rank (NULLs last) of a
+    rank table with ``_v`` and ``_n``."""
+    value = F.col(measure)
+    counts = df.agg(
+        F.struct(
+            F.count(F.when(value.isNull(), 1)).alias("nulls"),
+            F.count(value).alias("valued"),
+        )
+    ).scalar()
+    ascending = F.lit(2) + counts.getField("nulls") + counts.getField("valued") - descending_rank - F.col("_n")
+    return F.when(F.col("_v").isNull(), F.lit(1)).otherwise(ascending).cast("bigint")
+
+
 def partition_total(
     df: DataFrame,
     keys: Sequence[str],

@@ -118,3 +118,13 @@ def test_salted_join_equals_plain_null_safe_join(spark, seed):
     ).drop("tk", "tj", "n")
     assert got.columns == ["id", "k", "j", "tag"]
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, plain.select(*got.columns).collect()))
+
+
+def test_mirrored_ranks_match_brute_force(spark):
+    rng = random.Random(3)
+    values = [rng.choice([None, 1.0, 2.5, 2.5, 4.0]) for _ in range(200)] + [rng.uniform(0, 5) for _ in range(100)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double")
+    out = rank_many(df, [("v", "hi", True, False), ("v", "lo", False, True)], buckets=4)
+    got = {r["id"]: (r["hi"], r["lo"]) for r in out.collect()}
+    hi, lo = brute_rank(values, True, False), brute_rank(values, False, True)
+    assert [got[i] for i in range(len(values))] == list(zip(hi, lo))
