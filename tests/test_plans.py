@@ -30,6 +30,11 @@ def _plan(df) -> str:
         staging.stage_sales_query,
         star.dim_product_query,
         star.fact_sales_query,
+        star.product_attribute_drift_query,
+        marts.report_seller_sales_query,
+        marts.pet_category_sales_query,
+        marts.store_monthly_sales_query,
+        checks.mart_revenue_reconciliation,
     ],
     ids=lambda f: f.__name__,
 )
