@@ -7,7 +7,7 @@ the same whether or not ANSI mode is on.
 
 from starmart.functions.dates import date_key, date_parts, parse_mdy_date
 from starmart.functions.keys import surrogate_key, unambiguous_key
-from starmart.functions.money import exact, null_default, r2, r2_mean, to_double
+from starmart.functions.money import exact, null_default, r2, r2_mean, r2_total, total
 from starmart.functions.numbers import parse_double_text, parse_integer_text, parse_number_text
 
 __all__ = [
@@ -22,6 +22,7 @@ __all__ = [
     "r2",
     "r2_mean",
     "surrogate_key",
-    "to_double",
+    "r2_total",
+    "total",
     "unambiguous_key",
 ]

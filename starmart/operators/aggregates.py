@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import exact, r2_mean
+from starmart.functions.money import r2_mean, total
 
 
 def agg_sum(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
@@ -28,7 +28,7 @@ def agg_count(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 def agg_avg_money(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Mean of the non-NULL amounts per group, exact and rounded to cents."""
     return df.groupBy(*keys).agg(
-        r2_mean(F.sum(exact(column)), F.count(column)).alias(name)
+        r2_mean(total(column), F.count(column)).alias(name)
     )
 
 
@@ -100,7 +100,3 @@ def dedup_by_key(
         kept = df.groupBy(key).agg(F.min(ranked).alias("_kept"))
     return kept.select(key, *[F.col(f"_kept.{c}").alias(c) for c in rest])
 
-
-def row_count(df: DataFrame, name: str = "row_count") -> DataFrame:
-    """One row with the table's row count."""
-    return df.agg(F.count(F.lit(1)).alias(name))

@@ -42,55 +42,42 @@ def attach_scalar(df: DataFrame, statistic: Column, name: str, default: float |
     return df.withColumn(name, value)
 
 
-# A key is hot when it holds more than 1/HOT_SHARE of the rows, so at most
-# HOT_SHARE keys are ever hot; each hot key is split over SALTS tasks.
-HOT_SHARE = 64
-SALTS = 32
-
-
 def join_per_key(
-    rows: DataFrame,
-    table: DataFrame,
-    row_keys: Sequence[str],
-    table_keys: Sequence[str],
-    counts: str,
-    *,
-    salts: int = SALTS,
-    hot_share: int = HOT_SHARE,
-    hot: Column | None = None,
+    rows: DataFrame, table: DataFrame, row_keys: Sequence[str], table_keys: Sequence[str], counts: str
 ) -> DataFrame:
     """Inner-join ``rows`` to ``table``, which has one row per key, NULL-safely.
 
-    ``table[counts]`` holds how many of ``rows`` carry each key. Keys with
-    more than ``1/hot_share`` of the rows are hot: the list of hot keys has
-    at most ``hot_share`` entries and is computed in a scalar subquery. A
-    hot key's rows are spread over ``salts`` salt values by a hash of the
-    whole row, and its table row is repeated once per salt, so no task
-    receives more than its share of a hot key. Other keys join as usual.
-    The columns of ``table`` other than keys and ``counts`` are added.
-    A caller that already knows the hot keys passes them as ``hot``: an
-    array of structs named like ``row_keys``.
+    ``table[counts]`` holds how many of ``rows`` carry each key. A key with
+    more rows than an average shuffle partition is split into parts of a
+    quarter of that size, so that they spread evenly: its rows are dealt out by
+    a hash of the whole row and its table row is repeated per part. There are
+    fewer such keys than shuffle partitions, so their list is sent to every
+    task. The columns of ``table`` other than keys and ``counts`` are added.
     """
-    row_key = F.struct(*[F.col(k) for k in row_keys])
-    table_key = F.struct(*[F.col(t).alias(r) for r, t in zip(row_keys, table_keys)])
-    if hot is None:
-        total = table.agg(F.sum(counts)).scalar()
-        hot = table.where(F.col(counts) * hot_share > total).agg(F.collect_list(table_key)).scalar()
-
-    row_salt = F.when(
-        F.array_contains(hot, row_key), F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts))
-    ).otherwise(F.lit(0))
-    salted_rows = rows.withColumn("_salt", row_salt)
-    table_salts = F.when(
-        F.array_contains(hot, table_key), F.sequence(F.lit(0), F.lit(salts - 1))
-    ).otherwise(F.array(F.lit(0)))
-    renamed = {t: f"_k{i}" for i, t in enumerate(table_keys)}
-    salted_table = (
-        table.drop(counts)
-        .withColumn("_tsalt", F.explode(table_salts))
-        .withColumnsRenamed(renamed)
+    partitions = _shuffle_partitions(rows)
+    total = table.agg(F.sum(counts)).scalar()
+    keys = [f"_k{i}" for i in range(len(table_keys))]
+    sized = table.withColumnsRenamed(dict(zip(table_keys, keys)))
+    hot_key = F.col(counts) * partitions > total
+    parts = F.when(hot_key, F.ceil(4 * F.col(counts) * partitions / total)).otherwise(1).cast("bigint")
+    split = sized.where(hot_key).select(
+        *[F.col(k).alias(f"_h{k}") for k in keys], parts.alias("_parts")
     )
-    condition = F.col("_salt") == F.col("_tsalt")
-    for r, t in zip(row_keys, table_keys):
-        condition = condition & F.col(r).eqNullSafe(F.col(renamed[t]))
-    return salted_rows.join(salted_table, condition, "inner").drop("_salt", "_tsalt", *renamed.values())
+    spot = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.coalesce("_parts", F.lit(1)))
+    hot = F.lit(True)
+    same = F.col("_part") == F.col("_copy")
+    for r, k in zip(row_keys, keys):
+        hot = hot & F.col(r).eqNullSafe(F.col(f"_h{k}"))
+        same = same & F.col(r).eqNullSafe(F.col(k))
+    dealt = rows.join(F.broadcast(split), hot, "left").select(*rows.columns, spot.alias("_part"))
+    repeated = sized.withColumn(
+        "_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))
+    ).drop(counts)
+    return dealt.join(repeated, same, "inner").drop("_part", "_copy", *keys)
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    try:
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return df.sparkSession.sparkContext.defaultParallelism

@@ -4,9 +4,8 @@ A window with an ``orderBy`` and no ``partitionBy`` moves every row into one
 task, and a window partitioned by a low-cardinality column puts a hot group
 into one task. These operators give the same answers without either:
 
-* :func:`rank_by` ranks by a measure through value buckets cut at quantiles
-  of the distinct values; only per-bucket totals (a bounded table) are
-  ordered globally.
+* :func:`rank_by` ranks by a measure through ranges of its distinct values;
+  only the totals per range, one row per partition, are ordered globally.
 * :func:`partition_total` and :func:`partition_count` aggregate per group
   (with map-side combining) and join the totals back null-safely.
 * Join-backs split keys held by many rows over several tasks, so a value
@@ -21,108 +20,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import exact, r2
-from starmart.operators.joins import HOT_SHARE, join_per_key
-
-# Number of value buckets for a distributed rank when the session gives no hint.
-DEFAULT_RANK_BUCKETS = 64
-
-
-def _bucket_count(df: DataFrame) -> int:
-    try:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        partitions = DEFAULT_RANK_BUCKETS
-    return max(2, min(partitions, 1024))
-
+from starmart.functions.money import r2_total, total
+from starmart.operators.joins import join_per_key
+from starmart.session import materialize
 
 def value_ranks(
-    df: DataFrame,
-    measure: str,
-    name: str,
-    *,
-    descending: bool = True,
-    nulls_first: bool | None = None,
-    buckets: int | None = None,
-) -> tuple[DataFrame, Column]:
+    df: DataFrame, measure: str, name: str, *, descending: bool = True, nulls_first: bool | None = None
+) -> DataFrame:
     """One row per distinct value of ``measure`` (``_v``) with its rank ``name``
-    and its number of rows (``_n``), and the values held by more than
-    ``1/HOT_SHARE`` of the rows (a scalar array of at most ``HOT_SHARE``
-    structs) for the join back.
+    and its number of rows (``_n``).
 
     The rank of a value is one plus the number of rows ordered before it.
-    Rows are first counted per distinct value (partial aggregation absorbs
-    hot values). The distinct values are cut into buckets at approximate
-    quantiles taken in a scalar subquery; the per-bucket row totals, a
-    table of at most ``buckets`` rows, give each bucket's offset, and a
-    running sum inside each bucket gives the rest. Cut points only affect
-    balance, never the answer.
+    Rows are counted per distinct value first, with map-side combining. The
+    distinct values are then partitioned by range and written with the number
+    of their partition. The rows of all earlier partitions and a running sum
+    within the own one add up to the rank.
     """
     if nulls_first is None:
         nulls_first = not descending
-    n_buckets = buckets or _bucket_count(df)
-    value = F.col(measure)
-
-    freq = df.groupBy(measure).agg(F.count(F.lit(1)).alias("_n"))
-    valued = freq.where(value.isNotNull())
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    # One scalar subquery: quantile cut points of the distinct values and
-    # the NULL and non-NULL row counts.
-    stats = freq.agg(
-        F.struct(
-            F.percentile_approx(measure, probs, 10000).alias("cuts"),
-            F.sum(F.when(value.isNull(), F.col("_n"))).alias("nulls"),
-            F.sum(F.when(value.isNotNull(), F.col("_n"))).alias("valued"),
-        )
-    ).scalar()
-
-    # Bucket index grows with the value for ascending ranks and falls for
-    # descending ones, so earlier buckets always hold earlier rows.
-    below = F.size(F.filter(F.col("_stats.cuts"), lambda c: c < value))
-    bucket = (F.lit(n_buckets - 1) - below) if descending else below
-    with_bucket = valued.withColumn("_stats", stats).withColumn("_b", bucket).drop("_stats")
-
-    totals = with_bucket.groupBy("_b").agg(F.sum("_n").alias("_bn"))
-    # A window over the bucket totals: one row per bucket, a bounded table.
-    offsets = totals.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_bn").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_b", "_off")
-
-    order = value.desc() if descending else value.asc()
-    inside = F.coalesce(
-        F.sum("_n").over(
-            Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        ),
-        F.lit(0),
-    )
-    null_rows = stats.getField("nulls")
-    non_null_rows = stats.getField("valued")
-    lead = F.coalesce(null_rows, F.lit(0)) if nulls_first else F.lit(0)
-
-    ranked_values = (
-        with_bucket.withColumn("_in", inside)
+    value = F.col("_v")
+    if descending:
+        order = value.desc_nulls_first() if nulls_first else value.desc_nulls_last()
+    else:
+        order = value.asc_nulls_first() if nulls_first else value.asc_nulls_last()
+    counts = df.groupBy(F.col(measure).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    placed = materialize(counts.repartitionByRange(order).withColumn("_b", F.spark_partition_id()), "ranks")
+    # One row per partition, so this window stays small.
+    before = F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")
+    offsets = placed.groupBy("_b").agg(F.sum("_n").alias("_n")).select("_b", before.alias("_off"))
+    inside = F.sum("_n").over(Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        placed.withColumn("_in", inside - F.col("_n"))
         .join(offsets, "_b")
-        .select(
-            value.alias("_v"),
-            (F.lit(1) + lead + F.col("_off") + F.col("_in")).cast("bigint").alias(name),
-            "_n",
-        )
-    )
-    null_rank = F.lit(1) if nulls_first else (F.lit(1) + F.coalesce(non_null_rows, F.lit(0)))
-    null_ranked = freq.where(value.isNull()).select(
-        value.alias("_v"), null_rank.cast("bigint").alias(name), "_n"
+        .select("_v", (F.lit(1) + F.col("_off") + F.col("_in")).cast("bigint").alias(name), "_n")
     )
-    total = F.coalesce(non_null_rows, F.lit(0)) + F.coalesce(null_rows, F.lit(0))
-    hot = (
-        freq.where(F.col("_n") * HOT_SHARE > total)
-        .agg(F.collect_list(F.struct(value.alias(measure))))
-        .scalar()
-    )
-    return ranked_values.unionByName(null_ranked), hot
 
 
 def rank_by(
@@ -132,7 +63,6 @@ def rank_by(
     *,
     descending: bool = True,
     nulls_first: bool | None = None,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``name``: rank with gaps of each row by ``measure``.
 
@@ -143,14 +73,12 @@ def rank_by(
     values held by many rows split over several tasks
     (:func:`starmart.operators.joins.join_per_key`).
     """
-    return rank_many(df, [(measure, name, descending, nulls_first)], buckets=buckets)
+    return rank_many(df, [(measure, name, descending, nulls_first)])
 
 
 def rank_many(
     df: DataFrame,
     specs: Sequence[tuple[str, str, bool, bool | None]],
-    *,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Add several ranks of ``df``, each ``(measure, name, descending, nulls_first)``.
 
@@ -171,13 +99,11 @@ def rank_many(
     for measure, name, descending, nulls_first in specs:
         if name in mirrored:
             continue
-        ranks, hot = value_ranks(
-            df, measure, name, descending=descending, nulls_first=nulls_first, buckets=buckets
-        )
+        ranks = value_ranks(df, measure, name, descending=descending, nulls_first=nulls_first)
         for other, source in mirrored.items():
             if source == name:
                 ranks = ranks.withColumn(other, _mirror_rank(df, measure, F.col(name)))
-        out = join_per_key(out, ranks, [measure], ["_v"], "_n", hot=hot)
+        out = join_per_key(out, ranks, [measure], ["_v"], "_n")
     return out
 
 
@@ -213,8 +139,8 @@ def partition_total(
     is the frame the totals are taken from, when ``df`` carries the same
     rows with extra columns (such as ranks).
     """
-    total = r2(F.sum(exact(measure))) if money else F.sum(measure)
-    return _attach_group_value(df, keys, total, name, source)
+    value = r2_total(total(measure)) if money else F.sum(measure)
+    return _attach_group_value(df, keys, value, name, source)
 
 
 def partition_count(

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.money import exact
-from starmart.plans.marts import published_star
-from starmart.session import materialize
+from starmart.functions.money import total, total_value
+from starmart.plans.marts import published_star, sales_marts
 
 # Fact key columns and the dimension role each resolves against.
 FACT_KEYS = (
@@ -143,84 +142,35 @@ def star_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_reconciliation(star: dict[str, DataFrame]) -> DataFrame:
     """Per mart: its revenue, the revenue of the fact rows it covers, all fact revenue.
 
-    Sums are exact decimals of the amounts' shortest forms, then doubles.
-    The fact is read twice in all: once for exact revenue per value of each
-    single dimension key (plus the grand total), once per (supplier,
-    product) pair. A mart row's revenue is the rounded sum of its entity's
-    exact partials, so each mart's figure and the revenue its joins cover
-    both come from the same partials.
+    The first figure is the sum of the revenue column of the mart itself, as
+    the reporting job builds it. The second comes from the fact alone: rows
+    whose keys have a row in the dimensions that the mart joins. A mart that
+    counts a sale twice or loses one shows in the difference.
     """
     fact = star["fact"]
-    amount = exact("sale_total_price")
-    single = (("product_key", "product"), ("customer_key", "customer"), ("store_key", "store"), ("date_key", "date"))
-    pairs = F.explode(
-        F.array(
-            *[F.struct(F.lit(k).alias("column"), F.col(k).cast("string").alias("value")) for k, _ in single]
-        )
-    )
-    per_value = (
-        fact.select(pairs.alias("_p"), amount.alias("_amount"))
-        .select("_p.column", "_p.value", "_amount")
-        .where(F.col("value").isNotNull())
-        .groupBy("column", "value")
-        .agg(F.sum("_amount").alias("_revenue"))
-    )
-    per_value = materialize(per_value)
-
-    def matched(key: str, role: str, *extra: str) -> DataFrame:
-        dim = (
-            star[role]
-            .select(F.col(key).cast("string").alias("value"), *extra)
-            .where(F.col("value").isNotNull())
-            .dropDuplicates(["value"])
-        )
-        return per_value.where(F.col("column") == key).join(dim, "value", "inner")
-
-    def entity_figures(df: DataFrame) -> DataFrame:
-        return df.agg(
-            F.sum(F.round(F.col("_revenue"), 2)).cast("double").alias("mart_revenue"),
-            F.sum("_revenue").cast("double").alias("covered_revenue"),
-        )
-
-    product = entity_figures(matched("product_key", "product"))
-    figures = {
-        "report_product_sales": product,
-        "report_customer_sales": entity_figures(matched("customer_key", "customer")),
-        "report_store_sales": entity_figures(matched("store_key", "store")),
-        "report_product_quality": product,
+    covered = {
+        "report_product_sales": ("product",),
+        "report_customer_sales": ("customer",),
+        "report_time_sales": ("date",),
+        "report_store_sales": ("store",),
+        "report_supplier_sales": ("product", "supplier"),
+        "report_product_quality": ("product",),
     }
-    months = (
-        matched("date_key", "date", "year", "month")
-        .groupBy("year", "month")
-        .agg(F.sum("_revenue").alias("_revenue"))
-    )
-    figures["report_time_sales"] = entity_figures(months)
-
-    supplier_pairs = (
-        fact.groupBy("supplier_key", "product_key")
-        .agg(F.sum(amount).alias("_revenue"))
-        .join(star["product"].select("product_key"), "product_key", "left_semi")
-        .join(star["supplier"].select("supplier_key"), "supplier_key", "left_semi")
-    )
-    figures["report_supplier_sales"] = entity_figures(
-        supplier_pairs.groupBy("supplier_key").agg(F.sum("_revenue").alias("_revenue"))
-    )
-    fact_revenue = fact.agg(F.sum(amount).cast("double")).scalar()
-
-    order = (
-        "report_product_sales",
-        "report_customer_sales",
-        "report_time_sales",
-        "report_store_sales",
-        "report_supplier_sales",
-        "report_product_quality",
-    )
-    rows = [
-        figures[name].select(
-            F.lit(name).alias("mart_name"), "mart_revenue", "covered_revenue", fact_revenue.alias("fact_revenue")
+    fact_revenue = fact.agg(total_value(total("sale_total_price"))).scalar()
+    rows = []
+    for name, mart in sales_marts(star).items():
+        kept = fact
+        for role in covered[name]:
+            kept = kept.join(star[role].select(f"{role}_key"), f"{role}_key", "left_semi")
+        column = "total_purchases" if name == "report_customer_sales" else "total_revenue"
+        rows.append(
+            mart.agg(total_value(total(column)).alias("mart_revenue")).select(
+                F.lit(name).alias("mart_name"),
+                "mart_revenue",
+                kept.agg(total_value(total("sale_total_price"))).scalar().alias("covered_revenue"),
+                fact_revenue.alias("fact_revenue"),
+            )
         )
-        for name in order
-    ]
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

@@ -42,22 +42,24 @@ SOURCE_TABLES = (
 )
 
 
-def load_sales_files_job(spark: SparkSession, path: str, store) -> DataFrame:
+def load_sales_files_job(spark: SparkSession, path: str, store, *, partitions: int | None = None) -> DataFrame:
     """The load job on its native input: CSV extract files with a header.
 
     Every field is read as text (see :func:`starmart.sources.csv.read_csv_text`),
     staged and written as the staging table, which is returned as stored.
+    A file with multi-line fields is read by one task; ``partitions`` deals
+    the lines of a few large files out to so many tasks before the work.
     """
-    from starmart.plans.staging import spread
     from starmart.sources.csv import read_csv_text
 
-    return load_sales_extract_job(spread(read_csv_text(spark, path)), store)
+    raw = read_csv_text(spark, path)
+    return load_sales_extract_job(raw.repartition(partitions) if partitions else raw, store)
 
 
 def build_sales_marts_job(star: dict[str, DataFrame], store, *, concurrency: int = 3) -> DataFrame:
     """The reporting job: build the six marts and publish them, up to
-    ``concurrency`` at a time."""
-    return publish(store, sales_mart_builders(star), concurrency=concurrency)
+    ``concurrency`` at a time. A mart of another layout is replaced too."""
+    return publish(store, sales_mart_builders(star), concurrency=concurrency, recreate=True)
 
 
 def refresh_sales_marts_job(raw: DataFrame, store) -> DataFrame:
@@ -97,10 +99,11 @@ def publish_fact_by_year(fact: DataFrame, folder: str) -> DataFrame:
     """Write the fact as a folder partitioned by sale year and read it back.
 
     Readers that filter on ``sale_year`` skip the other years' folders.
-    NULL date keys go to Spark's default partition for NULL. Every task
-    writes its own rows per year, so no year is gathered into one task.
+    NULL date keys go to Spark's default partition for NULL. The rows of a
+    year are brought together first, which keeps files few, and a large year
+    is split over several tasks.
     """
-    with_year = fact.withColumn("sale_year", sale_year(F.col("date_key")))
+    with_year = fact.withColumn("sale_year", sale_year(F.col("date_key"))).hint("rebalance", "sale_year")
     with_year.write.mode("overwrite").partitionBy("sale_year").parquet(folder)
     spark = fact.sparkSession
     back = spark.read.schema(with_year.schema).parquet(folder)

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import EXACT, exact, r2, r2_mean
+from starmart.functions.money import merged_total, r2_amount, r2_difference, r2_mean, r2_total, total, weighted_total
 from starmart.operators.aggregates import pearson
 from starmart.operators.windows import lag_by, partition_count, partition_total, rank_by, rank_many
 from starmart.session import materialize
@@ -29,7 +29,7 @@ from starmart.sources.tables import TableSet
 
 def _money_partials(amount: str = "sale_total_price") -> list[F.Column]:
     return [
-        F.sum(exact(amount)).alias("_revenue"),
+        total(amount).alias("_revenue"),
         F.count(F.lit(1)).alias("_rows"),
         F.count(amount).alias("_priced"),
     ]
@@ -53,11 +53,11 @@ def product_totals(fact: DataFrame, product: DataFrame) -> DataFrame:
         "product_name",
         "product_category",
         "total_quantity",
-        r2(F.col("_revenue")).alias("total_revenue"),
+        r2_total("_revenue").alias("total_revenue"),
         F.col("_rows").cast("bigint").alias("sales_count"),
         # Every joined row of a product carries the dimension's one rating,
         # so their mean is that rating.
-        r2(exact("product_rating")).alias("avg_rating"),
+        r2_amount("product_rating").alias("avg_rating"),
         F.col("product_reviews").cast("int").alias("reviews_count"),
     )
 
@@ -149,7 +149,7 @@ def customer_totals(fact: DataFrame, customer: DataFrame) -> DataFrame:
         "customer_last_name",
         "customer_email",
         "customer_country",
-        r2(F.col("_revenue")).alias("total_purchases"),
+        r2_total("_revenue").alias("total_purchases"),
         F.col("_rows").cast("bigint").alias("orders_count"),
         r2_mean(F.col("_revenue"), F.col("_priced")).alias("avg_check"),
     )
@@ -200,7 +200,7 @@ def monthly_totals(fact: DataFrame, date: DataFrame) -> DataFrame:
         dated_partials(fact, date)
         .groupBy("year", "month")
         .agg(
-            F.sum("_revenue").alias("_revenue"),
+            merged_total("_revenue").alias("_revenue"),
             F.sum("_rows").alias("_rows"),
             F.sum("_priced").alias("_priced"),
         )
@@ -208,7 +208,7 @@ def monthly_totals(fact: DataFrame, date: DataFrame) -> DataFrame:
     return per_month.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
-        r2(F.col("_revenue")).alias("total_revenue"),
+        r2_total("_revenue").alias("total_revenue"),
         F.col("_rows").cast("bigint").alias("orders_count"),
         r2_mean(F.col("_revenue"), F.col("_priced")).alias("avg_order_amount"),
     )
@@ -231,7 +231,7 @@ def report_time_sales(fact: DataFrame, date: DataFrame) -> DataFrame:
         "orders_count",
         "avg_order_amount",
         previous.alias("previous_month_revenue"),
-        r2(exact("total_revenue") - exact(previous)).alias("revenue_delta"),
+        r2_difference("total_revenue", previous).alias("revenue_delta"),
     )
 
 
@@ -248,7 +248,7 @@ def store_totals(fact: DataFrame, store: DataFrame) -> DataFrame:
         "store_name",
         "store_city",
         "store_country",
-        r2(F.col("_revenue")).alias("total_revenue"),
+        r2_total("_revenue").alias("total_revenue"),
         F.col("_rows").cast("bigint").alias("orders_count"),
         r2_mean(F.col("_revenue"), F.col("_priced")).alias("avg_check"),
     )
@@ -287,7 +287,7 @@ def supplier_totals(fact: DataFrame, supplier: DataFrame, product: DataFrame) ->
     (supplier, product) pair, so the joins see pairs, not sale lines.
     """
     pairs = fact.groupBy("supplier_key", "product_key").agg(
-        F.sum(exact("sale_total_price")).alias("_revenue"), F.count(F.lit(1)).alias("_rows")
+        total("sale_total_price").alias("_revenue"), F.count(F.lit(1)).alias("_rows")
     )
     priced = pairs.join(product.select("product_key", "product_price"), "product_key", "inner")
     named = priced.join(
@@ -295,12 +295,10 @@ def supplier_totals(fact: DataFrame, supplier: DataFrame, product: DataFrame) ->
         "supplier_key",
         "inner",
     )
-    price = exact("product_price")
-    rows = F.col("_rows").cast("decimal(19,0)")
     per_supplier = named.groupBy("supplier_key", "supplier_name", "supplier_city", "supplier_country").agg(
-        F.sum("_revenue").alias("_revenue"),
+        merged_total("_revenue").alias("_revenue"),
         F.count(F.lit(1)).alias("products_count"),
-        F.sum(price * rows).cast(EXACT).alias("_price_total"),
+        weighted_total("product_price", "_rows").alias("_price_total"),
         F.sum(F.when(F.col("product_price").isNotNull(), F.col("_rows"))).alias("_priced_rows"),
     )
     return per_supplier.select(
@@ -308,7 +306,7 @@ def supplier_totals(fact: DataFrame, supplier: DataFrame, product: DataFrame) ->
         "supplier_name",
         "supplier_city",
         "supplier_country",
-        r2(F.col("_revenue")).alias("total_revenue"),
+        r2_total("_revenue").alias("total_revenue"),
         F.col("products_count").cast("bigint").alias("products_count"),
         r2_mean(F.col("_price_total"), F.col("_priced_rows")).alias("avg_product_price"),
     )
@@ -422,7 +420,7 @@ def seller_totals(fact: DataFrame, seller: DataFrame) -> DataFrame:
         "seller_first_name",
         "seller_last_name",
         "seller_country",
-        r2(F.col("_revenue")).alias("total_revenue"),
+        r2_total("_revenue").alias("total_revenue"),
         F.col("_rows").cast("bigint").alias("orders_count"),
         r2_mean(F.col("_revenue"), F.col("_priced")).alias("avg_check"),
     )
@@ -454,7 +452,7 @@ def pet_category_sales(fact: DataFrame, product: DataFrame, date: DataFrame) ->
         fact.where(F.col("date_key").isNotNull())
         .groupBy("product_key", "date_key")
         .agg(
-            F.sum(exact("sale_total_price")).alias("_revenue"),
+            total("sale_total_price").alias("_revenue"),
             F.sum("sale_quantity").alias("_units"),
             F.count(F.lit(1)).alias("_rows"),
         )
@@ -466,7 +464,7 @@ def pet_category_sales(fact: DataFrame, product: DataFrame, date: DataFrame) ->
         days, "date_key", "inner"
     )
     return joined.groupBy("pet_category", "year").agg(
-        r2(F.sum("_revenue")).alias("total_revenue"),
+        r2_total(merged_total("_revenue")).alias("total_revenue"),
         F.sum("_units").cast("bigint").alias("total_quantity"),
         F.sum("_rows").cast("bigint").alias("sales_count"),
     ).select(
@@ -501,7 +499,7 @@ def store_monthly_sales(fact: DataFrame, store: DataFrame, date: DataFrame) -> D
     per_day = (
         fact.where(F.col("date_key").isNotNull())
         .groupBy("store_key", "date_key")
-        .agg(F.sum(exact("sale_total_price")).alias("_revenue"), F.count(F.lit(1)).alias("_rows"))
+        .agg(total("sale_total_price").alias("_revenue"), F.count(F.lit(1)).alias("_rows"))
     )
     days = date.where(F.col("date_key").isNotNull()).select(
         F.col("date_key").cast(fact.schema["date_key"].dataType).alias("date_key"), "year", "month"
@@ -509,10 +507,10 @@ def store_monthly_sales(fact: DataFrame, store: DataFrame, date: DataFrame) -> D
     monthly = (
         per_day.join(days, "date_key", "inner")
         .groupBy("store_key", "year", "month")
-        .agg(F.sum("_revenue").alias("_revenue"), F.sum("_rows").alias("_rows"))
+        .agg(merged_total("_revenue").alias("_revenue"), F.sum("_rows").alias("_rows"))
         .join(store.select("store_key", "store_name"), "store_key", "inner")
     )
-    revenue = r2(F.col("_revenue"))
+    revenue = r2_total("_revenue")
     order = [F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()]
     previous = F.coalesce(F.lag(revenue).over(Window.partitionBy("store_key").orderBy(*order)), F.lit(0.0))
     return monthly.select(
@@ -523,7 +521,7 @@ def store_monthly_sales(fact: DataFrame, store: DataFrame, date: DataFrame) -> D
         revenue.alias("total_revenue"),
         F.col("_rows").cast("bigint").alias("orders_count"),
         previous.alias("previous_month_revenue"),
-    ).withColumn("revenue_delta", r2(exact("total_revenue") - exact("previous_month_revenue")))
+    ).withColumn("revenue_delta", r2_difference("total_revenue", "previous_month_revenue"))
 
 
 def store_monthly_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:

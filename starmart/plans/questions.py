@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import exact, r2
+from starmart.functions.money import merged_total, r2_total, total
 from starmart.plans import marts
 from starmart.plans.marts import published_star
+from starmart.session import materialize
 
 
 def top_ranked(df: DataFrame, measure: str, key: str, n: int, rank_name: str) -> DataFrame:
@@ -48,7 +49,7 @@ def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     s = published_star(spark, source_dir)
     totals = marts.product_totals(s["fact"], s["product"])
     return totals.groupBy("product_category").agg(
-        r2(F.sum(exact("total_revenue"))).alias("category_revenue"),
+        r2_total(total("total_revenue")).alias("category_revenue"),
         F.count(F.lit(1)).cast("bigint").alias("products_count"),
     )
 
@@ -63,9 +64,36 @@ def product_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 def rating_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products ranked first by highest or by lowest rating (unrated rank lowest)."""
     s = published_star(spark, source_dir)
-    quality = marts.report_product_quality(s["fact"], s["product"])
-    return quality.where((F.col("highest_rating_rank") == 1) | (F.col("lowest_rating_rank") == 1)).select(
-        "product_key", "product_name", "avg_rating", "highest_rating_rank", "lowest_rating_rank"
+    rated = materialize(
+        marts.product_totals(s["fact"], s["product"]).select("product_key", "product_name", "avg_rating")
+    )
+    rating = F.col("avg_rating")
+    ends = rated.agg(
+        F.struct(F.max(rating).alias("best"), F.min(rating).alias("worst"), F.count(rating).alias("rated"), F.count("*").alias("n"))
+    ).scalar()
+    at = rated.withColumn("_c", ends)
+    held = at.agg(
+        F.struct(
+            F.count_if(rating == F.col("_c.best")).alias("at_best"), F.count_if(rating == F.col("_c.worst")).alias("at_worst")
+        )
+    ).scalar()
+    at = at.withColumn("_h", held)
+    unrated = F.col("_c.n") - F.col("_c.rated")
+    highest = (
+        F.when(rating == F.col("_c.best"), 1)
+        .when(rating.isNull(), 1 + F.col("_c.rated"))
+        .otherwise(1 + F.col("_c.rated") - F.col("_h.at_worst"))
+    )
+    lowest = (
+        F.when(rating.isNull(), 1)
+        .when(rating == F.col("_c.worst"), 1 + unrated)
+        .otherwise(1 + F.col("_c.n") - F.col("_h.at_best"))
+    )
+    # Only rows at either end are kept, so no other rank has to be known.
+    last = F.when(unrated > 0, rating.isNull()).otherwise(rating == F.col("_c.worst"))
+    return at.where((rating == F.col("_c.best")) | last).select(
+        "product_key", "product_name", "avg_rating",
+        highest.cast("bigint").alias("highest_rating_rank"), lowest.cast("bigint").alias("lowest_rating_rank"),
     )
 
 
@@ -136,7 +164,7 @@ def sales_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     rolled = (
         partials.rollup("year", "month")
         .agg(
-            F.sum("_revenue").alias("_revenue"),
+            merged_total("_revenue").alias("_revenue"),
             F.sum("_rows").alias("_rows"),
             F.grouping_id().alias("_level"),
         )
@@ -145,7 +173,7 @@ def sales_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     return rolled.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
-        r2(F.col("_revenue")).alias("total_revenue"),
+        r2_total("_revenue").alias("total_revenue"),
         F.col("_rows").cast("bigint").alias("orders_count"),
     )
 
@@ -182,7 +210,7 @@ def sales_by_city_country(spark: SparkSession, source_dir: str) -> DataFrame:
     s = published_star(spark, source_dir)
     totals = marts.store_totals(s["fact"], s["store"])
     return totals.groupBy("store_city", "store_country").agg(
-        r2(F.sum(exact("total_revenue"))).alias("city_country_revenue"),
+        r2_total(total("total_revenue")).alias("city_country_revenue"),
         F.count(F.lit(1)).cast("bigint").alias("stores_count"),
         F.sum("orders_count").cast("bigint").alias("orders_count"),
     )
@@ -220,6 +248,6 @@ def sales_by_supplier_country(spark: SparkSession, source_dir: str) -> DataFrame
     s = published_star(spark, source_dir)
     totals = marts.supplier_totals(s["fact"], s["supplier"], s["product"])
     return totals.groupBy("supplier_country").agg(
-        r2(F.sum(exact("total_revenue"))).alias("supplier_country_revenue"),
+        r2_total(total("total_revenue")).alias("supplier_country_revenue"),
         F.count(F.lit(1)).cast("bigint").alias("suppliers_count"),
     )

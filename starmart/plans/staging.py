@@ -96,30 +96,9 @@ def load_sales_extract_job(raw: DataFrame, store) -> DataFrame:
 # Queries over a folder of Parquet tables.
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the session has cores.
-
-    Staging and hashing cost far more per row than moving the row, so a
-    large file that cannot be split (one Parquet row group, one multi-line
-    CSV file) is redistributed round-robin before that work. A big input
-    made of many files already has enough splits and is left alone. The
-    new split count is the smaller of the core count and the session's
-    shuffle partition count, which operators size for the job.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    try:
-        target = min(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    except ValueError:
-        target = cores
-    if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target)
-    return df
-
-
 def read_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw extract: all 50 columns as text."""
-    return spread(read_table(spark, source_dir, "sales_extract").select(*EXTRACT_COLUMNS))
+    return read_table(spark, source_dir, "sales_extract").select(*EXTRACT_COLUMNS)
 
 
 def staged_extract(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,10 +162,7 @@ def derive_columns_query(spark: SparkSession, source_dir: str) -> DataFrame:
     from starmart.operators.columns import derive_columns
 
     staged = staged_extract(spark, source_dir).select("id", "sale_quantity", "sale_total_price")
-    unit = r2(
-        F.when(
-            F.col("sale_quantity") != 0,
-            F.try_divide(exact("sale_total_price"), F.col("sale_quantity").cast("decimal(10,0)")),
-        )
-    )
+    price = F.try_divide(exact("sale_total_price"), F.col("sale_quantity").cast("decimal(10,0)"))
+    rough = F.round(F.try_divide("sale_total_price", "sale_quantity"), 2)
+    unit = F.when(F.col("sale_quantity") != 0, F.coalesce(r2(price), rough))
     return derive_columns(staged, {"unit_price": unit})

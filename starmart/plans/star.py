@@ -294,11 +294,14 @@ def product_attribute_drift(keyed: DataFrame) -> DataFrame:
 
     The product dimension keeps one row per key, so differing prices,
     ratings and review counts on other lines are dropped there; this report
-    shows the spread the kept row hides. One aggregation with map-side
-    combining; distinct counts are exact.
+    shows the spread the kept row hides. Lines that agree are counted together
+    first, so the exact distinct counts see one row per variant.
     """
-    return keyed.groupBy("product_key").agg(
-        F.count(F.lit(1)).cast("bigint").alias("sale_lines"),
+    variants = keyed.groupBy("product_key", "product_price", "product_rating", "product_reviews").agg(
+        F.count(F.lit(1)).alias("_lines")
+    )
+    return variants.groupBy("product_key").agg(
+        F.sum("_lines").cast("bigint").alias("sale_lines"),
         F.count_distinct("product_price").cast("bigint").alias("distinct_prices"),
         F.min("product_price").alias("min_price"),
         F.max("product_price").alias("max_price"),

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.money import exact, null_default, r2
+from starmart.functions.money import mean_value, null_default, r2_difference, r2_total, total
 from starmart.operators.aggregates import (
     agg_avg_money,
     agg_count,
@@ -76,9 +76,7 @@ def mean_sale_total_on_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sale with the table-wide mean sale total (0.0 when undefined)."""
     fact = _t(spark, source_dir, "star_fact")
     mean = fact.agg(
-        F.try_divide(F.sum(exact("sale_total_price")), F.count("sale_total_price").cast("decimal(20,0)")).cast(
-            "double"
-        )
+        mean_value(total("sale_total_price"), F.count("sale_total_price"))
     ).scalar()
     return attach_scalar(
         fact.select("source_sale_id", "customer_key", "sale_total_price"), mean, "mean_sale_total", default=0.0
@@ -186,7 +184,7 @@ def daily_revenue(fact: DataFrame) -> DataFrame:
     return (
         fact.where(F.col("date_key").isNotNull())
         .groupBy("date_key")
-        .agg(r2(F.sum(exact("sale_total_price"))).alias("daily_revenue"))
+        .agg(r2_total(total("sale_total_price")).alias("daily_revenue"))
     )
 
 
@@ -205,5 +203,5 @@ def day_over_day_change(spark: SparkSession, source_dir: str) -> DataFrame:
         "date_key",
         "daily_revenue",
         previous.alias("previous_revenue"),
-        r2(exact("daily_revenue") - exact(previous)).alias("revenue_delta"),
+        r2_difference("daily_revenue", previous).alias("revenue_delta"),
     )

@@ -225,8 +225,8 @@ class JdbcStore:
         self.batch_size = batch_size
         self.num_partitions = num_partitions
 
-    def write(self, name: str, df: DataFrame) -> None:
-        if self.recreate:
+    def write(self, name: str, df: DataFrame, *, recreate: bool = False) -> None:
+        if self.recreate or recreate:
             write_jdbc_recreate(
                 df,
                 self.conn,

@@ -57,9 +57,9 @@ class FolderStore:
                 return None
             raise
 
-    def write(self, name: str, df: DataFrame, *, partition_by: Iterable[str] = ()) -> None:
-        """Replace table ``name`` with the rows of ``df``."""
-        if self.check_schema:
+    def write(self, name: str, df: DataFrame, *, partition_by: Iterable[str] = (), recreate: bool = False) -> None:
+        """Replace table ``name`` with the rows of ``df``, and with ``recreate`` also its layout."""
+        if self.check_schema and not recreate:
             existing = self._stored_schema(name)
             if existing is not None:
                 check_fits(existing, df.schema, name)
@@ -79,7 +79,9 @@ class FolderStore:
         )
 
 
-def publish(store, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], *, concurrency: int = 1) -> DataFrame:
+def publish(
+    store, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], *, concurrency: int = 1, recreate: bool = False
+) -> DataFrame:
     """Write tables, replacing earlier contents, and count what was written.
 
     A table is a DataFrame, or a function that builds one; a builder runs
@@ -91,13 +93,16 @@ def publish(store, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], *,
     writes at once, so small tables do not leave the cluster idle; a failed
     write still fails the call after the others finish.
 
+    ``recreate`` also replaces tables whose stored layout differs.
+
     Returns one row per table, ``table_name`` and ``row_count``, in the
     given order, where the count is taken from the stored table, not from
     the plan that wrote it.
     """
     def write(item):
         name, table = item
-        store.write(name, table() if callable(table) else table)
+        options = {"recreate": True} if recreate else {}
+        store.write(name, table() if callable(table) else table, **options)
         log.info("wrote table %s", name)
 
     if concurrency <= 1:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, parse_mdy_date
 from starmart.functions.keys import surrogate_key, unambiguous_key
-from starmart.functions.money import exact, r2, r2_mean
+from starmart.functions.money import exact, r2, r2_mean, total
 from starmart.functions.numbers import parse_double_text, parse_integer_text
 
 
@@ -66,7 +66,7 @@ def test_rounding_is_half_away_from_zero_on_exact_decimals(spark):
 
 def test_mean_rounds_the_exact_quotient(spark):
     df = spark.createDataFrame([(20.0,), (30.01,), (None,)], "v double")
-    row = df.agg(r2_mean(F.sum(exact("v")), F.count("v")).alias("m")).first()
+    row = df.agg(r2_mean(total("v"), F.count("v")).alias("m")).first()
     assert row["m"] == 25.01
-    empty = df.where(F.col("v").isNull()).agg(r2_mean(F.sum(exact("v")), F.count("v")).alias("m")).first()
+    empty = df.where(F.col("v").isNull()).agg(r2_mean(total("v"), F.count("v")).alias("m")).first()
     assert empty["m"] is None

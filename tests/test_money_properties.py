@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starmart.functions.money import exact, r2, r2_mean
+from starmart.functions.money import r2_mean, r2_total
+from starmart.functions.money import total as money_total
 
 amounts = st.one_of(
     st.integers(min_value=-10**9, max_value=10**9).map(lambda c: c / 100),
@@ -27,7 +28,7 @@ def test_group_sums_and_means_round_exactly(spark, groups):
     got = {
         r["g"]: (r["total"], r["mean"])
         for r in df.groupBy("g")
-        .agg(r2(F.sum(exact("v"))).alias("total"), r2_mean(F.sum(exact("v")), F.count("v")).alias("mean"))
+        .agg(r2_total(money_total("v")).alias("total"), r2_mean(money_total("v"), F.count("v")).alias("mean"))
         .collect()
     }
     for g, values in enumerate(groups):

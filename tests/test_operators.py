@@ -22,14 +22,13 @@ def brute_rank(values, descending, nulls_first):
 
 
 @pytest.mark.parametrize("descending,nulls_first", [(True, False), (False, True), (True, True), (False, False)])
-@pytest.mark.parametrize("buckets", [2, 5, 64])
-def test_rank_by_matches_brute_force(spark, descending, nulls_first, buckets):
+def test_rank_by_matches_brute_force(spark, descending, nulls_first):
     rng = random.Random(7)
     # Many ties, a hot value on a third of the rows, and NULLs.
     values = [rng.choice([None, 1.5, 2.0, 2.0, 3.25]) if i % 3 else 2.0 for i in range(300)]
     values += [rng.uniform(-100, 100) for _ in range(200)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double").repartition(7)
-    out = rank_by(df, "v", "r", descending=descending, nulls_first=nulls_first, buckets=buckets)
+    out = rank_by(df, "v", "r", descending=descending, nulls_first=nulls_first)
     got = {r["id"]: r["r"] for r in out.collect()}
     assert len(got) == len(values)
     assert [got[i] for i in range(len(values))] == brute_rank(values, descending, nulls_first)
@@ -100,6 +99,23 @@ def test_hot_values_are_spread_over_tasks_without_aqe(spark):
     assert [ranks[i] for i in range(len(rows))] == brute_rank(values, True, False)
 
 
+def test_a_key_with_a_hundredth_of_the_rows_is_split(spark):
+    from starmart.operators.joins import join_per_key
+
+    df = spark.range(20_000).select("id", F.when(F.col("id") % 100 == 0, -1).otherwise(F.col("id")).alias("k"))
+    table = df.groupBy("k").agg(F.count("*").alias("n")).withColumn("tag", F.col("k"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        joined = join_per_key(df, table, ["k"], ["k"], "n")
+        assert joined.count() == 20_000
+        assert joined.where("k = -1").groupBy(F.spark_partition_id()).count().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_salted_join_equals_plain_null_safe_join(spark, seed):
     from collections import Counter
@@ -112,7 +128,7 @@ def test_salted_join_equals_plain_null_safe_join(spark, seed):
     df = spark.createDataFrame(rows, "id int, k string, j int")
     table = df.groupBy("k", "j").agg(F.count(F.lit(1)).alias("n")).withColumn("tag", F.concat_ws("-", "k", "j"))
     renamed = table.withColumnsRenamed({"k": "tk", "j": "tj"})
-    got = join_per_key(df, renamed, ["k", "j"], ["tk", "tj"], "n", salts=8, hot_share=8)
+    got = join_per_key(df, renamed, ["k", "j"], ["tk", "tj"], "n")
     plain = df.join(
         renamed, F.col("k").eqNullSafe(F.col("tk")) & F.col("j").eqNullSafe(F.col("tj")), "inner"
     ).drop("tk", "tj", "n")
@@ -124,7 +140,7 @@ def test_mirrored_ranks_match_brute_force(spark):
     rng = random.Random(3)
     values = [rng.choice([None, 1.0, 2.5, 2.5, 4.0]) for _ in range(200)] + [rng.uniform(0, 5) for _ in range(100)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double")
-    out = rank_many(df, [("v", "hi", True, False), ("v", "lo", False, True)], buckets=4)
+    out = rank_many(df, [("v", "hi", True, False), ("v", "lo", False, True)])
     got = {r["id"]: (r["hi"], r["lo"]) for r in out.collect()}
     hi, lo = brute_rank(values, True, False), brute_rank(values, False, True)
     assert [got[i] for i in range(len(values))] == list(zip(hi, lo))

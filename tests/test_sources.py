@@ -156,3 +156,15 @@ def test_jdbc_store_routes_writes(spark, monkeypatch):
     assert calls[0][:2] == ("truncate", "fact_sales")
     assert calls[1][:2] == ("recreate", "report_time_sales")
     assert calls[1][2]["table_options"] == "ENGINE = MergeTree() ORDER BY tuple()" and calls[1][2]["batch_size"] == 10_000
+
+
+def test_report_job_replaces_a_mart_of_another_layout(spark, scratch):
+    from starmart.sources.store import FolderStore, SchemaMismatch, publish
+
+    store = FolderStore(spark, scratch)
+    publish(store, {"m": spark.range(3)})
+    other = spark.range(2).selectExpr("cast(id as string) as name")
+    with pytest.raises(SchemaMismatch):
+        publish(store, {"m": other})
+    publish(store, {"m": other}, recreate=True)
+    assert store.read("m").columns == ["name"]
