@@ -82,23 +82,18 @@ def build_conversations(messages: DataFrame, **columns: str) -> DataFrame:
     """
     linked = materialize(link_quotations(messages, **columns), "conversations")
     chains = linked.groupBy("id").agg(F.min("parent").alias("top")).where("id is not null and top is not null")
-    chains = materialize(chains.withColumn("depth", F.lit(1).cast("bigint")), "conversations")
-    while True:
+    chains = chains.select("id", "top", F.lit(1).cast("bigint").alias("depth"), F.lit(True).alias("open"))
+    chains = materialize(chains, "conversations")
+    while not chains.where("open").isEmpty():
         above = chains.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        longer = chains.join(above, "top", "left")
-        chains = materialize(
-            longer.select(
-                "id", F.coalesce("next", "top").alias("top"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                F.col("next").isNotNull().alias("moved"),
-            ),
-            "conversations",
+        longer = chains.where("open").join(above, "top", "left").select(
+            "id", F.coalesce("next", "top").alias("top"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("next").isNotNull().alias("open"),
         )
-        if chains.where("moved").isEmpty():
-            break
-        chains = chains.drop("moved")
+        chains = materialize(longer.union(chains.where("not open")), "conversations")
     return (
-        linked.join(chains.drop("moved"), "id", "left")
+        linked.join(chains.drop("open"), "id", "left")
         .select(F.coalesce("top", "id").alias("conversation"), F.coalesce("depth", F.lit(0)).alias("depth"), "id", "parent", "sent", "text")
         .orderBy("conversation", "depth", "sent", "id")
     )
