@@ -11,11 +11,17 @@ from starmart.functions.dates import parse_mdy_date
 from starmart.functions.numbers import is_blank_text, parse_integer_text, parse_number_text
 from starmart.operators.columns import cast_columns, normalize_headers, parse_date_columns
 from starmart.schema import DATE_COLUMNS, EXTRACT_COLUMNS, NUMERIC_TYPES
+from starmart.session import materialize, new_run_dir
+from starmart.sources.store import FolderStore
 from starmart.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 STAGING_TABLE = "mock_data"
+QUARANTINE_TABLE = "quarantined_sales"
+
+# Repeats of one line that a task writes at a time.
+REPEATS = 10_000
 
 
 def stage_sales(raw: DataFrame) -> DataFrame:
@@ -92,6 +98,40 @@ def load_sales_extract_job(raw: DataFrame, store) -> DataFrame:
     return stored
 
 
+def quarantine_sales_lines_job(raw: DataFrame, store) -> DataFrame:
+    """The load job for a dirty feed: stage each usable line once and set the others aside.
+
+    A line is unusable if its sale date, quantity or total is missing or
+    malformed. Lines with equal text in every column are repeats, all but
+    one. Both kinds go to the quarantine table, as they came and with their
+    ``reasons``. That table is returned.
+
+    Equal lines are counted, not gathered, and the repeats of a line are
+    written by as many tasks as their number asks for.
+    """
+    needed = {
+        "sale_date": parse_mdy_date(F.col("sale_date")),
+        **{name: parse_number_text(F.col(name), NUMERIC_TYPES[name]) for name in ("sale_quantity", "sale_total_price")},
+    }
+    reasons = F.concat_ws(",", *[F.when(value.isNull(), F.lit(name)) for name, value in needed.items()])
+    named = normalize_headers(raw).select(*EXTRACT_COLUMNS)
+    lines = named.groupBy(*EXTRACT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    lines = materialize(lines.withColumn("reasons", reasons), "lines")
+    store.write(STAGING_TABLE, stage_sales(lines.where("reasons = ''").select(*EXTRACT_COLUMNS)))
+
+    start = F.explode(F.sequence(F.lit(2).cast("bigint"), "_copies", F.lit(REPEATS).cast("bigint")))
+    blocks = lines.where("_copies > 1").withColumn("_start", start).repartition("id", "_start")
+    copies = F.explode(F.sequence("_start", F.least(F.col("_start") + REPEATS - 1, "_copies")))
+    repeats = blocks.withColumn("_copy", copies).withColumn(
+        "reasons", F.concat_ws(",", F.nullif("reasons", F.lit("")), F.lit("repeat"))
+    )
+    columns = [*EXTRACT_COLUMNS, "reasons"]
+    store.write(QUARANTINE_TABLE, lines.where("reasons <> ''").select(columns).union(repeats.select(columns)))
+    for table in (STAGING_TABLE, QUARANTINE_TABLE):
+        log.info("table %s written: %d rows", table, store.read(table).count())
+    return store.read(QUARANTINE_TABLE)
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of Parquet tables.
 
@@ -166,3 +206,9 @@ def derive_columns_query(spark: SparkSession, source_dir: str) -> DataFrame:
     rough = F.round(F.try_divide("sale_total_price", "sale_quantity"), 2)
     unit = F.when(F.col("sale_quantity") != 0, F.coalesce(r2(price), rough))
     return derive_columns(staged, {"unit_price": unit})
+
+
+def quarantine_sales_lines_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lines of the extract that were set aside, with their reasons."""
+    store = FolderStore(spark, new_run_dir(spark, "quarantine"))
+    return quarantine_sales_lines_job(read_extract(spark, source_dir), store)

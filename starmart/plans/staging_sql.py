@@ -63,3 +63,17 @@ EXTRACT_FROM_CSV_SQL = "select " + ", ".join(f"nullif({c}, '') as {c}" for c in
 
 # The extract with canonical column names: values unchanged.
 EXTRACT_SQL = "select " + ", ".join(EXTRACT_COLUMNS) + " from sales_extract"
+
+
+def _unusable(column: str) -> str:
+    return f"case when {_staged(column).rsplit(' as ', 1)[0]} is null then '{column}' end"
+
+
+QUARANTINED_LINES_SQL = f"""
+select * from (
+  select {", ".join(EXTRACT_COLUMNS)},
+         concat_ws(',', {_unusable("sale_date")}, {_unusable("sale_quantity")}, {_unusable("sale_total_price")},
+                   case when row_number() over (partition by {", ".join(EXTRACT_COLUMNS)}) > 1 then 'repeat' end) as reasons
+  from sales_extract)
+where reasons <> ''
+"""

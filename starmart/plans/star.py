@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, date_parts
@@ -19,7 +19,8 @@ from starmart.functions.keys import surrogate_key, unambiguous_key
 from starmart.operators.aggregates import dedup_by_key
 from starmart.plans.staging import STAGING_TABLE, read_extract, sale_id, staged_extract
 from starmart.schema import CUSTOMER_NATURAL_KEY, NATURAL_KEYS
-from starmart.sources.store import publish
+from starmart.session import new_run_dir
+from starmart.sources.store import FolderStore, publish
 
 log = logging.getLogger(__name__)
 
@@ -289,6 +290,8 @@ def dim_date_query(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact of the staged extract in ``source_dir``: one row per line."""
     return fact_sales(_keyed(spark, source_dir))
+
+
 def product_attribute_drift(keyed: DataFrame) -> DataFrame:
     """Per product key: how much its sale lines disagree on price, rating and reviews.
 
@@ -315,3 +318,34 @@ def product_attribute_drift(keyed: DataFrame) -> DataFrame:
 def product_attribute_drift_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Price, rating and review spread per product key of the staged extract."""
     return product_attribute_drift(_keyed(spark, source_dir))
+
+
+def product_history(keyed: DataFrame) -> DataFrame:
+    """One row per period in which a product's price, rating and review count held.
+
+    The state of a product on a day is that of its sale line with the smallest
+    id. Sale days in a row with the same state are one version; it ends on the
+    day before the next one starts, and the last has no end. Lines are reduced
+    to one per product and day first, so a window holds a product's sale days.
+    """
+    state = ["product_price", "product_rating", "product_reviews"]
+    line = F.struct(sale_id(F.col("id")).alias("id"), *state)
+    days = keyed.where("sale_date is not null").groupBy("product_key", "sale_date").agg(F.min(line).alias("line"))
+    days = days.select("product_key", F.col("sale_date").alias("valid_from"), F.struct(*[f"line.{c}" for c in state]).alias("state"))
+    along = Window.partitionBy("product_key").orderBy("valid_from")
+    # A first day has no earlier state at all, which differs from any state.
+    changes = days.withColumn("before", F.lag("state").over(along)).where("not state <=> before")
+    return changes.select(
+        "product_key",
+        F.row_number().over(along).alias("version"),
+        "state.*",
+        "valid_from",
+        F.date_sub(F.lead("valid_from").over(along), 1).alias("valid_to"),
+    )
+
+
+def build_product_history_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the product history of the staged extract and read it back."""
+    store = FolderStore(spark, new_run_dir(spark, "product-history"))
+    store.write("dim_product_history", product_history(_keyed(spark, source_dir)))
+    return store.read("dim_product_history")

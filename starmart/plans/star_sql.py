@@ -97,3 +97,21 @@ select product_key, cast(count(*) as bigint) as sale_lines,
        cast(count(distinct product_reviews) as bigint) as distinct_review_counts
 from ({KEYED_SQL}) group by product_key
 """
+
+PRODUCT_HISTORY_SQL = f"""
+with days as (
+  select product_key, sale_date, product_price, product_rating, product_reviews,
+         row(product_price, product_rating, product_reviews) as state
+  from ({KEYED_SQL}) where sale_date is not null
+  qualify row_number() over (
+    partition by product_key, sale_date
+    order by sale_id nulls first, product_price nulls first, product_rating nulls first, product_reviews nulls first) = 1),
+changes as (
+  select * from days
+  qualify lag(sale_date) over (partition by product_key order by sale_date) is null
+       or state is distinct from lag(state) over (partition by product_key order by sale_date))
+select product_key, cast(row_number() over (partition by product_key order by sale_date) as integer) as version,
+       product_price, product_rating, product_reviews, sale_date as valid_from,
+       lead(sale_date) over (partition by product_key order by sale_date) - 1 as valid_to
+from changes
+"""

@@ -8,12 +8,16 @@ import pytest
 from starmart.plans import (
     checks,
     checks_sql,
+    customers,
+    customers_sql,
     jobs,
     jobs_sql,
     marts,
     marts_sql,
     questions,
     questions_sql,
+    seasonality,
+    seasonality_sql,
     staging,
     staging_sql,
     star,
@@ -95,6 +99,11 @@ CASES = [
     (star.dim_date_query, star_sql.DIM_DATE_SQL),
     (star.fact_sales_query, star_sql.FACT_SALES_SQL),
     (star.product_attribute_drift_query, star_sql.PRODUCT_ATTRIBUTE_DRIFT_SQL),
+    (star.build_product_history_query, star_sql.PRODUCT_HISTORY_SQL),
+    (staging.quarantine_sales_lines_query, staging_sql.QUARANTINED_LINES_SQL),
+    (customers.customer_segments_query, customers_sql.CUSTOMER_SEGMENTS_SQL),
+    (customers.unify_customers_query, customers_sql.UNIFY_CUSTOMERS_SQL),
+    (seasonality.sales_seasonality_query, seasonality_sql.SALES_SEASONALITY_SQL),
 ]
 
 
