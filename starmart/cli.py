@@ -8,6 +8,9 @@
 (or ``python -m starmart.cli ...`` on one machine). Each job reads the previous one's written
 tables from the store and prints the tables it wrote with their row counts.
 The session comes from ``spark-submit`` or the environment.
+
+A store is a folder or, written ``env:NAME``, the database whose address, user and
+password are in the environment variables NAME_URL, NAME_USER and NAME_PASSWORD.
 """
 
 from __future__ import annotations
@@ -24,8 +27,9 @@ from starmart.plans.jobs import (
     refresh_sales_marts_job,
 )
 from starmart.plans.staging import STAGING_TABLE
-from starmart.plans.star import build_star_schema_job
+from starmart.plans.star import HASHED_DIMENSIONS, build_star_schema_job
 from starmart.sources.csv import read_csv_text
+from starmart.sources.jdbc import JdbcConnection, JdbcStore
 from starmart.sources.store import FolderStore
 
 
@@ -34,22 +38,31 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True)
     load = jobs.add_parser("load", help="stage raw CSV extract files into the staging table")
     load.add_argument("--input", required=True, help="CSV files or folder of the raw extract")
-    load.add_argument("--store", required=True, help="folder of the published tables")
+    load.add_argument("--store", required=True, help="folder or database (env:NAME) of the published tables")
     model = jobs.add_parser("model", help="build the star schema from the staging table")
     model.add_argument("--store", required=True)
     report = jobs.add_parser("report", help="build the six sales marts from the star schema")
     report.add_argument("--store", required=True)
-    report.add_argument("--reports", help="folder for the marts (default: the store)")
+    report.add_argument("--reports", help="folder or database for the marts (default: the store)")
     refresh = jobs.add_parser("refresh", help="load, model and report in order")
     refresh.add_argument("--input", required=True)
     refresh.add_argument("--store", required=True)
     return parser
 
 
+def open_store(spark: SparkSession, place: str, connections: int = 16) -> FolderStore | JdbcStore:
+    """The store at ``place``; a database is read and written over at most ``connections`` at a time."""
+    if not place.startswith("env:"):
+        return FolderStore(spark, place)
+    keys = {name: key for name, (key, _) in HASHED_DIMENSIONS.items()} | {"fact_sales": "customer_key"}
+    conn = JdbcConnection.from_env(place.removeprefix("env:"))
+    return JdbcStore(spark, conn, num_partitions=connections, hash_keys=keys)
+
+
 def run(spark: SparkSession, argv: list[str]) -> DataFrame:
     """Run one job and return its ``table_name``/``row_count`` report."""
     args = _parser().parse_args(argv)
-    store = FolderStore(spark, args.store)
+    store = open_store(spark, args.store)
     if args.job == "load":
         load_sales_files_job(spark, args.input, store)
         return store.count(STAGING_TABLE)
@@ -57,7 +70,7 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame:
         return build_star_schema_job(store)
     if args.job == "report":
         star = {role: store.read(name) for role, name in MODELLED_STAR.items()}
-        target = FolderStore(spark, args.reports) if args.reports else store
+        target = open_store(spark, args.reports) if args.reports else store
         return build_sales_marts_job(star, target)
     return refresh_sales_marts_job(read_csv_text(spark, args.input), store)
 

@@ -111,13 +111,27 @@ def assign_keys(staged: DataFrame) -> DataFrame:
     return staged.withColumns(key_columns(staged))
 
 
-def _dimension(keyed: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
-    projected = keyed.select(
+# Key and other columns of the dimensions with a hash key.
+HASHED_DIMENSIONS = {
+    "dim_customer": ("customer_key", DIM_CUSTOMER_COLUMNS),
+    "dim_seller": ("seller_key", DIM_SELLER_COLUMNS),
+    "dim_supplier": ("supplier_key", DIM_SUPPLIER_COLUMNS),
+    "dim_product": ("product_key", DIM_PRODUCT_COLUMNS),
+    "dim_store": ("store_key", DIM_STORE_COLUMNS),
+}
+
+
+def dimension_lines(keyed: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+    """The columns of a dimension on every sale line, with the sale id that decides which line is kept."""
+    return keyed.select(
         F.col(key),
         sale_id(F.col("id")).alias("_sale_id"),
         *[F.col(src).alias(out) for out, src in columns.items()],
     )
-    return dedup_by_key(projected, key, order=[F.col("_sale_id")], columns=list(columns))
+
+
+def _dimension(keyed: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+    return dedup_by_key(dimension_lines(keyed, key, columns), key, order=[F.col("_sale_id")], columns=list(columns))
 
 
 def dim_customer(keyed: DataFrame) -> DataFrame:

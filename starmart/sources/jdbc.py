@@ -2,7 +2,7 @@
 
 Connection settings come from the caller or from environment variables
 named by the caller; nothing has a built-in default. Reads can be split
-into parallel range partitions on a numeric column, and writes either keep
+into parallel range partitions on a numeric or text column, and writes either keep
 the target table's definition (truncate and insert) or drop and recreate it
 with engine-specific table options, inserting in batches.
 """
@@ -10,6 +10,7 @@ with engine-specific table options, inserting in batches.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,6 +117,26 @@ def read_jdbc(
     return spark.read.format("jdbc").options(**conn.options(), **opts).load()
 
 
+def hex_cuts(parts: int) -> list[str]:
+    """Cut points that split hexadecimal hash keys into about equal ``parts``."""
+    return [f"{i * 16**8 // parts:08x}" for i in range(1, parts)]
+
+
+def range_predicates(column: str, cuts: Sequence[str]) -> list[str]:
+    """SQL conditions that split a text column at ``cuts``; every row, NULL included, meets exactly one."""
+    points = ["'" + cut.replace("'", "''") + "'" for cut in sorted(set(cuts))]
+    if not points:
+        return ["1 = 1"]
+    between = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(points, points[1:])]
+    return [f"{column} < {points[0]} OR {column} IS NULL", *between, f"{column} >= {points[-1]}"]
+
+
+def read_jdbc_by_text(spark: SparkSession, conn: JdbcConnection, table: str, column: str, cuts: Sequence[str]) -> DataFrame:
+    """Read a whole table in parallel, one range of the text ``column`` per task."""
+    properties = {k: v for k, v in conn.options().items() if k != "url"}
+    return spark.read.jdbc(conn.url, table, predicates=range_predicates(column, cuts), properties=properties)
+
+
 def existing_schema(spark: SparkSession, conn: JdbcConnection, table: str):
     """The stored table's schema, or None when the table does not exist."""
     try:
@@ -206,7 +227,11 @@ UNSORTED_MERGE_TREE = "ENGINE = MergeTree() ORDER BY tuple()"
 
 
 class JdbcStore:
-    """A table store in a database; see :class:`starmart.sources.store.FolderStore`."""
+    """A table store in a database; see :class:`starmart.sources.store.FolderStore`.
+
+    ``hash_keys`` names a column of hexadecimal keys for tables that are to be
+    read in ``num_partitions`` parallel parts.
+    """
 
     def __init__(
         self,
@@ -217,6 +242,7 @@ class JdbcStore:
         table_options: str | None = None,
         batch_size: int = 10_000,
         num_partitions: int | None = None,
+        hash_keys: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.conn = conn
@@ -224,6 +250,7 @@ class JdbcStore:
         self.table_options = table_options
         self.batch_size = batch_size
         self.num_partitions = num_partitions
+        self.hash_keys = hash_keys or {}
 
     def write(self, name: str, df: DataFrame, *, recreate: bool = False) -> None:
         if self.recreate or recreate:
@@ -241,6 +268,8 @@ class JdbcStore:
             )
 
     def read(self, name: str) -> DataFrame:
+        if name in self.hash_keys and self.num_partitions:
+            return read_jdbc_by_text(self.spark, self.conn, name, self.hash_keys[name], hex_cuts(self.num_partitions))
         return read_jdbc(self.spark, self.conn, name)
 
     def count(self, name: str) -> DataFrame:

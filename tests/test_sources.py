@@ -61,8 +61,12 @@ def test_csv_header_names_are_trimmed_and_lower_cased(spark, scratch):
     os.makedirs(folder)
     with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
         f.write('﻿ID, Name ,note\n1, x ,""\n2,,\n3\n')
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as f:
+        f.write(' "id" ,NAME, note\r\n4,"two\nlines",n\r\n')
     rows = read_csv_text(spark, folder, ["id", "name", "note"]).collect()
-    assert sorted(tuple(r) for r in rows) == [("1", " x ", None), ("2", None, None), ("3", None, None)]
+    assert sorted(tuple(r) for r in rows) == [
+        ("1", " x ", None), ("2", None, None), ("3", None, None), ("4", "two\nlines", "n")
+    ]
     with pytest.raises(HeaderMismatch):
         read_csv_text(spark, folder, ["id", "name", "other"])
 
@@ -115,6 +119,20 @@ def test_jdbc_options(monkeypatch):
     assert conn.options() == {"url": "jdbc:example://db/reports", "user": "reader"}
 
 
+def test_text_key_ranges_hold_every_row_once():
+    import duckdb
+
+    from starmart.sources.jdbc import hex_cuts, range_predicates
+
+    con = duckdb.connect()
+    con.execute("create table t as select sha256(cast(i as varchar)) as k from range(1000) r(i)")
+    con.execute("insert into t values (null), (''), ('o''clock'), ('ffff'), ('0'), ('80'), ('ü')")
+    for cuts in (hex_cuts(1), hex_cuts(7), hex_cuts(300), ["o'clock", "80", "80"]):
+        found = [con.execute(f"select count(*) from t where {p}").fetchone()[0] for p in range_predicates("k", cuts)]
+        assert sum(found) == 1007 and len(found) == len(set(cuts)) + 1
+    assert max(con.execute(f"select count(*) from t where {p}").fetchone()[0] for p in range_predicates("k", hex_cuts(4))) < 300
+
+
 def test_concurrent_publish_fails_loudly_and_keeps_the_old_table(spark, scratch):
     store = FolderStore(spark, scratch)
     store.write("b", spark.createDataFrame([(1, "kept")], "k int, v string"))
