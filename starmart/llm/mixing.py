@@ -63,7 +63,9 @@ def plan_mix(
     together ``share`` times the words of all documents. Returns per source
     its size, its ``target``, ``whole`` (how often every document is taken)
     and ``cut``: documents whose seeded key is not above it are taken once
-    more. The cut is placed where the words taken come nearest to the target.
+    more. The cut is the last one that stays within the target. ``filler`` is
+    the key of one document above it, whose size comes nearest to the words
+    still missing, so that even a source of a few long documents comes near.
 
     Words are summed per range of keys first, and single documents are only
     looked at in the range that holds the cut. Both steps see about the
@@ -100,11 +102,28 @@ def plan_mix(
     reached = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("key"))
     cuts = (
         inside.withColumn("reached", reached)
-        .groupBy("source", "part")
-        .agg(F.max(F.when(F.col("reached") - F.col("size") / 2 <= F.col("rest"), F.col("key"))).alias("cut"))
-        .select(F.col("source").alias("_source"), F.coalesce("cut", F.shiftleft("part", shift) - 1).alias("cut"))
+        .groupBy("source", "part", "before", "rest")
+        .agg(F.max(F.when(F.col("reached") <= F.col("rest"), F.struct("key", "reached"))).alias("last"))
+        .select(
+            F.col("source").alias("_source"),
+            F.coalesce("last.key", F.shiftleft("part", shift) - 1).alias("cut"),
+            (F.col("rest") - F.coalesce("last.reached", "before")).alias("missing"),
+        )
+    )
+    cuts = materialize(cuts, "mix")
+    off = F.abs(F.col("size") - F.col("missing"))
+    fillers = (
+        rows.join(_bounded(cuts), F.col("source").eqNullSafe(F.col("_source")))
+        .where((F.col("key") > F.col("cut")) & (off < F.col("missing")))
+        .groupBy("_source")
+        .agg(F.min(F.struct(off.alias("off"), "key"))["key"].alias("filler"))
+        .withColumnRenamed("_source", "_filled")
+    )
+    return (
+        targets.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left")
+        .join(fillers, F.col("source").eqNullSafe(F.col("_filled")), "left")
+        .drop("_source", "_filled", "missing", "rest", "weight")
     )
-    return targets.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source", "rest", "weight")
 
 
 def _key(id_col: str, seed: int) -> Column:
@@ -112,7 +131,8 @@ def _key(id_col: str, seed: int) -> Column:
 
 
 def _copies(id_col: str, seed: int) -> Column:
-    extra = F.coalesce(_key(id_col, seed) <= F.col("_mix.cut"), F.lit(False))
+    key = _key(id_col, seed)
+    extra = F.coalesce((key <= F.col("_mix.cut")) | (key == F.col("_mix.filler")), F.lit(False))
     return F.col("_mix.whole") + extra.cast("int")
 
 

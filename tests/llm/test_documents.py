@@ -127,7 +127,7 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     assert max(np.bincount(mixed)) <= 2
     sizes, sources = {i: len(t.split()) for i, t, _ in rows}, {i: s for i, _, s in rows}
     for source, r in plan.items():
-        assert abs(sum(sizes[i] for i in mixed if sources[i] == source) - r["target"]) <= 30
+        assert abs(sum(sizes[i] for i in mixed if sources[i] == source) - r["target"]) <= 1
     assert mix_sources(_odd(spark), (1,), share=1.0).columns == docs.columns
     assert mix_sources(docs.limit(0), (1,), share=1.0).count() == 0
 
