@@ -18,8 +18,6 @@ MIN_SUPPORT = 0.005
 MIN_COUNT = 10
 #: Share of the addresses with a combination that must have the rule's verdict.
 MIN_CONFIDENCE = 0.6
-#: Tokens of an address that rules are learned from.
-LEARNED_TOKENS = 12
 
 #: Verdict, host and path. The longest rule that fits an address decides.
 RULES = (
@@ -73,32 +71,76 @@ def url_tokens(url: str, host: str = "host", path: str = "path") -> Column:
     )
 
 
+def frequent_tokens(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """The tokens that are frequent enough for a rule, over all tokens of all rows.
+
+    ``labelled`` has ``tokens`` and ``verdict``. Returns ``token``,
+    ``item``, ``verdict`` and ``support``. Tokens that occur in exactly the
+    same rows share one ``item``, named after the smallest of them, and
+    ``verdict`` is set where all rows with the token have the same one.
+    """
+    rows = labelled.withColumn("row", F.xxhash64(F.monotonically_increasing_id()).cast("decimal(20,0)"))
+    one_verdict = F.when(F.min("verdict") == F.max("verdict"), F.min("verdict"))
+    total = labelled.agg(F.count("*")).scalar()
+    counted = (
+        rows.select("row", "verdict", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("n"), F.sum("row").alias("rows"), one_verdict.alias("verdict"))
+        .where((F.col("n") >= MIN_COUNT) & (F.col("n") >= total * min_support))
+        .withColumn("support", F.col("n") / total)
+    )
+    counted = materialize(counted, "url-rules")
+    items = counted.groupBy("n", "rows").agg(F.min("token").alias("item"))
+    return counted.join(items, ["n", "rows"]).select("token", "item", "verdict", "support")
+
+
+def token_items(frequent: DataFrame) -> Column:
+    """A map from every frequent token to its item.
+
+    A row holds few tokens and each of them needs a share of all rows, so
+    their number does not grow with the rows.
+    """
+    return frequent.agg(F.map_from_entries(F.collect_list(F.struct("token", "item")))).scalar()
+
+
+def as_items(tokens: str, items: str) -> Column:
+    """The distinct items of an array of tokens; tokens that are not frequent have none."""
+    return F.array_distinct(F.array_compact(F.transform(tokens, lambda t: F.try_element_at(items, t))))
+
+
 def mine_rules(
-    labelled: DataFrame, *, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+    labelled: DataFrame, frequent: DataFrame, *, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
-    """Association rules from token combinations to verdicts.
-
-    ``labelled`` has ``tokens`` and ``verdict``. A rule stays if its tokens
-    occur in ``min_support`` of the rows, and in ``MIN_COUNT`` rows, and at least ``min_confidence`` of
-    those have its verdict, and if no shorter rule on some of its tokens is
-    as sure of the same verdict. Returns ``tokens``, ``verdict``,
-    ``confidence`` and ``support``; without rows there are no rules. The
-    first ``LEARNED_TOKENS`` tokens of a row are learned from, as the number
-    of combinations doubles with every token.
+    """Association rules from combinations of items to verdicts.
+
+    ``labelled`` has ``tokens`` and ``verdict``, and ``frequent`` comes from
+    :func:`frequent_tokens`. A rule stays if its items occur in
+    ``min_support`` of the rows, and in ``MIN_COUNT`` rows, and at least
+    ``min_confidence`` of those have its verdict, and if no shorter rule on
+    some of its items is as sure of the same verdict. Returns ``tokens`` (the
+    items), ``verdict``, ``confidence`` and ``support``; without rows there
+    are no rules.
+
+    The number of combinations can double with every item of an address. An
+    item that always has the same verdict is a rule by itself that no longer
+    rule can beat, so it takes no part in combinations.
     """
+    sure = frequent.where("verdict is not null").groupBy("item", "verdict").agg(F.max("support").alias("support"))
+    sure = sure.select(F.array("item").alias("tokens"), "verdict", F.lit(1.0).alias("confidence"), "support")
     verdict = F.concat(F.lit("verdict:"), F.col("verdict"))
-    baskets = labelled.select(F.array_append(F.slice("tokens", 1, LEARNED_TOKENS), verdict).alias("items"))
+    baskets = labelled.withColumn("known", token_items(frequent.where("verdict is null"))).select(
+        F.array_append(as_items("tokens", "known"), verdict).alias("items")
+    )
+    baskets = materialize(baskets, "url-rules")
     min_support = max(min_support, min(1.0, MIN_COUNT / max(1, baskets.count())))
     mined = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
-    rules = materialize(
-        mined.where(F.startswith(F.col("consequent")[0], F.lit("verdict:"))).select(
-            F.array_sort("antecedent").alias("tokens"),
-            F.substring_index(F.col("consequent")[0], ":", -1).alias("verdict"),
-            "confidence",
-            "support",
-        ),
-        "url-rules",
+    rules = mined.where(F.startswith(F.col("consequent")[0], F.lit("verdict:"))).select(
+        F.array_sort("antecedent").alias("tokens"),
+        F.substring_index(F.col("consequent")[0], ":", -1).alias("verdict"),
+        "confidence",
+        "support",
     )
+    rules = materialize(rules.union(sure), "url-rules")
     token = F.explode("tokens").alias("token")
     shorter = rules.select(
         F.col("tokens").alias("part"), F.col("verdict"), F.col("confidence").alias("part_confidence"), token
@@ -152,8 +194,11 @@ def judge_urls(
         "id", "host", "path", fitting_rule(rules).alias("given"), url_tokens("url").alias("tokens")
     )
     judged = materialize(judged, "url-rules")
-    mined = mine_rules(judged.where("given is not null").select("tokens", "given.verdict"))
-    return judged.withColumn("index", rule_index(materialize(mined, "url-rules"))).select(
+    labelled = judged.where("given is not null").select("tokens", "given.verdict")
+    frequent = materialize(frequent_tokens(labelled), "url-rules")
+    mined = materialize(mine_rules(labelled, frequent), "url-rules")
+    known = judged.withColumn("known", token_items(frequent)).withColumn("tokens", as_items("tokens", "known"))
+    return known.withColumn("index", rule_index(mined)).select(
         F.col("id").alias(id_col), "host", "path", "given.rule",
         F.coalesce("given.verdict", surest_verdict("index"), F.lit(default)).alias("verdict"),
     )

@@ -41,6 +41,14 @@ def test_addresses_are_judged(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_rules_use_every_token_of_long_addresses(spark):
+    deep = "/".join(f"s{i}" for i in range(40))
+    urls = [f"http://example.net/en/{deep}/{i}" for i in range(20)] + [f"http://c{i}.net/{deep}/spam" for i in range(40)]
+    urls += ["http://d.io/spam", f"http://d.io/{deep}", "http://d.io/en"]
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")).collect()}
+    assert [got[i] for i in (0, 20, 60, 61, 62)] == ["allow", "block", "block", "block", "allow"]
+
+
 def test_conversations_in_reply_order(spark):
     mails = [
         (1, 1, "Shall we meet?\nOn Monday."),
