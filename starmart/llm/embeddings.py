@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -15,8 +16,8 @@ from starmart.llm.graph import connected_components
 from starmart.session import materialize
 from starmart.sources.tables import read_table
 
-#: Vectors that a shard is planned for.
-SHARD = 2_000
+#: Vectors that a shard is planned for, and vectors compared with centres at once.
+SHARD, PART = 2_000, 10_000
 #: Links of a vector in the graph, nearest candidates they are chosen from, and the pruning factor.
 DEGREE, CANDIDATES, ALPHA = 24, 48, 1.2
 #: Best vectors that a greedy search keeps in view.
@@ -109,20 +110,69 @@ def range_search(x: np.ndarray, links: np.ndarray, queries: np.ndarray, least: f
     return np.nonzero(found)
 
 
-def _assign(vectors: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
-    """Add ``shards``: the ``overlap`` centres nearest to each vector."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-    overlap = min(overlap, len(centres))
+def _nearest_cells(cells: np.ndarray, spark: SparkSession, n: int) -> Callable[[str], Column]:
+    """A function that gives the numbers of the ``n`` cells nearest to a vector column, best first."""
+    shared = spark.sparkContext.broadcast(cells)
+    n = min(n, len(cells))
 
     @pandas_udf("array<int>")
     def nearest(batch: pd.Series) -> pd.Series:
         found = []
         for start in range(0, len(batch), 1000):
             cos = _unit(batch.iloc[start : start + 1000]) @ shared.value.T
-            found.extend(np.argpartition(-cos, overlap - 1, axis=1)[:, :overlap].tolist())
+            found.extend(np.argsort(-cos, axis=1, kind="stable")[:, :n].tolist())
         return pd.Series(found)
 
-    return vectors.withColumn("shards", nearest("vector"))
+    return nearest
+
+
+def _centres(vectors: DataFrame, n: int, shard: int) -> tuple[DataFrame, np.ndarray]:
+    """Random vectors as centres, about one for ``shard`` vectors, and some of them as cells.
+
+    The centres stay a table of ``centre``, ``at`` and ``cell``, the cell each
+    lies in. Only the cells go to every task. There are about as many cells as
+    centres in a cell: 700 for a billion vectors.
+    """
+    planned = -(-n // shard)
+    order = F.shiftrightunsigned(F.xxhash64("id"), 1)
+    drawn = vectors.select("id", "vector", order.alias("order"))
+    first = drawn.orderBy("order", "id").limit(math.isqrt(planned - 1) + 1).collect()
+    last = max(first[-1]["order"], min(planned * (1 << 63) // n, (1 << 63) - 1))
+    cells = _unit(r["vector"] for r in first)
+    spark = vectors.sparkSession
+    placed = drawn.where(F.col("order") <= last).withColumn("cell", _nearest_cells(cells, spark, 1)("vector")[0])
+    # A cell may lie nearest to another one of the same direction, and still needs a centre.
+    own = spark.createDataFrame([(r["id"], r["vector"], i) for i, r in enumerate(first)], "id bigint, vector array<double>, cell int")
+    centres = placed.drop("order").union(own).dropDuplicates(["id", "cell"])
+    return materialize(centres.select(F.col("id").alias("centre"), F.col("vector").alias("at"), "cell"), "vectors"), cells
+
+
+def _assign(vectors: DataFrame, centres: DataFrame, cells: np.ndarray, overlap: int) -> DataFrame:
+    """Add ``shards``: the ``overlap`` nearest centres among those of the nearest cells.
+
+    Vectors meet the centres of a cell in parts of bounded size.
+    """
+
+    def nearest(part: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
+        names, at, found = near["centre"].to_numpy(), _unit(near["at"]), []
+        for start in range(0, len(part) if len(near) else 0, 1000):
+            cos = _unit(part["vector"].iloc[start : start + 1000]) @ at.T
+            top = np.argsort(-cos, axis=1, kind="stable")[:, :overlap]
+            found.append(pd.DataFrame({"id": np.repeat(part["id"].iloc[start : start + 1000].to_numpy(), top.shape[1]), "shard": names[top].ravel(), "cos": np.take_along_axis(cos, top, 1).ravel()}))
+        return pd.concat(found) if found else pd.DataFrame({"id": [], "shard": [], "cos": []})
+
+    probed = vectors.select("id", "vector", F.explode(_nearest_cells(cells, vectors.sparkSession, 2 * overlap)("vector")).alias("cell"))
+    probed = materialize(probed, "vectors")
+    parts = probed.groupBy("cell").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    dealt = probed.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    copied = centres.join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    found = (
+        dealt.select("id", "vector", "cell", "part").groupBy("cell", "part")
+        .cogroup(copied.select("centre", "at", "cell", "part").groupBy("cell", "part"))
+        .applyInPandas(nearest, "id bigint, shard bigint, cos double")
+    )
+    best = F.array_distinct(F.transform(F.sort_array(F.collect_list(F.struct("cos", "shard")), asc=False), lambda x: x["shard"]))
+    return vectors.join(found.groupBy("id").agg(F.slice(best, 1, overlap).alias("shards")), "id")
 
 
 def _build(shard: pd.DataFrame) -> pd.DataFrame:
@@ -136,7 +186,9 @@ def _search(least: float):
         """Links of a shard's members. A pair that shares several shards is counted in the first of them."""
         shard = shard.sort_values("id", ignore_index=True)
         ids, copies, here = shard["id"].to_numpy(), shard["copies"].to_numpy(), shard["shard"].iloc[0]
-        x, shards = _unit(shard["vector"]), np.array(shard["shards"].tolist())
+        x, shards = _unit(shard["vector"]), np.empty((len(ids), shard["shards"].map(len).max()), np.int64)
+        for i, own in enumerate(shard["shards"]):
+            shards[i] = np.resize(own, shards.shape[1])
         links = np.full((len(x), max(1, shard["links"].map(len).max())), -1)
         for i, near in enumerate(shard["links"]):
             at = np.searchsorted(ids, near)
@@ -151,7 +203,7 @@ def _search(least: float):
             for i in range(0, len(q), 100_000):
                 a, b = q[i : i + 100_000], at[i : i + 100_000]
                 common = (shards[a][:, :, None] == shards[b][:, None, :]).any(2)
-                first = np.where(common, shards[a], np.iinfo(np.int32).max).min(1)
+                first = np.where(common, shards[a], np.iinfo(np.int64).max).min(1)
                 np.add.at(count, a, np.where(first == here, copies[b], 0))
         while True:
             before = root.copy()
@@ -198,7 +250,7 @@ def near_duplicate_vectors(
 
     Random vectors are the centres of overlapping shards, about as many as
     keep ``shard`` vectors in each, and more of them lie where vectors are
-    dense. Neighbour lists built in all shards of a vector are joined, and
+    dense. A vector finds its nearest centres by way of the nearest cells. Neighbour lists built in all shards of a vector are joined, and
     every vector is searched from the medoid of each of its shards. Cosines
     are computed in double precision. The links of a sample are then counted
     against all vectors; while too few were found, vectors go to twice as
@@ -236,19 +288,19 @@ def near_duplicate_vectors(
 
 def _link(vectors: DataFrame, n: int, least: float, shard: int) -> DataFrame:
     """Links found per vector and shard, as ``id``, ``found`` and ``root``, the smallest id linked within the shard."""
-    centres = vectors.orderBy(F.xxhash64("id"), "id").limit(-(-n // shard)).select("vector").collect()
-    centres = _unit(r["vector"] for r in centres)
+    centres, cells = _centres(vectors, n, shard)
+    most = centres.select("centre").distinct().count()
     truth = _true_links(vectors, least)
     overlap = 3
     while True:
-        members = materialize(_assign(vectors, centres, overlap).withColumn("shard", F.explode("shards")), "vectors")
+        members = materialize(_assign(vectors, centres, cells, overlap).withColumn("shard", F.explode("shards")), "vectors")
         built = members.select("id", "vector", "shard").groupBy("shard").applyInPandas(_build, "id bigint, links array<bigint>")
         graph = built.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"))
         found = members.join(graph, "id").groupBy("shard").applyInPandas(_search(least), "id bigint, found bigint, root bigint")
         found = materialize(found, "vectors")
         audited = found.where(F.col("id").isin(list(truth))).groupBy("id").agg(F.sum("found").alias("n")).collect()
         hit = sum(min(r["n"], truth[r["id"]]) for r in audited)
-        if hit >= RECALL * sum(truth.values()) or overlap >= len(centres):
+        if hit >= RECALL * sum(truth.values()) or overlap >= most:
             return found
         overlap *= 2
 
