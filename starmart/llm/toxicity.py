@@ -5,9 +5,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -21,6 +25,10 @@ MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
 #: Examples whose weights share one upper bound in the index.
 BLOCK = 64
+#: Most frequent terms, whose weights are kept by block, and texts that are looked up together.
+COMMON, BATCH = 1024, 256
+#: What a term counts that tells nothing about the label, where a telling one counts about 1.
+PLAIN = 0.03
 #: Letters of a word's beginning that count as a term of their own, for inflected and compound forms.
 STEM = 4
 
@@ -38,92 +46,167 @@ def term_counts(text: str | None) -> Counter:
     return counts
 
 
+def _packed(counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all terms, and how often each occurs."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, counts), np.uint64, len(counts)), np.fromiter(counts.values(), np.int32, len(counts))
+
+
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges of ``size`` from ``start``, one range after the other."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 class ExampleIndex:
-    """Exact nearest examples by TF-IDF cosine from a block-max inverted index.
+    """Exact nearest examples by weighted TF-IDF cosine from a block-max index.
 
-    ``terms`` maps a term to its inverse document frequency, ``examples`` are
-    (id, label, {term: count}). Examples without any of the terms are kept
-    out; their share of positive labels is the score of texts like them.
+    ``terms`` maps a term to its weight, ``examples`` are (id, label,
+    {term: count}). Examples without any of the terms are kept out; their
+    share of positive labels is the score of texts like them.
     """
 
     def __init__(self, terms: dict[str, float], examples: list[tuple[int, int, dict[str, int]]], k: int = NEIGHBOURS):
-        self.k = k
-        self.terms = {t: i for i, t in enumerate(sorted(terms))}
-        self.idf = np.array([terms[t] for t in self.terms])
-        vectors = [(i, y, *self._vector(c)) for i, y, c in examples]
+        keys, order = np.unique(_packed(dict.fromkeys(terms, 1))[0], return_index=True)
+        self._fill(keys, np.array(list(terms.values()), float)[order], [(i, y, *_packed(c)) for i, y, c in examples], k)
+        self.calibrate()
+
+    @classmethod
+    def of_hashes(cls, keys: np.ndarray, idf: np.ndarray, examples: list[tuple[int, int, np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> ExampleIndex:
+        """The index of examples whose terms are hashed already; ``keys`` are sorted hashes and ``idf`` their weights.
+
+        It still has to be calibrated, which needs less memory once the examples are gone.
+        """
+        index = cls.__new__(cls)
+        index._fill(keys, idf, examples, k)
+        return index
+
+    def _fill(self, keys: np.ndarray, idf: np.ndarray, examples: list, k: int) -> None:
+        self.k, self.keys, self.idf = k, keys, idf
+        vectors = [(i, y, ids.astype(np.int32), w.astype(np.float32)) for i, y, h, n in examples for ids, w in [self._weighted(h, n)]]
         plain = [y for _, y, ids, _ in vectors if not len(ids)]
-        self.base = (sum(y for _, y, _ in examples) + 0.5) / (len(examples) + 1) if examples else 0.0
+        self.base = (sum(y for _, y, *_ in examples) + 0.5) / (len(examples) + 1) if examples else 0.0
         self.plain = min(self.base, (sum(plain) + self.base) / (len(plain) + 1))
-        # Examples that share their strongest term lie together, which keeps the bounds of blocks tight.
-        vectors = sorted((v for v in vectors if len(v[2])), key=lambda v: (v[2][np.argmax(v[3])], v[0]))
+        vectors = [v for v in vectors if len(v[2])]
+        held = np.bincount(np.concatenate([v[2] for v in vectors]), minlength=len(keys)) if vectors else np.zeros(len(keys), int)
+        self.common = np.sort(np.argsort(-held, kind="stable")[:COMMON])
+        # Examples of one language and topic share their strongest common term. They lie together, which keeps the bounds of blocks tight.
+        among = np.zeros(len(keys), np.float32)
+        among[self.common] = 1
+        vectors.sort(key=lambda v: (v[2][np.argmax(v[3] * among[v[2]])], v[2][np.argmax(v[3])], v[0]))
         self.ids = np.array([v[0] for v in vectors], np.int64)
         self.labels = np.array([v[1] for v in vectors], float)
-        self.blocks = -(-len(vectors) // BLOCK)
-        postings: list[list] = [[] for _ in self.terms]
-        for n, (_, _, ids, weights) in enumerate(vectors):
-            for t, w in zip(ids.tolist(), weights.tolist()):
-                postings[t].append((n, w))
-        self.postings = []
-        for found in postings:
-            at = np.array([n for n, _ in found], np.int64)
-            weight = np.array([w for _, w in found])
-            block, start = np.unique(at // BLOCK, return_index=True)
-            most = np.maximum.reduceat(weight, start) if len(at) else weight
-            self.postings.append((at, weight, block, np.append(start, len(at)), most))
-        self._calibrate(vectors)
+        self.sizes = np.array([len(v[2]) for v in vectors], np.int64)
+        self.held = np.concatenate([v[2] for v in vectors]).astype(np.int32) if vectors else np.zeros(0, np.int32)
+        self.weights = np.concatenate([v[3] for v in vectors]).astype(np.float32) if vectors else np.zeros(0, np.float32)
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in self.__dict__.items() if name != "_lists"}
 
     def _vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.array(sorted(self.terms[t] for t in counts.keys() & self.terms.keys()), np.int64)
-        names = {self.terms[t]: n for t, n in counts.items() if t in self.terms} if len(ids) else {}
-        weights = np.array([1 + math.log(names[i]) for i in ids.tolist()]) * self.idf[ids]
+        return self._weighted(*_packed(counts))
+
+    def _weighted(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the known terms in rising order, and their weights in a vector of length 1."""
+        if not len(self.keys):
+            return np.zeros(0, np.int64), np.zeros(0)
+        order = np.argsort(hashes)
+        hashes, counts = hashes[order], counts[order]
+        ids = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        known = self.keys[ids] == hashes
+        ids = ids[known]
+        weights = (1 + np.log(counts[known])) * self.idf[ids]
         return ids, weights / np.sqrt((weights**2).sum()) if len(ids) else weights
 
+    @cached_property
+    def _lists(self) -> tuple:
+        """Weights of the common terms by block and their maxima, and the examples that hold each term."""
+        blocks = -(-len(self.ids) // BLOCK)
+        at = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.sizes)
+        place = np.full(len(self.keys), -1, np.int32)
+        place[self.common] = np.arange(len(self.common))
+        dense = np.zeros((blocks * BLOCK, len(self.common)), np.float32)
+        column = place[self.held]
+        dense[at[column >= 0], column[column >= 0]] = self.weights[column >= 0]
+        dense = dense.reshape(blocks, BLOCK, -1)
+        order = np.argsort(self.held, kind="stable")
+        start = np.append(0, np.cumsum(np.bincount(self.held, minlength=len(self.keys))))
+        return place, dense, dense.max(1), at[order], self.weights[order], start
+
+    @property
+    def postings(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per term, the places of the examples that hold it and its weights there."""
+        *_, at, weights, start = self._lists
+        return [(at[a:b], weights[a:b]) for a, b in zip(start, start[1:])]
+
     def nearest(self, ids: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of largest cosine and their cosines; equal ones in index order.
+        """The ``k`` examples of largest cosine and their cosines; equal ones in index order."""
+        return self._nearest([(ids, weights)], k)[0]
 
-        Blocks are read from the largest upper bound down, until no unread
-        block can reach the k-th best cosine.
+    def _nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """:meth:`nearest` of several vectors.
+
+        Rare terms are summed from their lists. With the largest weights of the
+        common terms in a block, that bounds the cosines in it. The blocks of
+        the largest bounds are read first, and then those whose bound reaches
+        the k-th best cosine found there.
         """
-        bound = np.zeros(self.blocks)
-        for t, w in zip(ids.tolist(), weights.tolist()):
-            bound[self.postings[t][2]] += w * self.postings[t][4]
-        order = np.argsort(-bound, kind="stable")
-        order = order[: np.count_nonzero(bound)]
-        best, cosines, read, step = np.zeros(0, np.int64), np.zeros(0), 0, 4
-        while read < len(order) and not (len(best) >= k and bound[order[read]] < cosines[k - 1] - 1e-9):
-            chosen = np.sort(order[read : read + step])
-            found = np.zeros((len(chosen), BLOCK))
-            for t, w in zip(ids.tolist(), weights.tolist()):
-                at, weight, block, start, _ = self.postings[t]
-                spot = np.searchsorted(block, chosen)
-                for row, s in enumerate(spot.tolist()):
-                    if s < len(block) and block[s] == chosen[row]:
-                        own = slice(start[s], start[s + 1])
-                        found[row, at[own] % BLOCK] += w * weight[own]
-            row, column = np.nonzero(found)
-            best = np.append(best, chosen[row] * BLOCK + column)
-            cosines = np.append(cosines, found[row, column])
-            top = np.lexsort((best, -np.round(cosines, 12)))[:k]
-            best, cosines = best[top], cosines[top]
-            read, step = read + step, step * 2
-        return best, cosines
+        if not len(self.ids):
+            return [(np.zeros(0, np.int64), np.zeros(0))] * len(vectors)
+        place, dense, most, at, listed, start = self._lists
+        blocks = len(dense)
+        common = np.zeros((len(vectors), dense.shape[2]), np.float32)
+        cosines = np.zeros((len(vectors), blocks * BLOCK), np.float32)
+        for row, (ids, weights) in enumerate(vectors):
+            column = place[ids]
+            common[row, column[column >= 0]] = weights[column >= 0]
+            rare, own = ids[column < 0], weights[column < 0]
+            size = start[rare + 1] - start[rare]
+            spots = _ranges(start[rare], size)
+            cosines[row] = np.bincount(at[spots], np.repeat(own, size) * listed[spots], blocks * BLOCK)
+        cosines = cosines.reshape(len(vectors), blocks, BLOCK)
+        bound = cosines.max(2) + common @ most.T + 1e-5
+
+        def read(chosen: np.ndarray) -> None:
+            for block in np.flatnonzero(chosen.any(0)):
+                rows = np.flatnonzero(chosen[:, block])
+                cosines[rows, block] += common[rows] @ dense[block].T
+
+        ahead = min(blocks, -(-k // BLOCK) + 3)
+        first = np.argpartition(-bound, ahead - 1, axis=1)[:, :ahead]
+        done = np.zeros(bound.shape, bool)
+        np.put_along_axis(done, first, True, 1)
+        read(done)
+        seen = np.take_along_axis(cosines, first[:, :, None], 1).reshape(len(vectors), -1)
+        least = np.partition(seen, -k, axis=1)[:, -k] if k <= seen.shape[1] else np.zeros(len(vectors), np.float32)
+        more = ~done & (bound >= least[:, None])
+        read(more)
+        done |= more
+        found = []
+        for row in range(len(vectors)):
+            block, column = np.nonzero((cosines[row] >= max(least[row] - 1e-5, 1e-9)) & done[row][:, None])
+            best, cosine = block * BLOCK + column, cosines[row, block, column].astype(float)
+            top = np.lexsort((best, -np.round(cosine, 6)))[:k]
+            found.append((best[top], cosine[top]))
+        return found
 
     def _vote(self, best: np.ndarray, cosines: np.ndarray) -> float:
         """Share of positive labels, near examples counting more, with the base rate as one distant vote."""
         weights = cosines**2
         return float((weights @ self.labels[best] + 0.1 * self.base) / (weights.sum() + 0.1))
 
-    def _calibrate(self, vectors: list[tuple]) -> None:
+    def calibrate(self) -> None:
         """Map votes to the share of positives among examples with such votes, never falling.
 
         Each example is judged by the others. Neighbouring votes are pooled
         until their shares rise with the vote.
         """
         votes = []
-        for n, (_, label, ids, weights) in enumerate(vectors):
-            best, cosines = self.nearest(ids, weights, self.k + 1)
-            others = best != n
-            votes.append((self._vote(best[others][: self.k], cosines[others][: self.k]), label))
+        ends = np.cumsum(self.sizes)
+        for start in range(0, len(self.ids), BATCH):
+            own = range(start, min(start + BATCH, len(self.ids)))
+            spans = [slice(ends[n] - self.sizes[n], ends[n]) for n in own]
+            for n, (best, cosines) in zip(own, self._nearest([(self.held[s], self.weights[s]) for s in spans], self.k + 1)):
+                others = best != n
+                votes.append((self._vote(best[others][: self.k], cosines[others][: self.k]), self.labels[n]))
         pools: list[list[float]] = []
         for vote, label in sorted(votes):
             pools.append([vote, label, 1])
@@ -133,15 +216,30 @@ class ExampleIndex:
         self.votes = np.array([p[0] for p in pools])
         self.shares = np.array([(p[1] + self.base) / (p[2] + 1) for p in pools])
 
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """Probability of a positive label, and the ids of the nearest examples."""
-        ids, weights = self._vector(term_counts(text))
-        if not len(ids):
-            return self.plain, []
-        best, cosines = self.nearest(ids, weights, self.k)
-        if not len(best):
-            return self.plain, []
-        return float(np.interp(self._vote(best, cosines), self.votes, self.shares)), self.ids[best].tolist()
+    def scores(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """Per text, the probability of a positive label and the ids of the nearest examples."""
+        for batch in batched(texts, BATCH):
+            for best, cosines in self._nearest([self._vector(term_counts(text)) for text in batch], self.k):
+                if len(best):
+                    yield float(np.interp(self._vote(best, cosines), self.votes, self.shares)), self.ids[best].tolist()
+                else:
+                    yield self.plain, []
+
+
+def term_weights(terms: np.ndarray, labels: np.ndarray, n: int) -> np.ndarray:
+    """Weights of the terms 0, 1, ... from one row per example and term, with the example's label.
+
+    Every term counts by its inverse document frequency among the ``n``
+    examples. The more the labels of texts that hold it differ from those of
+    all texts, the more it counts on top, as far as chance would hardly give
+    such a difference for one of so many terms.
+    """
+    held = np.bincount(terms)
+    p = np.bincount(terms, labels) / held
+    q = np.clip(p @ held / max(held.sum(), 1), 1e-6, 1 - 1e-6)
+    told = p * np.log(np.maximum(p, 1e-12) / q) + (1 - p) * np.log(np.maximum(1 - p, 1e-12) / (1 - q))
+    told = np.maximum(told - math.log(10 * max(len(held), 1)) / held, 0)
+    return np.log(1 + n / held) * (PLAIN + told)
 
 
 def learn_examples(
@@ -150,10 +248,9 @@ def learn_examples(
 ) -> ExampleIndex:
     """Index labelled documents, at most ``max_examples`` of them chosen by a hash of the id.
 
-    Terms are kept if texts that hold them are positive at three times the
-    base rate or more, and if chance would hardly give one such term among
-    all that were tested. NULL labels and labels of unknown documents are
-    ignored; without any label every score is 0.
+    All their terms are indexed, with the weights of :func:`term_weights`.
+    NULL labels and labels of unknown documents are ignored; without any label
+    every score is 0.
     """
     chosen = (
         labels.where(F.col(label_col).isNotNull())
@@ -162,45 +259,45 @@ def learn_examples(
         .limit(max_examples)
     )
 
-    @pandas_udf("map<string,int>")
-    def counted(texts: pd.Series) -> pd.Series:
-        return pd.Series([dict(term_counts(t)) for t in texts])
+    @pandas_udf("hashes binary, counts binary")
+    def counted(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([[a.tobytes() for a in _packed(term_counts(t))] for t in texts], columns=["hashes", "counts"])
 
     examples = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         F.broadcast(chosen), F.col("id") == F.col("_id")
     )
-    examples = materialize(examples.select("id", "label", counted("text").alias("terms")), "toxicity")
-    n, positive = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    if not n:
+    packed = examples.select("id", F.col("label").cast("int"), counted("text").alias("terms")).select("id", "label", "terms.*")
+    index = _index(materialize(packed, "toxicity"))
+    index.calibrate()
+    return index
+
+
+def _index(examples: DataFrame) -> ExampleIndex:
+    found = [(i, y, np.frombuffer(h, np.uint64), np.frombuffer(n, np.int32)) for i, y, h, n in sorted(examples.toLocalIterator())]
+    if not found:
         return ExampleIndex({}, [])
-    seen = (
-        examples.select("label", F.explode(F.map_keys("terms")).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("positive"))
-        .where("n >= 5")
-    )
-    tested = seen.count()
-    base = min(max(positive / n, 1e-6), 1 - 1e-6)
-    p, q = F.col("positive") / F.col("n"), F.lit(base)
-    surprise = F.col("n") * (p * F.log(p / q) + F.when(p < 1, (1 - p) * F.log((1 - p) / (1 - q))).otherwise(0.0))
-    telling = seen.where((p >= 3 * q) & (surprise > math.log(10 * max(tested, 1)))).select("term", "n")
-    terms = {r["term"]: math.log(1 + n / r["n"]) for r in telling.collect()}
-    known = F.map_filter("terms", lambda t, _: F.array_contains(F.lit(sorted(terms)), t)) if terms else F.create_map().cast("map<string,int>")
-    rows = examples.select("id", "label", known.alias("terms")).collect()
-    return ExampleIndex(terms, [(r["id"], int(r["label"]), r["terms"] or {}) for r in rows])
+    keys, weights = _weights(found)
+    return ExampleIndex.of_hashes(keys, weights, found)
+
+
+def _weights(examples: list[tuple[int, int, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all terms, and their weights."""
+    keys, terms = np.unique(np.concatenate([h for _, _, h, _ in examples]), return_inverse=True)
+    labels = np.repeat([float(y) for _, y, *_ in examples], [len(h) for _, _, h, _ in examples])
+    return keys, term_weights(terms, labels, len(examples))
 
 
 def toxicity(index: ExampleIndex, docs: DataFrame, text_col: str = "text") -> Column:
     """A struct of ``score`` (0 to 1) and ``evidence``, the ids of the examples that voted.
 
-    NULL and empty texts, like all texts without a telling term, get the
-    rate of positive labels among such examples.
+    NULL and empty texts, like all texts without a known term, get the rate of
+    positive labels among such examples.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     @pandas_udf("score double, evidence array<bigint>")
     def scored(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.score(t) for t in texts], columns=["score", "evidence"])
+        return pd.DataFrame(shared.value.scores(texts), columns=["score", "evidence"])
 
     return scored(text_col)
 
