@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.session import materialize
 
+#: Spans of time that a much quoted passage is looked up in one by one.
+SPANS = 256
+
 
 def quoted_lines(text: str) -> Column:
     """The lines of a message as structs of ``level``, the number of leading ``>``, and ``body``."""
@@ -26,19 +29,49 @@ def _passage(body: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(body, r"\s+", " ")))
 
 
+def _levels(lines: Column) -> Column:
+    """One hash per level of quotation, from the message's own text down, of all passages there in order."""
+    said = F.filter(F.transform(lines, lambda x: F.struct(x["level"], _passage(x["body"]).alias("passage"))), lambda x: x["passage"] != "")
+    deepest = F.coalesce(F.array_max(F.transform(said, lambda x: x["level"])), F.lit(0))
+    at = lambda level: F.transform(F.filter(said, lambda x: x["level"] == level), lambda x: x["passage"])
+    return F.transform(F.sequence(F.lit(0), deepest), lambda level: F.when(F.size(at(level)) > 0, F.xxhash64(at(level))).otherwise(0))
+
+
+def _latest_before(asked: DataFrame, written: DataFrame) -> DataFrame:
+    """Add ``original`` to ``asked``: the latest earlier message in ``written`` with the same ``hash`` and ``size``.
+
+    Messages are looked up within a span of time first, and the last one of
+    each earlier span is carried forward, so a passage that many messages
+    share is spread over the spans.
+    """
+    key = ["hash", "size"]
+    rows = asked.withColumn("wrote", F.lit(False)).unionByName(written.withColumn("wrote", F.lit(True)), allowMissingColumns=True)
+    rows = materialize(rows.withColumn("source", F.when(F.col("wrote"), F.col("message"))), "quotations")
+    spans = rows.groupBy(*key, "span").agg(F.max("source").alias("last"))
+    earlier = Window.partitionBy(*key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = spans.select(*key, "span", F.max("last").over(earlier).alias("carried"))
+    # A message comes before its own text here, so it never answers itself.
+    inside = Window.partitionBy(*key, "span").orderBy("message", "wrote").rowsBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumn("near", F.max("source").over(inside)).where("not wrote").join(carried, [*key, "span"])
+    return found.withColumn("original", F.coalesce("near", "carried")).where("original is not null and original < message")
+
+
 def link_quotations(messages: DataFrame, *, id_col: str = "id", sent_col: str = "sent", text_col: str = "text") -> DataFrame:
     """Find the message that each message answers by the passages it quotes.
 
     Returns one row per input row: ``id``, ``sent``, ``parent`` and ``text``
-    without quoted lines. A quoted line belongs to the earliest message that
-    wrote it itself. The parent is the earlier message that the least nested
-    matching quotes come from, and of several the one most text is quoted
-    from, then the latest. A quote without original links to nothing, so a
-    nested quote can stand in for a missing message.
+    without quoted lines. The parent is the latest earlier message that reads
+    like all that is quoted, with its own quotes as far down as the answer
+    repeats them; they tell apart messages of the same words. If there is none,
+    as where an answer quotes single lines, each quoted line belongs to the
+    latest earlier message that wrote it itself. The parent is then the one
+    that the least nested matching quotes come from, and of several the one
+    most text is quoted from, then the latest. A quote without original links
+    to nothing, so a nested quote can stand in for a missing message.
 
     Ties in time are ordered by id; a NULL time comes first. NULL and empty
     texts quote nothing. Rows that repeat an id are one message in several
-    parts. A line that many messages share is looked up as one row.
+    parts.
     """
     rows = materialize(
         messages.select(
@@ -47,17 +80,26 @@ def link_quotations(messages: DataFrame, *, id_col: str = "id", sent_col: str =
         ),
         "quotations",
     )
-    lines = rows.select("message", F.inline("lines")).select(
-        "message", "level", _passage(F.col("body")).alias("passage")
+    some = rows.select("message").orderBy(F.xxhash64("message.id"), "message").limit(SPANS - 1)
+    bounds = some.agg(F.collect_list("message").alias("bounds"))
+    span = F.size(F.filter("bounds", lambda bound: bound <= F.col("message")))
+    spread = rows.crossJoin(F.broadcast(bounds)).select("message", span.alias("span"), "lines", _levels(F.col("lines")).alias("levels"))
+    spread = materialize(spread, "quotations")
+    lines = spread.select("message", "span", F.inline("lines")).select(
+        "message", "span", "level", _passage(F.col("body")).alias("passage")
     ).where("passage != ''")
-    lines = lines.select("message", "level", F.xxhash64("passage").alias("hash"), F.length("passage").alias("size"))
-    originals = lines.where("level = 0").groupBy("hash", "size").agg(F.min("message").alias("original"))
+    lines = lines.select("message", "span", "level", F.xxhash64("passage").alias("hash"), F.length("passage").alias("size"))
+    # Whole texts have the number of their levels, below zero, as size.
+    deep = F.size("levels")
+    whole = spread.where(F.col("levels")[0] != 0).select("message", "span", "levels", F.explode(F.sequence(F.lit(1), deep)).alias("n"))
+    whole = whole.select("message", "span", F.xxhash64(F.slice("levels", F.lit(1), F.col("n"))).alias("hash"), (-F.col("n")).alias("size"))
+    quoted = spread.where((deep > 1) & (F.get("levels", F.lit(1)) != 0)).select(
+        "message", "span", F.lit(0).alias("level"), F.xxhash64(F.slice("levels", F.lit(2), deep - 1)).alias("hash"), (1 - deep).alias("size")
+    )
+    asked = quoted.union(lines.where("level > 0")).groupBy("message", "span", "level", "hash", "size").agg(F.count("*").alias("times"))
+    written = whole.union(lines.where("level = 0").drop("level")).distinct()
     parents = (
-        lines.where("level > 0")
-        .groupBy("message", "level", "hash", "size")
-        .agg(F.count("*").alias("times"))
-        .join(originals, ["hash", "size"])
-        .where("original < message")
+        _latest_before(asked, written)
         .groupBy("message", "original")
         .agg(F.min("level").alias("level"), F.sum(F.col("size") * F.col("times")).alias("quoted"))
         .groupBy("message")
