@@ -12,9 +12,11 @@ from starmart.sources.tables import read_table
 
 #: Rows of a table that may be sent to every executor.
 BROADCAST_ROWS = 100_000
+#: Ranges of keys with the words that a document in them may have.
+PICKS = "array<struct<after: bigint, stop: bigint, most: double>>"
 
 
-def word_count(text: str) -> Column:
+def word_count(text: str | Column) -> Column:
     """Number of runs of anything but ASCII white space; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
 
@@ -62,13 +64,16 @@ def plan_mix(
     Sources in code point order, NULL last, get ``weights`` in turn, and
     together ``share`` times the words of all documents. Returns per source
     its size, its ``target``, ``whole`` (how often every document is taken)
-    and ``cut``: documents whose seeded key is not above it are taken once
-    more. The cut is the last one that stays within the target. ``filler`` is
-    the key of one document above it, whose size comes nearest to the words
-    still missing, so that even a source of a few long documents comes near.
+    and ``picks``: documents whose seeded key lies between ``after`` and
+    ``stop``, and that have ``most`` words or less, are taken once more.
+
+    Documents are picked in the order of their keys until one does not fit
+    into the words still missing. It is passed over, and picking goes on behind
+    it with those that fit, until none is left that does. If one more document
+    then comes nearer to the target than none, the nearest is taken too.
 
     Words are summed per range of keys first, and single documents are only
-    looked at in the range that holds the cut. Both steps see about the
+    looked at in the range that holds the stop. Both steps see about the
     square root of the number of documents, whatever share a source has.
     """
     size = word_count(text_col)
@@ -88,52 +93,70 @@ def plan_mix(
 
     shift = 63 - max(1, math.ceil(math.log2(n or 1) / 2))
     rows = rows.withColumn("part", F.shiftright("key", shift))
-    parts = rows.groupBy("source", "part").agg(F.sum("size").alias("words"))
-    ordered = Window.partitionBy("source").orderBy("part")
-    named = targets.select(F.col("source").alias("_source"), "rest")
-    edges = (
-        parts.withColumn("before", F.sum("words").over(ordered) - F.col("words"))
-        .join(_bounded(named), F.col("source").eqNullSafe(F.col("_source")))
-        .where("before <= rest and rest < before + words")
-        .select("_source", F.col("part").alias("_part"), "before", "rest")
-    )
-    edges = materialize(edges, "mix")
-    inside = rows.join(_bounded(edges), F.col("source").eqNullSafe(F.col("_source")) & (F.col("part") == F.col("_part")))
-    reached = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("key"))
-    cuts = (
-        inside.withColumn("reached", reached)
-        .groupBy("source", "part", "before", "rest")
-        .agg(F.max(F.when(F.col("reached") <= F.col("rest"), F.struct("key", "reached"))).alias("last"))
-        .select(
-            F.col("source").alias("_source"),
-            F.coalesce("last.key", F.shiftleft("part", shift) - 1).alias("cut"),
-            (F.col("rest") - F.coalesce("last.reached", "before")).alias("missing"),
+    few = targets.count() <= BROADCAST_ROWS
+    near = F.broadcast if few else lambda table: table
+    ordered = Window.partitionBy("_source").orderBy("part")
+    picks = None
+    left = targets.select(F.col("source").alias("_source"), F.lit(-1).cast("bigint").alias("after"), F.col("rest").alias("most")).where("most >= 1")
+    while not left.isEmpty():
+        fitting = rows.join(near(left), F.col("source").eqNullSafe(F.col("_source"))).where("key > after and size <= most")
+        edges = (
+            fitting.groupBy("_source", "part", "most")
+            .agg(F.sum("size").alias("words"))
+            .withColumn("before", F.sum("words").over(ordered) - F.col("words"))
+            .where("before <= most and most < before + words")
+            .select(F.col("_source").alias("_edge"), F.col("part").alias("_part"), "before")
         )
-    )
-    cuts = materialize(cuts, "mix")
-    off = F.abs(F.col("size") - F.col("missing"))
-    fillers = (
-        rows.join(_bounded(cuts), F.col("source").eqNullSafe(F.col("_source")))
-        .where((F.col("key") > F.col("cut")) & (off < F.col("missing")))
-        .groupBy("_source")
-        .agg(F.min(F.struct(off.alias("off"), "key"))["key"].alias("filler"))
-        .withColumnRenamed("_source", "_filled")
+        inside = fitting.join(near(materialize(edges, "mix")), F.col("_source").eqNullSafe(F.col("_edge")) & (F.col("part") == F.col("_part")))
+        reached = F.col("before") + F.sum("size").over(Window.partitionBy("_edge").orderBy("key"))
+        stops = (
+            inside.withColumn("reached", reached)
+            .groupBy("_edge", "before")
+            .agg(F.min(F.when(F.col("reached") > F.col("most"), F.col("key"))).alias("stop"), F.max(F.when(F.col("reached") <= F.col("most"), F.col("reached"))).alias("last"))
+            .select("_edge", "stop", F.coalesce("last", "before").alias("words"))
+        )
+        # Without a stop all that fit are taken, and nothing fits any more.
+        every = fitting.groupBy(F.col("_source").alias("_every")).agg(F.sum("size").alias("all"))
+        step = (
+            left.join(stops, F.col("_source").eqNullSafe(F.col("_edge")), "left")
+            .join(every, F.col("_source").eqNullSafe(F.col("_every")), "left")
+            .select("_source", "after", "stop", "most", (F.col("most") - F.coalesce("words", "all", F.lit(0))).alias("missing"))
+        )
+        step = materialize(step, "mix")
+        picks = step if picks is None else picks.union(step)
+        left = step.where("stop is not null and missing >= 1").select("_source", F.col("stop").alias("after"), F.col("missing").alias("most"))
+    if picks is None:
+        return targets.select("source", "source_size", "target", "whole", F.array().cast(PICKS).alias("picks"))
+    pick = F.struct("after", F.coalesce("stop", F.lit((1 << 63) - 1)).alias("stop"), "most")
+    picks = picks.groupBy("_source").agg(F.collect_list(pick).cast(PICKS).alias("picks"), F.min("missing").alias("missing"))
+    picks = materialize(picks, "mix")
+    over = F.col("size") - F.col("missing")
+    nearest = (
+        rows.join(near(picks), F.col("source").eqNullSafe(F.col("_source")))
+        .where((over > 0) & (over < F.col("missing")) & ~_picked(F.col("picks"), F.col("key"), F.col("size")))
+        .groupBy(F.col("_source").alias("_filled"))
+        .agg(F.min(F.struct("size", "key")).alias("one"))
+        .select("_filled", F.array(F.struct(F.col("one.key") - 1, F.col("one.key") + 1, "one.size")).cast(PICKS).alias("more"))
     )
     return (
-        targets.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left")
-        .join(fillers, F.col("source").eqNullSafe(F.col("_filled")), "left")
-        .drop("_source", "_filled", "missing", "rest", "weight")
+        targets.join(picks, F.col("source").eqNullSafe(F.col("_source")), "left")
+        .join(nearest, F.col("source").eqNullSafe(F.col("_filled")), "left")
+        .select("source", "source_size", "target", "whole", F.concat("picks", F.coalesce("more", F.array().cast(PICKS))).alias("picks"))
     )
 
 
+def _picked(picks: Column, key: Column, size: Column) -> Column:
+    """Whether a document is among ``picks``; its size is only asked for if its key is."""
+    most = F.array_max(F.transform(F.filter(picks, lambda p: (p["after"] < key) & (key < p["stop"])), lambda p: p["most"]))
+    return F.when(most.isNull(), False).otherwise(size <= most)
+
+
 def _key(id_col: str, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 1)
 
 
-def _copies(id_col: str, seed: int) -> Column:
-    key = _key(id_col, seed)
-    extra = F.coalesce((key <= F.col("_mix.cut")) | (key == F.col("_mix.filler")), F.lit(False))
-    return F.col("_mix.whole") + extra.cast("int")
+def _copies(id_col: str, seed: int, size: Column) -> Column:
+    return F.col("_mix.whole") + _picked(F.col("_mix.picks"), _key(id_col, seed), size).cast("int")
 
 
 def _with_plan(docs: DataFrame, plan: DataFrame, source_col: str) -> DataFrame:
@@ -143,16 +166,16 @@ def _with_plan(docs: DataFrame, plan: DataFrame, source_col: str) -> DataFrame:
 
 def mix_sources(
     docs: DataFrame, weights: tuple[float, ...], *, share: float, seed: int = 0,
-    id_col: str = "doc_id", source_col: str = "source", **options,
+    id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", **options,
 ) -> DataFrame:
     """``docs`` with every row repeated as often as :func:`plan_mix` says, or left out.
 
-    The choice depends on the ids and the seed alone, so reruns agree.
-    Rows that repeat an id are taken together. A NULL source is a source of
+    The choice depends on the ids, the sizes and the seed alone, so reruns agree.
+    Equal rows are taken together. A NULL source is a source of
     its own, and NULL or empty texts count no words.
     """
-    plan = plan_mix(docs, weights, share=share, seed=seed, id_col=id_col, source_col=source_col, **options)
-    copies = F.explode(F.array_repeat(F.lit(0), _copies(id_col, seed)))
+    plan = plan_mix(docs, weights, share=share, seed=seed, id_col=id_col, source_col=source_col, text_col=text_col, **options)
+    copies = F.explode(F.array_repeat(F.lit(0), _copies(id_col, seed, word_count(docs[text_col]))))
     return _with_plan(docs, plan, source_col).select(*(docs[c] for c in docs.columns), copies.alias("_copy")).drop("_copy")
 
 
@@ -162,5 +185,5 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = materialize(docs.select("doc_id", "source", word_count("text").alias("size")), "mix")
     plan = plan_mix(docs, (3, 1, 2), share=1.5)
     return _with_plan(rows, plan, "source").select(
-        "doc_id", "size", "_mix.source_size", "_mix.target", (F.col("size") * _copies("doc_id", 0)).alias("taken")
+        "doc_id", "size", "_mix.source_size", "_mix.target", (F.col("size") * _copies("doc_id", 0, F.col("size"))).alias("taken")
     )
