@@ -24,6 +24,8 @@ DEGREE, CANDIDATES, ALPHA = 24, 48, 1.2
 BEAM = 32
 #: Vectors whose true links are counted against all others, and the share that must be found.
 AUDITED, RECALL = 200, 0.95
+#: Made-up pairs at the least cosine that must share a shard as often.
+PROBES = 1_000
 
 
 def _unit(vectors) -> np.ndarray:
@@ -252,9 +254,10 @@ def near_duplicate_vectors(
     keep ``shard`` vectors in each, and more of them lie where vectors are
     dense. A vector finds its nearest centres by way of the nearest cells. Neighbour lists built in all shards of a vector are joined, and
     every vector is searched from the medoid of each of its shards. Cosines
-    are computed in double precision. The links of a sample are then counted
-    against all vectors; while too few were found, vectors go to twice as
-    many shards.
+    are computed in double precision. Vectors go to so many shards that made-up
+    pairs at the cosine ``least`` nearly always share one. The links of a sample
+    are then counted against all vectors; while too small a share of the links
+    of a vector was found on average, vectors go to twice as many shards.
     """
     rows = table.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -286,12 +289,37 @@ def near_duplicate_vectors(
     )
 
 
+def _enough_overlap(vectors: DataFrame, centres: DataFrame, cells: np.ndarray, least: float, most: int) -> int:
+    """Shards per vector with which pairs at the cosine ``least`` share one often enough.
+
+    Real pairs may be too rare to meet any in a sample. So sampled vectors get
+    a partner in a random direction, and both are assigned like all others.
+    """
+    sample = vectors.orderBy(F.xxhash64("id", F.lit(2)), "id").limit(PROBES).select("vector").collect()
+    own = _unit(r["vector"] for r in sample)
+    aside = np.random.default_rng(0).standard_normal(own.shape)
+    aside -= (aside * own).sum(1, keepdims=True) * own
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    near = min(max(least, -1.0), 1.0)
+    partners = near * own + math.sqrt(1 - near**2) * aside if own.shape[1] > 1 else own
+    both = np.stack([own, partners], 1).reshape(-1, own.shape[1])
+    probes = vectors.sparkSession.createDataFrame(list(enumerate(both.tolist())), "id bigint, vector array<double>")
+    probes, overlap = materialize(probes, "vectors"), 3
+    while overlap < most:
+        shards = {r["id"]: set(r["shards"]) for r in _assign(probes, centres, cells, overlap).select("id", "shards").collect()}
+        met = sum(not shards[i].isdisjoint(shards[i + 1]) for i in range(0, len(both), 2))
+        if 2 * met >= RECALL * len(both):
+            break
+        overlap *= 2
+    return overlap
+
+
 def _link(vectors: DataFrame, n: int, least: float, shard: int) -> DataFrame:
     """Links found per vector and shard, as ``id``, ``found`` and ``root``, the smallest id linked within the shard."""
     centres, cells = _centres(vectors, n, shard)
     most = centres.select("centre").distinct().count()
     truth = _true_links(vectors, least)
-    overlap = 3
+    overlap = _enough_overlap(vectors, centres, cells, least, most)
     while True:
         members = materialize(_assign(vectors, centres, cells, overlap).withColumn("shard", F.explode("shards")), "vectors")
         built = members.select("id", "vector", "shard").groupBy("shard").applyInPandas(_build, "id bigint, links array<bigint>")
@@ -299,8 +327,9 @@ def _link(vectors: DataFrame, n: int, least: float, shard: int) -> DataFrame:
         found = members.join(graph, "id").groupBy("shard").applyInPandas(_search(least), "id bigint, found bigint, root bigint")
         found = materialize(found, "vectors")
         audited = found.where(F.col("id").isin(list(truth))).groupBy("id").agg(F.sum("found").alias("n")).collect()
-        hit = sum(min(r["n"], truth[r["id"]]) for r in audited)
-        if hit >= RECALL * sum(truth.values()) or overlap >= most:
+        hits = {r["id"]: r["n"] for r in audited}
+        shares = [min(hits.get(i, 0), links) / links for i, links in truth.items() if links]
+        if sum(shares) >= RECALL * len(shares) or overlap >= most:
             return found
         overlap *= 2
 
