@@ -95,6 +95,23 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> DataFrame:
+    """Every row's ``id``, ``tie`` (a hash of its text), fingerprint ``fp``, ``group`` and the group's smallest id ``first``."""
+    rows = docs.select(F.col(id_col).alias("id"), _tie(text_col).alias("tie"), fingerprint(text_col, shingle).alias("fp"))
+    rows = materialize(rows, "simhash")
+    distinct = materialize(rows.groupBy("fp").agg(F.min("id").alias("first")), "simhash")
+    groups = connected_components(near_fingerprints(distinct.select("fp"), max_bits))
+    member = distinct.join(groups, F.col("fp") == F.col("node"), "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("group")
+    )
+    lowest = member.groupBy("group").agg(F.min("first").alias("first"))
+    return rows.join(member.select("fp", "group").join(lowest, "group"), "fp")
+
+
+def _tie(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+
+
 def near_duplicates(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -107,31 +124,24 @@ def near_duplicates(
     are linked like any other; a NULL id is never the smallest one unless its
     whole group has none. Other columns are ignored.
     """
-    rows = materialize(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle).alias("fp")), "simhash")
-    distinct = materialize(rows.groupBy("fp").agg(F.min("id").alias("first")), "simhash")
-    pairs = near_fingerprints(distinct.select("fp"), max_bits)
-    groups = connected_components(pairs)
-    member = distinct.join(groups, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("group")
-    )
-    lowest = member.groupBy("group").agg(F.min("first").alias("component_id"))
-    labels = member.join(lowest, "group").select("fp", "component_id")
-    return rows.join(labels, "fp").select(
-        F.col("id").alias(id_col),
-        F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
-        "component_id",
+    return _grouped(docs, id_col, text_col, shingle, max_bits).select(
+        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), F.col("first").alias("component_id")
     )
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 3
+) -> DataFrame:
     """``docs`` with one row left of each near-duplicate group: that of the smallest id.
 
-    Rows that repeat an id are one document. Takes the options of
-    :func:`near_duplicates`.
+    Rows without an id, or with the same one, only give way to near duplicates of their text.
     """
-    groups = near_duplicates(docs, id_col=id_col, **options)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept"))
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([id_col])
+    groups = _grouped(docs, id_col, text_col, shingle, max_bits).groupBy("group")
+    kept = groups.agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "tie")).alias("kept")).select(
+        F.col("kept.id").alias("_kept"), F.col("kept.tie").alias("_kept_tie")
+    )
+    same = F.col(id_col).eqNullSafe(F.col("_kept")) & (F.col("_tie") == F.col("_kept_tie"))
+    return docs.withColumn("_tie", _tie(text_col)).join(kept, same, "left_semi").dropDuplicates([id_col, "_tie"]).drop("_tie")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

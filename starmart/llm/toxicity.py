@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import math
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from starmart.session import materialize
+from starmart.session import new_run_dir
 from starmart.sources.tables import read_table
 
 #: Labelled documents that the scorer learns from at most.
@@ -31,6 +36,8 @@ COMMON, BATCH = 1024, 256
 PLAIN = 0.03
 #: Letters of a word's beginning that count as a term of their own, for inflected and compound forms.
 STEM = 4
+#: Words whose terms a worker remembers, each of this length at most.
+REMEMBERED, LONG = 500_000, 64
 
 _WORD = re.compile(r"\w+")
 
@@ -56,25 +63,43 @@ def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
+class _Terms(dict):
+    """The numbers of a word and of its beginning among sorted term hashes, from 1, in the halves of one integer; 0 is unknown."""
+
+    def __init__(self, keys: np.ndarray):
+        super().__init__()
+        self.keys = keys
+
+    def _number(self, term: str) -> int:
+        term_hash = xxhash.xxh64_intdigest(term)
+        at = int(np.searchsorted(self.keys, np.uint64(term_hash)))
+        return at + 1 if at < len(self.keys) and int(self.keys[at]) == term_hash else 0
+
+    def __missing__(self, word: str) -> int:
+        both = self._number(word) << 32 | (self._number(word[:STEM] + "-") if len(word) > STEM else 0)
+        if len(word) <= LONG:
+            self[word] = both
+        return both
+
+
 class ExampleIndex:
     """Exact nearest examples by weighted TF-IDF cosine from a block-max index.
 
     ``terms`` maps a term to its weight, ``examples`` are (id, label,
     {term: count}). Examples without any of the terms are kept out; their
-    share of positive labels is the score of texts like them.
+    share of positive labels is the score of texts like them. Before it scores
+    texts, it needs the ``scale`` that :func:`calibration` finds.
     """
 
+    scale: tuple[np.ndarray, np.ndarray]
+
     def __init__(self, terms: dict[str, float], examples: list[tuple[int, int, dict[str, int]]], k: int = NEIGHBOURS):
         keys, order = np.unique(_packed(dict.fromkeys(terms, 1))[0], return_index=True)
         self._fill(keys, np.array(list(terms.values()), float)[order], [(i, y, *_packed(c)) for i, y, c in examples], k)
-        self.calibrate()
 
     @classmethod
     def of_hashes(cls, keys: np.ndarray, idf: np.ndarray, examples: list[tuple[int, int, np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> ExampleIndex:
-        """The index of examples whose terms are hashed already; ``keys`` are sorted hashes and ``idf`` their weights.
-
-        It still has to be calibrated, which needs less memory once the examples are gone.
-        """
+        """The index of examples whose terms are hashed already; ``keys`` are sorted hashes and ``idf`` their weights."""
         index = cls.__new__(cls)
         index._fill(keys, idf, examples, k)
         return index
@@ -99,7 +124,27 @@ class ExampleIndex:
         self.weights = np.concatenate([v[3] for v in vectors]).astype(np.float32) if vectors else np.zeros(0, np.float32)
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in self.__dict__.items() if name != "_lists"}
+        return {name: value for name, value in self.__dict__.items() if name not in ("_lists", "_known")}
+
+    @cached_property
+    def _known(self) -> _Terms:
+        return _Terms(self.keys)
+
+    def _text_vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The vector of :func:`term_counts` of a text."""
+        counts = Counter(_WORD.findall((text or "").lower()))
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        both = np.fromiter(map(self._known.__getitem__, counts), np.int64, len(counts))
+        ids, n = np.concatenate([both >> 32, both & 0xFFFFFFFF]), np.tile(np.fromiter(counts.values(), np.int64, len(counts)), 2)
+        ids, n = ids[ids > 0] - 1, n[ids > 0]
+        order = np.argsort(ids)
+        begins = np.flatnonzero(np.diff(ids[order], prepend=-1))
+        if not len(begins):
+            return np.zeros(0, np.int64), np.zeros(0)
+        ids, n = ids[order][begins], np.add.reduceat(n[order], begins)
+        weights = (1 + np.log(n)) * self.idf[ids]
+        return ids, weights / np.sqrt((weights**2).sum())
 
     def _vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         return self._weighted(*_packed(counts))
@@ -193,35 +238,21 @@ class ExampleIndex:
         weights = cosines**2
         return float((weights @ self.labels[best] + 0.1 * self.base) / (weights.sum() + 0.1))
 
-    def calibrate(self) -> None:
-        """Map votes to the share of positives among examples with such votes, never falling.
-
-        Each example is judged by the others. Neighbouring votes are pooled
-        until their shares rise with the vote.
-        """
-        votes = []
+    def votes(self, numbers: Iterable[int]) -> Iterator[tuple[float, float]]:
+        """The vote of all other examples on each of the given ones, and its label."""
         ends = np.cumsum(self.sizes)
-        for start in range(0, len(self.ids), BATCH):
-            own = range(start, min(start + BATCH, len(self.ids)))
+        for own in batched(numbers, BATCH):
             spans = [slice(ends[n] - self.sizes[n], ends[n]) for n in own]
             for n, (best, cosines) in zip(own, self._nearest([(self.held[s], self.weights[s]) for s in spans], self.k + 1)):
                 others = best != n
-                votes.append((self._vote(best[others][: self.k], cosines[others][: self.k]), self.labels[n]))
-        pools: list[list[float]] = []
-        for vote, label in sorted(votes):
-            pools.append([vote, label, 1])
-            while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
-                last = pools.pop()
-                pools[-1] = [(pools[-1][0] * pools[-1][2] + last[0] * last[2]) / (pools[-1][2] + last[2]), pools[-1][1] + last[1], pools[-1][2] + last[2]]
-        self.votes = np.array([p[0] for p in pools])
-        self.shares = np.array([(p[1] + self.base) / (p[2] + 1) for p in pools])
+                yield self._vote(best[others][: self.k], cosines[others][: self.k]), float(self.labels[n])
 
     def scores(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[int]]]:
         """Per text, the probability of a positive label and the ids of the nearest examples."""
         for batch in batched(texts, BATCH):
-            for best, cosines in self._nearest([self._vector(term_counts(text)) for text in batch], self.k):
+            for best, cosines in self._nearest([self._text_vector(text) for text in batch], self.k):
                 if len(best):
-                    yield float(np.interp(self._vote(best, cosines), self.votes, self.shares)), self.ids[best].tolist()
+                    yield float(np.interp(self._vote(best, cosines), *self.scale)), self.ids[best].tolist()
                 else:
                     yield self.plain, []
 
@@ -242,16 +273,58 @@ def term_weights(terms: np.ndarray, labels: np.ndarray, n: int) -> np.ndarray:
     return np.log(1 + n / held) * (PLAIN + told)
 
 
+def calibration(votes: Iterable[tuple[float, float]], base: float) -> tuple[np.ndarray, np.ndarray]:
+    """Votes, and the share of positives among examples with such votes, which never falls.
+
+    Neighbouring votes are pooled until their shares rise with the vote.
+    """
+    pools: list[list[float]] = []
+    for vote, label in sorted(votes):
+        pools.append([vote, label, 1])
+        while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
+            last = pools.pop()
+            pools[-1] = [(pools[-1][0] * pools[-1][2] + last[0] * last[2]) / (pools[-1][2] + last[2]), pools[-1][1] + last[1], pools[-1][2] + last[2]]
+    return np.array([p[0] for p in pools]), np.array([(p[1] + base) / (p[2] + 1) for p in pools])
+
+
+@dataclass
+class Learned:
+    """An index of examples in a file of the shared folder, and its scale; no file means that there are no examples."""
+
+    file: str | None
+    scale: tuple[np.ndarray, np.ndarray] | None = None
+
+    def index(self) -> ExampleIndex:
+        """The index, read once by every worker."""
+        if self.file not in _INDEXES:
+            _INDEXES.clear()
+            if self.file is None:
+                _INDEXES[None] = ExampleIndex({}, [])
+            else:
+                store, path = fs.FileSystem.from_uri(self.file)
+                with store.open_input_stream(path) as source:
+                    _INDEXES[self.file] = pickle.loads(source.read())
+        index = _INDEXES[self.file]
+        index.scale = self.scale
+        return index
+
+
+_INDEXES: dict[str | None, ExampleIndex] = {}
+
+
 def learn_examples(
     docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
     label_col: str = "toxic", max_examples: int = MAX_EXAMPLES,
-) -> ExampleIndex:
+) -> Learned:
     """Index labelled documents, at most ``max_examples`` of them chosen by a hash of the id.
 
-    All their terms are indexed, with the weights of :func:`term_weights`.
-    NULL labels and labels of unknown documents are ignored; without any label
+    All their terms are indexed, with the weights of :func:`term_weights`. One
+    task builds the index and writes it to the shared folder, which is any URI
+    that pyarrow can write; the driver only sees a vote per example. NULL
+    labels and labels of unknown documents are ignored; without any label
     every score is 0.
     """
+    spark = docs.sparkSession
     chosen = (
         labels.where(F.col(label_col).isNotNull())
         .select(F.col(id_col).alias("_id"), F.col(label_col).alias("label"))
@@ -267,17 +340,37 @@ def learn_examples(
         F.broadcast(chosen), F.col("id") == F.col("_id")
     )
     packed = examples.select("id", F.col("label").cast("int"), counted("text").alias("terms")).select("id", "label", "terms.*")
-    index = _index(materialize(packed, "toxicity"))
-    index.calibrate()
-    return index
-
-
-def _index(examples: DataFrame) -> ExampleIndex:
-    found = [(i, y, np.frombuffer(h, np.uint64), np.frombuffer(n, np.int32)) for i, y, h, n in sorted(examples.toLocalIterator())]
-    if not found:
-        return ExampleIndex({}, [])
-    keys, weights = _weights(found)
-    return ExampleIndex.of_hashes(keys, weights, found)
+    folder = new_run_dir(spark, "toxicity-index")
+    store, root = fs.FileSystem.from_uri(folder)
+    store.create_dir(root, recursive=True)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [
+            (i, y, np.frombuffer(h, np.uint64), np.frombuffer(n, np.int32))
+            for batch in batches for i, y, h, n in zip(*(batch[c].to_pylist() for c in ("id", "label", "hashes", "counts")))
+        ]
+        if found:
+            found.sort(key=lambda e: e[:2])
+            index = ExampleIndex.of_hashes(*_weights(found), found)
+            file = f"{folder}/{TaskContext.get().taskAttemptId()}.pickle"
+            target, path = fs.FileSystem.from_uri(file)
+            with target.open_output_stream(path) as sink:
+                pickle.dump(index, sink, protocol=5)
+            yield pa.RecordBatch.from_pydict({"file": [file], "size": [len(index.ids)], "base": [index.base]})
+
+    built = packed.repartition(1).mapInArrow(build, "file string, size bigint, base double").first()
+    if built is None:
+        return Learned(None)
+    learned = Learned(built["file"])
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            votes = np.array(list(learned.index().votes(batch["id"].to_pylist()))).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(votes[:, 0]), pa.array(votes[:, 1])], ["vote", "label"])
+
+    votes = spark.range(built["size"]).mapInArrow(judge, "vote double, label double").toPandas()
+    learned.scale = calibration(zip(votes["vote"], votes["label"]), built["base"])
+    return learned
 
 
 def _weights(examples: list[tuple[int, int, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -287,17 +380,16 @@ def _weights(examples: list[tuple[int, int, np.ndarray, np.ndarray]]) -> tuple[n
     return keys, term_weights(terms, labels, len(examples))
 
 
-def toxicity(index: ExampleIndex, docs: DataFrame, text_col: str = "text") -> Column:
+def toxicity(learned: Learned, text_col: str = "text") -> Column:
     """A struct of ``score`` (0 to 1) and ``evidence``, the ids of the examples that voted.
 
     NULL and empty texts, like all texts without a known term, get the rate of
     positive labels among such examples.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)
 
     @pandas_udf("score double, evidence array<bigint>")
     def scored(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(shared.value.scores(texts), columns=["score", "evidence"])
+        return pd.DataFrame(learned.index().scores(texts), columns=["score", "evidence"])
 
     return scored(text_col)
 
@@ -309,14 +401,14 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``docs`` without the rows that score ``threshold`` or more."""
-    index = learn_examples(docs, labels.where(~held_out()))
-    return docs.where(toxicity(index, docs)["score"] < threshold)
+    learned = learn_examples(docs, labels.where(~held_out()))
+    return docs.where(toxicity(learned)["score"] < threshold)
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from four fifths of the labels."""
     docs = read_table(spark, sf_dir, "documents")
-    index = learn_examples(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
-    return docs.select("doc_id", held_out().alias("held_out"), toxicity(index, docs).alias("found")).select(
+    learned = learn_examples(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
+    return docs.select("doc_id", held_out().alias("held_out"), toxicity(learned).alias("found")).select(
         "doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.evidence"
     )

@@ -52,6 +52,8 @@ def test_near_duplicates_with_odd_rows(spark):
     assert groups == {1: 1, 2: 1, 3: 1, 4: 4, None: None}
     assert sorted(r["doc_id"] or 0 for r in drop_near_duplicates(_odd(spark)).collect()) == [0, 1, 4]
     assert near_duplicates(_odd(spark).limit(0)).count() == 0
+    shared = _docs(spark, [(i, t, "a") for i, t in [(None, "one two six"), (None, "ten is far off"), (7, "red sky at night"), (7, "my own dog")]])
+    assert drop_near_duplicates(shared.union(shared)).count() == 4
     assert simhash("A b") == simhash("a  B") != 0
 
 
@@ -146,7 +148,7 @@ def test_toxicity_on_held_out_documents(spark):
     kept = {r["doc_id"] for r in drop_toxic(docs, labels).collect()}
     assert kept == {i for i, _ in rows if i % 5}
     index = learn_examples(docs, labels)
-    scores = [r[0] for r in _odd(spark).select(toxicity(index, docs)["score"]).collect()]
+    scores = [r[0] for r in _odd(spark).select(toxicity(index)["score"]).collect()]
     assert len(scores) == 6 and all(0 <= s < 0.5 for s in scores)
     assert drop_toxic(docs, labels.limit(0)).count() == 600
 

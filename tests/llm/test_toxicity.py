@@ -29,5 +29,5 @@ def test_toxic_texts_are_found_at_any_share_of_toxic_labels(spark, share):
 def test_clean_texts_have_evidence_too(spark):
     docs = spark.createDataFrame(_texts(300, lambda i: i % 5 == 0), DOCS)
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id bigint, toxic int")
-    found = docs.select(toxicity(learn_examples(docs, labels), docs)["evidence"].alias("ids")).collect()
+    found = docs.select(toxicity(learn_examples(docs, labels))["evidence"].alias("ids")).collect()
     assert all(r["ids"] for r in found)
