@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 from tokenizers import Tokenizer
 
+from starmart.llm.worker_memory import kept
 from starmart.session import materialize, new_run_dir
 from starmart.sources.tables import read_table
 
@@ -67,17 +68,10 @@ class Encoder:
         return [start + b"".join(map(self.words.__getitem__, words[1:])) for start, words in zip(first, split)]
 
 
-_ENCODERS: dict[int, Encoder] = {}
-
-
 def _encoder(definition: str, dtype: str) -> Encoder:
     """The worker's encoder, which later tasks of the same worker use again."""
-    key = zlib.crc32(definition.encode())
-    if key not in _ENCODERS:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _ENCODERS.clear()
-        _ENCODERS[key] = Encoder(definition, dtype)
-    return _ENCODERS[key]
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return kept(("tokenizer", zlib.crc32(definition.encode()), dtype), lambda: Encoder(definition, dtype))
 
 
 class SequenceWriter:

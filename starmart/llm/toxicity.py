@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from starmart.llm.worker_memory import kept
 from starmart.session import new_run_dir
 from starmart.sources.tables import read_table
 
@@ -119,12 +120,14 @@ class ExampleIndex:
         vectors.sort(key=lambda v: (v[2][np.argmax(v[3] * among[v[2]])], v[2][np.argmax(v[3])], v[0]))
         self.ids = np.array([v[0] for v in vectors], np.int64)
         self.labels = np.array([v[1] for v in vectors], float)
-        self.sizes = np.array([len(v[2]) for v in vectors], np.int64)
-        self.held = np.concatenate([v[2] for v in vectors]).astype(np.int32) if vectors else np.zeros(0, np.int32)
-        self.weights = np.concatenate([v[3] for v in vectors]).astype(np.float32) if vectors else np.zeros(0, np.float32)
+        terms = np.concatenate([*(v[2] for v in vectors), np.zeros(0, np.int32)])
+        order = np.argsort(terms, kind="stable")
+        self.start = np.append(0, np.cumsum(np.bincount(terms, minlength=len(keys))))
+        self.at = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(v[2]) for v in vectors])[order]
+        self.weights = np.concatenate([*(v[3] for v in vectors), np.zeros(0, np.float32)])[order]
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in self.__dict__.items() if name not in ("_lists", "_known")}
+        return {name: value for name, value in self.__dict__.items() if name not in ("_dense", "_known")}
 
     @cached_property
     def _known(self) -> _Terms:
@@ -162,25 +165,30 @@ class ExampleIndex:
         return ids, weights / np.sqrt((weights**2).sum()) if len(ids) else weights
 
     @cached_property
-    def _lists(self) -> tuple:
-        """Weights of the common terms by block and their maxima, and the examples that hold each term."""
+    def _dense(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The column of each common term, the weights of these terms by block, and their maxima."""
         blocks = -(-len(self.ids) // BLOCK)
-        at = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.sizes)
         place = np.full(len(self.keys), -1, np.int32)
         place[self.common] = np.arange(len(self.common))
         dense = np.zeros((blocks * BLOCK, len(self.common)), np.float32)
-        column = place[self.held]
-        dense[at[column >= 0], column[column >= 0]] = self.weights[column >= 0]
+        for column, term in enumerate(self.common):
+            own = slice(self.start[term], self.start[term + 1])
+            dense[self.at[own], column] = self.weights[own]
         dense = dense.reshape(blocks, BLOCK, -1)
-        order = np.argsort(self.held, kind="stable")
-        start = np.append(0, np.cumsum(np.bincount(self.held, minlength=len(self.keys))))
-        return place, dense, dense.max(1), at[order], self.weights[order], start
+        return place, dense, dense.max(1)
 
     @property
     def postings(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per term, the places of the examples that hold it and its weights there."""
-        *_, at, weights, start = self._lists
-        return [(at[a:b], weights[a:b]) for a, b in zip(start, start[1:])]
+        return [(self.at[a:b], self.weights[a:b]) for a, b in zip(self.start, self.start[1:])]
+
+    def _examples(self, first: int, last: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The vectors of the examples ``first`` to ``last - 1``."""
+        spots = np.flatnonzero((self.at >= first) & (self.at < last))
+        spots = spots[np.argsort(self.at[spots], kind="stable")]
+        terms = np.searchsorted(self.start, spots, "right") - 1
+        cuts = np.searchsorted(self.at[spots], np.arange(first, last + 1)).tolist()
+        return [(terms[a:b], self.weights[spots[a:b]]) for a, b in pairwise(cuts)]
 
     def nearest(self, ids: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of largest cosine and their cosines; equal ones in index order."""
@@ -196,7 +204,8 @@ class ExampleIndex:
         """
         if not len(self.ids):
             return [(np.zeros(0, np.int64), np.zeros(0))] * len(vectors)
-        place, dense, most, at, listed, start = self._lists
+        place, dense, most = self._dense
+        at, listed, start = self.at, self.weights, self.start
         blocks = len(dense)
         common = np.zeros((len(vectors), dense.shape[2]), np.float32)
         cosines = np.zeros((len(vectors), blocks * BLOCK), np.float32)
@@ -238,12 +247,11 @@ class ExampleIndex:
         weights = cosines**2
         return float((weights @ self.labels[best] + 0.1 * self.base) / (weights.sum() + 0.1))
 
-    def votes(self, numbers: Iterable[int]) -> Iterator[tuple[float, float]]:
-        """The vote of all other examples on each of the given ones, and its label."""
-        ends = np.cumsum(self.sizes)
-        for own in batched(numbers, BATCH):
-            spans = [slice(ends[n] - self.sizes[n], ends[n]) for n in own]
-            for n, (best, cosines) in zip(own, self._nearest([(self.held[s], self.weights[s]) for s in spans], self.k + 1)):
+    def votes(self, first: int, last: int) -> Iterator[tuple[float, float]]:
+        """The vote of all other examples on each of ``first`` to ``last - 1``, and its label."""
+        for begin in range(first, last, BATCH):
+            vectors = self._examples(begin, min(begin + BATCH, last))
+            for n, (best, cosines) in enumerate(self._nearest(vectors, self.k + 1), begin):
                 others = best != n
                 yield self._vote(best[others][: self.k], cosines[others][: self.k]), float(self.labels[n])
 
@@ -296,20 +304,16 @@ class Learned:
 
     def index(self) -> ExampleIndex:
         """The index, read once by every worker."""
-        if self.file not in _INDEXES:
-            _INDEXES.clear()
-            if self.file is None:
-                _INDEXES[None] = ExampleIndex({}, [])
-            else:
-                store, path = fs.FileSystem.from_uri(self.file)
-                with store.open_input_stream(path) as source:
-                    _INDEXES[self.file] = pickle.loads(source.read())
-        index = _INDEXES[self.file]
+        index = kept(("toxicity", self.file), self._read)
         index.scale = self.scale
         return index
 
-
-_INDEXES: dict[str | None, ExampleIndex] = {}
+    def _read(self) -> ExampleIndex:
+        if self.file is None:
+            return ExampleIndex({}, [])
+        store, path = fs.FileSystem.from_uri(self.file)
+        with store.open_input_stream(path, buffer_size=1 << 16) as source:
+            return pickle.load(source)
 
 
 def learn_examples(
@@ -365,7 +369,8 @@ def learn_examples(
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes = np.array(list(learned.index().votes(batch["id"].to_pylist()))).reshape(-1, 2)
+            ids = batch["id"].to_numpy()
+            votes = np.array(list(learned.index().votes(ids[0], ids[-1] + 1))) if len(ids) else np.zeros((0, 2))
             yield pa.RecordBatch.from_arrays([pa.array(votes[:, 0]), pa.array(votes[:, 1])], ["vote", "label"])
 
     votes = spark.range(built["size"]).mapInArrow(judge, "vote double, label double").toPandas()
