@@ -33,3 +33,8 @@ def date_parts(day: Column) -> dict[str, Column]:
         "month": F.month(day),
         "day": F.dayofmonth(day),
     }
+
+
+def calendar_day(key: str) -> Column:
+    """The day of an integer date key written yyyyMMdd, NULL if there is no such day."""
+    return F.when(F.length(F.col(key).cast("string")) == 8, F.try_to_date(F.col(key).cast("string"), "yyyyMMdd"))

@@ -35,3 +35,26 @@ persons as (
 select customer_key, person_key, person_email, person_records, person_orders, person_purchases
 from named join persons using (person_key)
 """
+
+DISTINCT_CUSTOMERS_SQL = """
+with sales as (
+  select distinct store_key, customer_key, cast(date_key // 100 as varchar) as month from star_fact),
+periods as (select store_key, customer_key, unnest([month, month[1:4], 'all']) as period from sales),
+scopes as (select unnest([store_key, 'all']) as store_key, period, customer_key from periods where period is not null)
+select store_key, period, cast(count(distinct customer_key) as double) as customers from scopes group by all
+"""
+
+CUSTOMER_RETURN_CURVE_SQL = """
+with visits as (
+  select distinct customer_key, cast(try_strptime(cast(date_key as varchar), '%Y%m%d') as date) as day from star_fact),
+waits as (
+  select day, lead(day) over (partition by customer_key order by day) as next, max(day) over () as final
+  from visits where day is not null),
+lengths as (select coalesce(next, final) - day as days, next is not null as ended from waits),
+rows as (
+  select cast(l.days as integer) as days, (select count(*) from lengths o where o.days >= l.days) as at_risk, count(*) as returned
+  from lengths l where ended group by l.days)
+select days, at_risk, returned,
+       (select product(1 - p.returned / p.at_risk) from rows p where p.days <= r.days) as away_share
+from rows r
+"""

@@ -8,14 +8,19 @@ import pytest
 from starmart.plans import (
     checks,
     checks_sql,
+    customer_returns,
     customers,
     customers_sql,
+    event_funnel,
+    events_sql,
     jobs,
     jobs_sql,
     marts,
     marts_sql,
     questions,
     questions_sql,
+    sale_statistics,
+    sale_statistics_sql,
     seasonality,
     seasonality_sql,
     staging,
@@ -104,6 +109,10 @@ CASES = [
     (customers.customer_segments_query, customers_sql.CUSTOMER_SEGMENTS_SQL),
     (customers.unify_customers_query, customers_sql.UNIFY_CUSTOMERS_SQL),
     (seasonality.sales_seasonality_query, seasonality_sql.SALES_SEASONALITY_SQL),
+    (event_funnel.event_funnel_query, events_sql.EVENT_FUNNEL_SQL),
+    (customer_returns.customer_return_curve_query, customers_sql.CUSTOMER_RETURN_CURVE_SQL),
+    (sale_statistics.sale_quantiles_query, sale_statistics_sql.SALE_QUANTILES_SQL),
+    (sale_statistics.price_response_query, sale_statistics_sql.PRICE_RESPONSE_SQL),
 ]
 
 
