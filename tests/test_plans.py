@@ -57,7 +57,5 @@ def test_mart_ranks_are_bucketed_not_single_partition(spark, data_root):
     plan = _plan(df)
     # The per-row running sum is partitioned by value bucket.
     assert re.search(r"Window \[sum\(_n#\d+L\).*\], \[_b#\d+\]", plan)
-    # Windows without partitioning only run over the bucket totals.
-    for line in plan.splitlines():
-        if "Window [" in line and "], [], [" in line:
-            assert "_bn" in line
+    # A window without partitioning names its order first. Such windows only run over the totals of ranges.
+    assert set(re.findall(r"windowspecdefinition\((\w+)#\d+L? (?:ASC|DESC)", plan)) == {"_b"}
