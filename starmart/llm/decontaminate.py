@@ -7,6 +7,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -17,7 +18,7 @@ from starmart.sources.tables import read_table
 #: Words matched in a row before a passage counts as copied.
 WINDOW = 10
 #: Benchmark characters held by a task at once; a larger benchmark takes several passes.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 16_000_000
 #: Words in one suffix array.
 SHARD_WORDS = 1_000_000
 
@@ -46,25 +47,26 @@ class BenchmarkSuffixes:
 
     def __init__(self, items: list[tuple], window: int):
         self.window = window
-        by_text: dict[tuple, list] = {}
+        self.numbers: dict[bytes, int] = {}
+        by_text: dict[bytes, list] = {}
         for item_id, text in items:
-            if found := tuple(words(text)):
-                by_text.setdefault(found, []).append(item_id)
+            if found := words(text):
+                ids = np.fromiter((self.numbers.setdefault(w, len(self.numbers) + 1) for w in found), np.uint32, len(found))
+                by_text.setdefault(ids.tobytes(), []).append(item_id)
         self.item_ids = list(by_text.values())
-        self.numbers = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(by_text)), 1)}
-        rows, lengths, owners, offsets = [], [], [], []
-        for k, text in enumerate(by_text):
-            ids = [self.numbers[w] for w in text]
-            for at in range(max(1, len(ids) - window + 1)):
-                part = ids[at : at + window]
-                rows.append(part + [0] * (window - len(part)))
-                lengths.append(len(part))
-                owners.append(k)
-                offsets.append(at)
-        table = np.array(rows, np.int64).reshape(-1, window)
-        self.lengths, self.owners, self.offsets = (np.array(x, np.int64) for x in (lengths, owners, offsets))
-        last = np.where(np.arange(window) < self.lengths[:, None], table, 0xFFFFFFFF)
-        self.first_key, self.last_key = _keys(table), _keys(last)
+        sizes = np.array([len(t) // 4 for t in by_text], np.int64)
+        # Zeros fill up texts that are shorter than the window.
+        ids = np.frombuffer(b"".join(t.ljust(4 * window, b"\0") for t in by_text) or bytes(4 * window), np.uint32)
+        count = np.maximum(sizes - window, 0) + 1
+        self.owners = np.repeat(np.arange(len(sizes), dtype=np.int32), count)
+        self.offsets = (np.arange(len(self.owners)) - np.repeat(np.cumsum(count) - count, count)).astype(np.int32)
+        self.lengths = np.minimum(sizes, window).astype(np.int32)[self.owners]
+        at = np.arange(len(self.owners)) + self.owners.astype(np.int64) * (window - 1)
+        table = np.lib.stride_tricks.sliding_window_view(ids.astype(">u4"), window)
+        self.first_key = _keys(table[at])
+        self.short = np.flatnonzero(self.lengths < window)
+        inside = np.arange(window) < self.lengths[self.short, None]
+        self.short_last_key = _keys(np.where(inside, table[at[self.short]], 0xFFFFFFFF))
 
     def matches(self, texts: list[list[bytes]]) -> tuple[np.ndarray, ...]:
         """All longest verbatim matches in a shard of documents.
@@ -88,7 +90,9 @@ class BenchmarkSuffixes:
         order = np.argsort(keys, kind="stable")
         keys, suffixes = keys[order], suffixes[order]
         low = np.searchsorted(keys, self.first_key, "left")
-        count = np.searchsorted(keys, self.last_key, "right") - low
+        high = np.searchsorted(keys, self.first_key, "right")
+        high[self.short] = np.searchsorted(keys, self.short_last_key, "right")
+        count = high - low
         if not count.sum():
             return none
         which = np.repeat(np.arange(len(count)), count)
@@ -104,12 +108,14 @@ class BenchmarkSuffixes:
         return doc, owner[begins], first - starts[doc], at[ends] + self.lengths[which[ends]] - first
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str, window: int) -> Iterator[BenchmarkSuffixes]:
+def _blocks(benchmark: DataFrame, id_col: str, text_col: str, window: int) -> Iterator[Broadcast[BenchmarkSuffixes]]:
+    """The benchmark in blocks, of which the driver holds one at a time."""
     items = benchmark.select(id_col, text_col)
     size = items.agg(F.coalesce(F.sum(F.length(text_col)), F.lit(0))).first()[0]
     n = 1 + size // BLOCK_CHARS
     for k in range(n):
-        yield BenchmarkSuffixes(items.where(F.pmod(F.xxhash64(id_col, text_col), F.lit(n)) == k).collect(), window)
+        block = items.where(F.pmod(F.xxhash64(id_col, text_col), F.lit(n)) == k)
+        yield benchmark.sparkSession.sparkContext.broadcast(BenchmarkSuffixes(block.collect(), window))
 
 
 def _shards(texts: pa.Array) -> Iterator[tuple[int, list[list[bytes]]]]:
@@ -145,9 +151,7 @@ def benchmark_matches(
     match = StructType().add("item", item_type).add("start", LongType()).add("length", LongType())
     out = StructType([*keyed.drop("text").schema.fields]).add("n_words", LongType()).add("matches", ArrayType(match))
     passes = []
-    for block in _blocks(benchmark, item_col, item_text_col, window):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
+    for shared in _blocks(benchmark, item_col, item_text_col, window):
         def search(batches, shared=shared):
             suffixes = shared.value
             for batch in batches:
@@ -202,9 +206,7 @@ def drop_contaminated(
     item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW,
 ) -> DataFrame:
     """``docs`` without the rows that repeat a benchmark passage, as :func:`benchmark_matches` finds them."""
-    for block in _blocks(benchmark, item_col, item_text_col, window):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
+    for shared in _blocks(benchmark, item_col, item_text_col, window):
         def clean(batches, shared=shared):
             for batch in batches:
                 for first, shard in _shards(batch[text_col]):

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from starmart.session import materialize
 
-#: Spans of time that a much quoted passage is looked up in one by one.
-SPANS = 256
-
 
 def quoted_lines(text: str) -> Column:
     """The lines of a message as structs of ``level``, the number of leading ``>``, and ``body``."""
@@ -70,21 +67,21 @@ def link_quotations(messages: DataFrame, *, id_col: str = "id", sent_col: str =
     to nothing, so a nested quote can stand in for a missing message.
 
     Ties in time are ordered by id; a NULL time comes first. NULL and empty
-    texts quote nothing. Rows that repeat an id are one message in several
-    parts.
+    texts quote nothing. Rows that repeat an id are parts of one message, sent
+    when its first part was, and have one parent. A message without an id can
+    answer others but has no answers.
     """
-    rows = materialize(
-        messages.select(
-            F.struct(F.col(sent_col).alias("sent"), F.col(id_col).alias("id")).alias("message"),
-            quoted_lines(text_col).alias("lines"),
-        ),
-        "quotations",
+    rows = materialize(messages.select(F.col(id_col).alias("id"), F.col(sent_col).alias("sent"), F.col(text_col).alias("body")), "quotations")
+    place = F.struct("sent")
+    begun = rows.where("id is not null").groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    begun = begun.where("first != last").select("id", "first")
+    first = F.when(F.col("first").isNull(), F.col("sent")).otherwise(F.col("first.sent"))
+    placed = rows.join(begun, "id", "left").select(F.struct(first.alias("sent"), "id").alias("message"), "sent", "body")
+    # The ranges of a sort by time are the spans, so there are as many as the cluster has shuffle partitions.
+    spread = materialize(placed, "quotations").repartitionByRange("message").select(
+        "message", "sent", F.spark_partition_id().alias("span"), quoted_lines("body").alias("lines")
     )
-    some = rows.select("message").orderBy(F.xxhash64("message.id"), "message").limit(SPANS - 1)
-    bounds = some.agg(F.collect_list("message").alias("bounds"))
-    span = F.size(F.filter("bounds", lambda bound: bound <= F.col("message")))
-    spread = rows.crossJoin(F.broadcast(bounds)).select("message", span.alias("span"), "lines", _levels(F.col("lines")).alias("levels"))
-    spread = materialize(spread, "quotations")
+    spread = materialize(spread.withColumn("levels", _levels(F.col("lines"))), "quotations")
     lines = spread.select("message", "span", F.inline("lines")).select(
         "message", "span", "level", _passage(F.col("body")).alias("passage")
     ).where("passage != ''")
@@ -97,7 +94,7 @@ def link_quotations(messages: DataFrame, *, id_col: str = "id", sent_col: str =
         "message", "span", F.lit(0).alias("level"), F.xxhash64(F.slice("levels", F.lit(2), deep - 1)).alias("hash"), (1 - deep).alias("size")
     )
     asked = quoted.union(lines.where("level > 0")).groupBy("message", "span", "level", "hash", "size").agg(F.count("*").alias("times"))
-    written = whole.union(lines.where("level = 0").drop("level")).distinct()
+    written = whole.union(lines.where("level = 0").drop("level")).where("message.id is not null").distinct()
     parents = (
         _latest_before(asked, written)
         .groupBy("message", "original")
@@ -107,8 +104,8 @@ def link_quotations(messages: DataFrame, *, id_col: str = "id", sent_col: str =
         .select(F.col("message").alias("answer"), F.col("best.original").alias("parent"))
     )
     own = F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["body"])
-    return rows.join(parents, F.col("message").eqNullSafe(F.col("answer")), "left").select(
-        "message.id", "message.sent", F.col("parent.id").alias("parent"), F.trim(F.array_join(own, "\n"), F.lit("\n")).alias("text")
+    return spread.join(parents, F.col("message").eqNullSafe(F.col("answer")), "left").select(
+        "message.id", "sent", F.col("parent.id").alias("parent"), F.trim(F.array_join(own, "\n"), F.lit("\n")).alias("text")
     )
 
 

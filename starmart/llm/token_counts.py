@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from sys import getsizeof
 
 import ahocorasick
 import pandas as pd
@@ -16,8 +17,8 @@ from starmart.sources.tables import read_table
 SPACE = "▁"
 #: How much less than the worst piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
-#: Word counts that a worker remembers.
-REMEMBERED = 1_000_000
+#: Bytes of words that a worker remembers the counts of.
+REMEMBERED = 100_000_000
 
 
 class PieceCounter(dict):
@@ -34,6 +35,7 @@ class PieceCounter(dict):
 
     def __init__(self, pieces: list[tuple[str, float]]):
         super().__init__()
+        self.held = 0
         self.automaton = ahocorasick.Automaton()
         for text, score in pieces:
             if text:
@@ -44,8 +46,10 @@ class PieceCounter(dict):
         self.unknown = min((score for _, score in pieces), default=0.0) - UNKNOWN_PENALTY
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED:
+        if self.held > REMEMBERED:
             self.clear()
+            self.held = 0
+        self.held += getsizeof(word)
         self[word] = n = self._segment(SPACE + word)
         return n
 
@@ -90,7 +94,7 @@ _COUNTERS: dict[int, PieceCounter] = {}
 
 
 def token_count(docs: DataFrame, pieces: list[tuple[str, float]], text_col: str = "text") -> Column:
-    """Number of tokens of a text column under a unigram vocabulary."""
+    """Number of tokens of a text column under a unigram vocabulary; 0 for NULL and empty texts."""
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
     key = hash(tuple(pieces))
 

@@ -7,6 +7,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from starmart.sources.tables import read_table
 #: Ids in a sequence, and sequences in a record batch.
 SEQUENCE = 2048
 BATCH = 256
-#: Word encodings that a worker remembers.
-REMEMBERED = 1_000_000
+#: Bytes of words and their ids that a worker remembers.
+REMEMBERED = 100_000_000
 
 _BEFORE_WORD = re.compile(r" (?=\S)(?<=\S )")
 
@@ -51,6 +52,7 @@ class Encoder:
             and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in known.get("added_tokens", []))
         )
         self.words: dict[str, bytes] = {}
+        self.held = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
@@ -61,10 +63,13 @@ class Encoder:
             return self._encode(texts)
         split = [_BEFORE_WORD.split(t) for t in texts]
         first = self._encode([words[0] for words in split])
-        if len(self.words) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.words.clear()
+            self.held = 0
         new = list(set().union(*(words[1:] for words in split)).difference(self.words))
-        self.words.update(zip(new, self._encode([" " + w for w in new])))
+        encoded = self._encode([" " + w for w in new])
+        self.words.update(zip(new, encoded))
+        self.held += sum(map(getsizeof, new)) + sum(map(getsizeof, encoded))
         return [start + b"".join(map(self.words.__getitem__, words[1:])) for start, words in zip(first, split)]
 
 

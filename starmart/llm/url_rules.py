@@ -18,6 +18,8 @@ MIN_SUPPORT = 0.005
 MIN_COUNT = 10
 #: Share of the addresses with a combination that must have the rule's verdict.
 MIN_CONFIDENCE = 0.6
+#: Standard deviations by which a token's verdicts must differ from those of all labelled addresses.
+MIN_DEVIATION = 3.0
 
 #: Verdict, host and path. The longest rule that fits an address decides.
 RULES = (
@@ -71,27 +73,53 @@ def url_tokens(url: str, host: str = "host", path: str = "path") -> Column:
     )
 
 
-def frequent_tokens(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+def frequent_tokens(
+    labelled: DataFrame, min_support: float = MIN_SUPPORT, min_deviation: float = MIN_DEVIATION
+) -> DataFrame:
     """The tokens that are frequent enough for a rule, over all tokens of all rows.
 
-    ``labelled`` has ``tokens`` and ``verdict``. Returns ``token``,
-    ``item``, ``verdict`` and ``support``. Tokens that occur in exactly the
-    same rows share one ``item``, named after the smallest of them, and
-    ``verdict`` is set where all rows with the token have the same one.
+    ``labelled`` has ``tokens`` and ``verdict``. Returns ``token``, ``item``,
+    ``verdicts`` and ``alone``. Tokens that occur in exactly the same rows
+    share one ``item``, named after the smallest of them. ``verdicts`` holds
+    each verdict of these rows with its ``confidence`` and ``support``.
+
+    ``alone`` marks tokens that need not be combined with others. Either all
+    their rows have one verdict, so that no longer rule is surer, or they tell
+    nothing: no verdict is more or less frequent among their rows than among
+    as many rows drawn at random, by ``min_deviation`` standard deviations.
+    Each such parameter that most addresses carry would double the combinations.
     """
     rows = labelled.withColumn("row", F.xxhash64(F.monotonically_increasing_id()).cast("decimal(20,0)"))
-    one_verdict = F.when(F.min("verdict") == F.max("verdict"), F.min("verdict"))
+    totals = labelled.groupBy("verdict").agg(F.count("*").alias("of"))
     total = labelled.agg(F.count("*")).scalar()
     counted = (
         rows.select("row", "verdict", F.explode("tokens").alias("token"))
+        .groupBy("token", "verdict")
+        .agg(F.count("*").alias("with"), F.sum("row").alias("row"))
+        .join(totals, "verdict")
         .groupBy("token")
-        .agg(F.count("*").alias("n"), F.sum("row").alias("rows"), one_verdict.alias("verdict"))
+        .agg(
+            F.sum("with").alias("n"), F.sum("row").alias("rows"),
+            F.collect_list(F.struct("verdict", "with", "of")).alias("verdicts"),
+        )
         .where((F.col("n") >= MIN_COUNT) & (F.col("n") >= total * min_support))
-        .withColumn("support", F.col("n") / total)
+        .withColumn("total", total)
     )
     counted = materialize(counted, "url-rules")
+    drawn, total = F.col("n"), F.col("total")
+
+    def telling(v: Column) -> Column:
+        share = v["of"] / total
+        variance = drawn * share * (1 - share) * (total - drawn) / F.greatest(total - 1, F.lit(1))
+        return F.pow(v["with"] - drawn * share, F.lit(2)) > min_deviation**2 * variance
+
+    rates = F.transform(
+        "verdicts", lambda v: F.struct(v["verdict"].alias("verdict"), (v["with"] / drawn).alias("confidence"), (v["with"] / total).alias("support"))
+    )
     items = counted.groupBy("n", "rows").agg(F.min("token").alias("item"))
-    return counted.join(items, ["n", "rows"]).select("token", "item", "verdict", "support")
+    return counted.join(items, ["n", "rows"]).select(
+        "token", "item", rates.alias("verdicts"), ((F.size("verdicts") == 1) | ~F.exists("verdicts", telling)).alias("alone")
+    )
 
 
 def token_items(frequent: DataFrame) -> Column:
@@ -121,18 +149,17 @@ def mine_rules(
     items), ``verdict``, ``confidence`` and ``support``; without rows there
     are no rules.
 
-    The number of combinations can double with every item of an address. An
-    item that always has the same verdict is a rule by itself that no longer
-    rule can beat, so it takes no part in combinations.
+    Items that need not be combined are rules by themselves. The number of
+    combinations can double with every other item of an address.
     """
-    sure = frequent.where("verdict is not null").groupBy("item", "verdict").agg(F.max("support").alias("support"))
-    sure = sure.select(F.array("item").alias("tokens"), "verdict", F.lit(1.0).alias("confidence"), "support")
+    alone = frequent.where("alone and token = item").select(F.array("item").alias("tokens"), F.inline("verdicts"))
     verdict = F.concat(F.lit("verdict:"), F.col("verdict"))
-    baskets = labelled.withColumn("known", token_items(frequent.where("verdict is null"))).select(
+    baskets = labelled.withColumn("known", token_items(frequent.where("not alone"))).select(
         F.array_append(as_items("tokens", "known"), verdict).alias("items")
     )
     baskets = materialize(baskets, "url-rules")
     min_support = max(min_support, min(1.0, MIN_COUNT / max(1, baskets.count())))
+    alone = alone.where((F.col("confidence") >= min_confidence) & (F.col("support") >= min_support))
     mined = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
     rules = mined.where(F.startswith(F.col("consequent")[0], F.lit("verdict:"))).select(
         F.array_sort("antecedent").alias("tokens"),
@@ -140,7 +167,7 @@ def mine_rules(
         "confidence",
         "support",
     )
-    rules = materialize(rules.union(sure), "url-rules")
+    rules = materialize(rules.union(alone), "url-rules")
     token = F.explode("tokens").alias("token")
     shorter = rules.select(
         F.col("tokens").alias("part"), F.col("verdict"), F.col("confidence").alias("part_confidence"), token

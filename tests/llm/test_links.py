@@ -49,6 +49,20 @@ def test_rules_use_every_token_of_long_addresses(spark):
     assert [got[i] for i in (0, 20, 60, 61, 62)] == ["allow", "block", "block", "block", "allow"]
 
 
+def test_shared_parameters_do_not_hide_a_rule_of_two_tokens(spark):
+    rng = np.random.default_rng(7)
+    shared = [[f"p{i}=1" for i in np.flatnonzero(rng.random(30) < 0.9)] for _ in range(2000)]
+    urls = []
+    for query in shared:
+        a, b = rng.random(2) < 0.5
+        host = "c.net" if a and b else "example.net"
+        urls.append(f"http://{host}/en/{'a/' if a else ''}{'b/' if b else ''}?{'&'.join(query)}".replace("c.net/en", "c.net"))
+    # Only addresses with both /a/ and /b/ were blocked; either alone says little about an unknown host.
+    urls += ["http://other.io/a/b/", "http://other.io/a/", "http://other.io/b/"]
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")).collect()}
+    assert [got[i] for i in (2000, 2001, 2002)] == ["block", "allow", "allow"]
+
+
 def test_conversations_in_reply_order(spark):
     mails = [
         (1, 1, "Shall we meet?\nOn Monday."),
