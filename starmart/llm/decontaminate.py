@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StructType
 
+from starmart.llm.worker_memory import release
 from starmart.sources.tables import read_table
 
 #: Words matched in a row before a passage counts as copied.
@@ -153,6 +154,7 @@ def benchmark_matches(
     passes = []
     for shared in _blocks(benchmark, item_col, item_text_col, window):
         def search(batches, shared=shared):
+            release()
             suffixes = shared.value
             for batch in batches:
                 for first, shard in _shards(batch["text"]):
@@ -208,6 +210,7 @@ def drop_contaminated(
     """``docs`` without the rows that repeat a benchmark passage, as :func:`benchmark_matches` finds them."""
     for shared in _blocks(benchmark, item_col, item_text_col, window):
         def clean(batches, shared=shared):
+            release()
             for batch in batches:
                 for first, shard in _shards(batch[text_col]):
                     keep = np.ones(len(shard), bool)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from starmart.llm.graph import connected_components
+from starmart.llm.worker_memory import release
 from starmart.session import materialize
 from starmart.sources.tables import read_table
 
@@ -46,6 +47,7 @@ def fingerprint(text: Column | str, shingle: int = 3) -> Column:
 
     @pandas_udf("bigint")
     def hashed(texts: pd.Series) -> pd.Series:
+        release()
         return pd.Series([simhash(t, shingle) for t in texts], dtype="int64")
 
     return hashed(text)

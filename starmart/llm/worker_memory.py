@@ -17,3 +17,8 @@ def kept[T](key: Hashable, make: Callable[[], T]) -> T:
         _KEPT.clear()
         _KEPT[key] = make()
     return _KEPT[key]
+
+
+def release() -> None:
+    """Drop the kept object, at the start of work that needs none."""
+    _KEPT.clear()
