@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import join_per_key
 from starmart.session import materialize
 
 #: Headers that a "not modified" answer may renew on the stored response (RFC 9110, 15.4.5).
@@ -27,6 +28,17 @@ def _agree(mine: str, stored: str) -> Column:
     return F.col(mine).isNull() | F.col(stored).isNull() | (F.col(mine) == F.col(stored))
 
 
+def _attach_headers(rows: DataFrame, headers: DataFrame, record: str, digest: str, name: str) -> DataFrame:
+    """Add as ``name`` the headers of the record that two columns of ``rows`` tell.
+
+    ``headers`` has ``record``, ``digest`` and ``entries``. A record that many rows refer to is spread over tasks.
+    """
+    used = rows.groupBy(record, digest).agg(F.count("*").alias("_rows"))
+    table = used.join(headers.withColumnRenamed("digest", "_digest"), F.col(record).eqNullSafe(F.col("record")) & (F.col(digest) == F.col("_digest")))
+    table = materialize(table.select(record, digest, "_rows", F.col("entries").alias(name)), "revisits")
+    return join_per_key(rows, table, [record, digest], [record, digest], "_rows")
+
+
 def resolve_revisits(records: DataFrame, *, chunk: str = "day") -> DataFrame:
     """Join every revisit to the latest earlier full response of its canonical address.
 
@@ -42,23 +54,29 @@ def resolve_revisits(records: DataFrame, *, chunk: str = "day") -> DataFrame:
     on both sides outweighs the date. A resolved revisit has the response's
     headers, renewed by those of its own that RFC 9110 permits; others have
     no headers and no response. Records fetched at the same time are ordered
-    by id. A NULL address or time resolves to nothing.
+    by id, and a response with both in common is no earlier one. Of responses
+    that share an id and a time, the one with the greatest validators counts,
+    with its own headers. Repeated revisits are resolved each. A NULL address
+    or time resolves to nothing. Other columns are ignored.
 
     Responses are looked up within a ``chunk`` of time first, and the last
     one of each earlier chunk is carried forward, so an address with a large
-    share of all records is spread over its chunks.
+    share of all records is spread over its chunks. The headers of a response
+    with many revisits are sent to several tasks.
     """
-    full = F.when(F.col("status") == 200, F.struct("fetched_at", "record_id", "etag", "last_modified"))
+    full = F.when(F.col("status") == 200, F.struct("fetched_at", "record_id", "etag", "last_modified", "digest"))
     rows = records.where("status in (200, 304)").select(
         "record_id", canonical_url("url").alias("canonical"), "fetched_at", "status", "etag", "last_modified",
-        F.date_trunc(chunk, "fetched_at").alias("chunk"), full.alias("full"),
+        F.date_trunc(chunk, "fetched_at").alias("chunk"), F.array_sort(F.map_entries("headers")).alias("entries"),
     )
-    rows = materialize(rows, "revisits")
+    rows = materialize(rows.withColumn("digest", F.xxhash64("entries")).withColumn("full", full), "revisits")
+    headers = rows.groupBy(F.col("record_id").alias("record"), "digest").agg(F.min("entries").alias("entries"))
+    rows = rows.drop("entries")
     known = rows.where("canonical is not null and fetched_at is not null")
     latest = known.groupBy("canonical", "chunk").agg(F.max("full").alias("latest"))
     before = Window.partitionBy("canonical").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = latest.select("canonical", "chunk", F.max("latest").over(before).alias("carried"))
-    inside = Window.partitionBy("canonical", "chunk").orderBy("fetched_at", "record_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("canonical", "chunk").orderBy("fetched_at", "record_id", F.desc("status")).rowsBetween(Window.unboundedPreceding, -1)
     found = (
         known.withColumn("near", F.max("full").over(inside))
         .where("status = 304")
@@ -70,19 +88,19 @@ def resolve_revisits(records: DataFrame, *, chunk: str = "day") -> DataFrame:
     tags = F.col("etag").isNotNull() & F.col("response.etag").isNotNull()
     valid = F.when(tags, F.col("etag") == F.col("response.etag")).otherwise(_agree("last_modified", "response.last_modified"))
     outcome = F.when(F.col("response").isNull(), "missing").when(valid, "resolved").otherwise("changed")
-    found = found.withColumn("outcome", outcome).select(
-        "record_id", "canonical", "fetched_at", "outcome",
-        F.when(F.col("outcome") == "resolved", F.col("response.record_id")).alias("response_id"),
+    found = found.withColumn("outcome", outcome).select("record_id", "digest", "canonical", "fetched_at", "outcome", "response")
+    found = materialize(found, "revisits")
+    resolved = found.where("outcome = 'resolved'").select(
+        "record_id", "digest", "canonical", "fetched_at", "outcome",
+        F.col("response.record_id").alias("response_id"), F.col("response.digest").alias("stored_digest"),
     )
-    headers = records.groupBy("record_id").agg(F.first("headers").alias("headers"))
-    stored = headers.select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"))
-    renewed = F.map_filter("headers", lambda name, _: name.isin(*RENEWED_HEADERS))
-    kept = F.map_filter("stored", lambda name, _: ~F.coalesce(F.map_contains_key(renewed, name), F.lit(False)))
-    return (
-        found.join(headers, "record_id", "left")
-        .join(stored, "response_id", "left")
-        .select(
-            "record_id", "canonical", "fetched_at", "response_id", "outcome",
-            F.when(F.col("outcome") == "resolved", F.map_concat(F.coalesce(kept, F.create_map().cast("map<string,string>")), F.coalesce(renewed, F.create_map().cast("map<string,string>")))).alias("headers"),
-        )
+    resolved = _attach_headers(resolved, headers, "response_id", "stored_digest", "stored")
+    resolved = materialize(_attach_headers(resolved, headers, "record_id", "digest", "own"), "revisits")
+    none = F.array().cast(resolved.schema["own"].dataType)
+    renewed = F.filter(F.coalesce("own", none), lambda header: header["key"].isin(*RENEWED_HEADERS))
+    kept = F.filter(F.coalesce("stored", none), lambda header: ~F.exists(renewed, lambda new: new["key"] == header["key"]))
+    columns = ["record_id", "canonical", "fetched_at", "response_id", "outcome", "headers"]
+    others = found.where("outcome != 'resolved'")
+    return resolved.withColumn("headers", F.map_from_entries(F.concat(kept, renewed))).select(columns).unionByName(
+        others.select(*columns[:3], "outcome"), allowMissingColumns=True
     )

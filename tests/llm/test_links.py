@@ -6,7 +6,7 @@ import numpy as np
 
 from starmart.llm.embeddings import near_duplicate_vectors
 from starmart.llm.quotations import build_conversations
-from starmart.llm.revisits import canonical_url, resolve_revisits
+from starmart.llm.revisits import RENEWED_HEADERS, canonical_url, resolve_revisits
 from starmart.llm.url_rules import judge_urls
 
 
@@ -99,3 +99,47 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert got[2]["headers"] == {"etag": "v1", "server": "s", "date": "today"} and got[4]["headers"] == {"etag": "v2"}
     assert records.select(canonical_url("url")).first()[0] == "a.com/x"
     assert resolve_revisits(records.limit(0)).count() == 0
+
+
+def test_revisits_match_a_plain_search(spark):
+    # Records made up for the test: few ids, times and tags, so that all of them repeat and tie.
+    rng = np.random.default_rng(5)
+    pick = lambda *values: values[rng.integers(len(values))]
+    long = "http://c.org/" + "x" * 50_000
+    rows = [
+        (
+            int(rng.integers(60)), pick("http://a.com/", "http://a.com/", "http://b.com/q", long, None), pick(None, *[datetime(2024, 1, d, h) for d in (1, 2, 3) for h in (0, 5)]),
+            pick(200, 304, 304), pick("v1", "v1", "v2", None), pick("monday", None), pick(None, {}, {"date": str(rng.integers(9)), "server": str(rng.integers(9))}), "clash", 7,
+        )
+        for _ in range(400)
+    ]
+    rows += [(1000 + i, "http://a.com/", datetime(2024, 1, 4), 304, None, None, {"etag": "new"}, "clash", 7) for i in range(200)]
+    rows += rows[:20]
+    schema = "record_id int, url string, fetched_at timestamp, status int, etag string, last_modified string, headers map<string,string>, canonical string, digest int"
+
+    def greatness(r):
+        entries = None if r[6] is None else sorted(r[6].items())
+        return r[2], r[0], (r[4] is not None, r[4] or ""), (r[5] is not None, r[5] or ""), entries
+
+    want = []
+    for r in rows:
+        if r[3] != 304:
+            continue
+        earlier = [o for o in rows if o[3] == 200 and None not in (r[1], r[2], o[2]) and o[1] == r[1] and (o[2], o[0]) < (r[2], r[0])]
+        top = max((greatness(o)[:4] for o in earlier), default=None)
+        if top is None:
+            want.append((r[0], r[2], None, "missing", [None]))
+            continue
+        best = [o for o in earlier if greatness(o)[:4] == top]
+        mine, stored = (r[4], best[0][4]) if r[4] and best[0][4] else (r[5], best[0][5])
+        if mine and stored and mine != stored:
+            want.append((r[0], r[2], None, "changed", [None]))
+        else:
+            renewed = {k: v for k, v in (r[6] or {}).items() if k in RENEWED_HEADERS}
+            want.append((r[0], r[2], best[0][0], "resolved", [(o[6] or {}) | renewed for o in best]))
+    got = [(r["record_id"], r["fetched_at"], r["response_id"], r["outcome"], r["headers"]) for r in resolve_revisits(spark.createDataFrame(rows, schema)).collect()]
+    assert len(got) == len(want)
+    for row in got:
+        # Responses equal in all but their headers are equally good.
+        match = next(i for i, w in enumerate(want) if w[:4] == row[:4] and row[4] in w[4])
+        want.pop(match)
