@@ -71,6 +71,23 @@ def test_csv_header_names_are_trimmed_and_lower_cased(spark, scratch):
         read_csv_text(spark, folder, ["id", "name", "other"])
 
 
+def test_csv_headers_of_all_files_are_checked(spark, scratch):
+    from starmart.sources.csv import HeaderMismatch
+
+    folder = os.path.join(scratch, "many files")
+    os.makedirs(folder)
+    for i in range(12):
+        with open(os.path.join(folder, f"{i} %20.csv"), "w", encoding="utf-8") as f:
+            f.write("\na,b\n" if i == 3 else "a,b\n")
+            f.write(f"{i},x\n")
+    open(os.path.join(folder, "empty.csv"), "w").close()
+    assert read_csv_text(spark, folder, ["a", "b"]).count() == 12
+    with open(os.path.join(folder, "late.csv"), "w", encoding="utf-8") as f:
+        f.write("b,a\n")
+    with pytest.raises(HeaderMismatch, match="late.csv"):
+        read_csv_text(spark, folder, ["a", "b"])
+
+
 def test_store_checks_schema_before_replacing(spark, scratch):
     store = FolderStore(spark, scratch)
     store.write("t", spark.createDataFrame([(1, "a")], "k int, v string"))
