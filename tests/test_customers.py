@@ -8,6 +8,7 @@ import pytest
 
 from starmart.plans import customers, staging
 from starmart.plans.star import assign_keys, product_history
+from starmart.schema import EXTRACT_COLUMNS, EXTRACT_SCHEMA
 from starmart.sources.store import FolderStore
 from starmart.sources.tables import read_table
 from tests.edge_fixture import extract_frame
@@ -96,3 +97,21 @@ def test_quarantine_keeps_every_line_once(spark, scratch, monkeypatch):
         ("6", "sale_quantity,sale_total_price"), ("6", "sale_quantity,sale_total_price,repeat"),
     ]
     assert sorted(r["id"] for r in store.read(staging.STAGING_TABLE).collect()) == ["1", "2", "3", "4"]
+
+
+def test_persons_worked_out_by_hand(spark):
+    # Made-up customers: two spellings of one address, and two people without any.
+    lines = [("Ann", " ann@x.com", "1.10"), ("Anne", "ANN@x.com ", "2.20"), ("Anne", "ANN@x.com ", None), ("Bo", None, "5"), ("Cy", " ", "7")]
+    rows = [
+        tuple({"id": str(i), "customer_first_name": name, "customer_email": email, "sale_total_price": price}.get(c) for c in EXTRACT_COLUMNS)
+        for i, (name, email, price) in enumerate(lines)
+    ]
+    keyed = assign_keys(staging.stage_sales(spark.createDataFrame(rows, EXTRACT_SCHEMA)))
+    names = {r["customer_key"]: r["customer_first_name"] for r in keyed.select("customer_key", "customer_first_name").collect()}
+    got = {names[r["customer_key"]]: r for r in customers.customer_persons(keyed).collect()}
+    counted = ["person_email", "customer_orders", "person_records", "person_orders", "person_purchases"]
+    assert {name: tuple(r[c] for c in counted) for name, r in got.items()} == {
+        "Ann": ("ann@x.com", 1, 2, 3, 3.3), "Anne": ("ann@x.com", 2, 2, 3, 3.3), "Bo": (None, 1, 1, 1, 5.0), "Cy": (None, 1, 1, 1, 7.0),
+    }
+    keys = {name: r["customer_key"] for name, r in got.items()}
+    assert {name: r["person_key"] for name, r in got.items()} == keys | dict.fromkeys(["Ann", "Anne"], min(keys["Ann"], keys["Anne"]))

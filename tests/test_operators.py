@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.aggregates import dedup_by_key, pearson
+from starmart.operators.aggregates import agg_avg_money, agg_count, agg_count_distinct, agg_max, agg_sum, dedup_by_key, pearson
+from starmart.operators.joins import attach_scalar, join_fact_dim, join_star
 from starmart.operators.windows import partition_count, partition_total, rank_by, rank_many
 
 
@@ -144,3 +145,30 @@ def test_mirrored_ranks_match_brute_force(spark):
     got = {r["id"]: (r["hi"], r["lo"]) for r in out.collect()}
     hi, lo = brute_rank(values, True, False), brute_rank(values, False, True)
     assert [got[i] for i in range(len(values))] == list(zip(hi, lo))
+
+
+SALES = [("a", "x", 1, 0.01), ("a", "x", 2, 0.02), ("a", "y", None, None), ("a", "x", 1, 0.01), ("b", None, None, None), (None, "y", 4, 9.0)]
+
+
+def test_joins_worked_out_by_hand(spark):
+    sales = spark.createDataFrame(SALES, "store string, product string, units int, amount double")
+    stores = spark.createDataFrame([("a", "Oslo", 7), ("c", "Rome", 8), (None, "nowhere", 9)], "store string, city string, units int")
+    products = spark.createDataFrame([("x", 5.0, "other"), ("y", None, "other")], "product string, price double, store string")
+    joined = join_fact_dim(sales.drop("units"), stores, "store").select("store", "product", "amount", "city", "units").collect()
+    assert sorted(map(tuple, joined), key=repr) == [("a", "x", 0.01, "Oslo", 7)] * 2 + [("a", "x", 0.02, "Oslo", 7), ("a", "y", None, "Oslo", 7)]
+    # Columns of a dimension that share a name with the sale's are not taken.
+    star = join_star(sales, [(stores, "store", ["city"]), (products, "product", ["price"])]).select("store", "product", "units", "city", "price")
+    assert sorted(map(tuple, star.collect()), key=repr) == [("a", "x", 1, "Oslo", 5.0)] * 2 + [("a", "x", 2, "Oslo", 5.0), ("a", "y", None, "Oslo", None)]
+    most = lambda rows: attach_scalar(sales.select("units"), rows.agg(F.max("units")).scalar(), "most", default=0).select("most").distinct().collect()
+    assert [r[0] for r in most(sales)] == [4] and [r[0] for r in most(sales.limit(0))] == [0]
+
+
+def test_aggregates_worked_out_by_hand(spark):
+    sales = spark.createDataFrame(SALES, "store string, product string, units int, amount double")
+    by_store = lambda df: {r[0]: tuple(r)[1:] for r in df.collect()}
+    assert by_store(agg_sum(sales, ["store"], "units", "n")) == {"a": (4,), "b": (None,), None: (4,)}
+    assert by_store(agg_count(sales, ["store"], "n")) == {"a": (4,), "b": (1,), None: (1,)}
+    # 0.04 over three amounts.
+    assert by_store(agg_avg_money(sales, ["store"], "amount", "mean")) == {"a": (0.01,), "b": (None,), None: (9.0,)}
+    assert by_store(agg_max(sales, ["store"], "amount", "most")) == {"a": (0.02,), "b": (None,), None: (9.0,)}
+    assert by_store(agg_count_distinct(sales, ["store"], "product", "products", "n")) == {"a": (2, 4), "b": (0, 1), None: (1, 1)}
