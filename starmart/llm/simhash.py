@@ -71,6 +71,9 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     ``fingerprints`` has one bigint column without repeats. Each fingerprint
     is stored once per segment. Each also looks up, per segment, its own value
     and every value one bit away; whatever it finds is compared in full.
+
+    Spark takes the lookups for as small as the fingerprints they are made
+    from, so the join is told to shuffle both sides instead of broadcasting one.
     """
     fp = fingerprints.columns[0]
     masks = _segments(max_bits)
@@ -90,7 +93,7 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     )
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
     return (
-        probes.join(stored, ["segment", "value"])
+        probes.join(stored.hint("merge"), ["segment", "value"])
         .where(near)
         .select("a", "b")
         .distinct()

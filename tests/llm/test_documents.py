@@ -45,6 +45,11 @@ def test_all_near_fingerprints_are_found(spark, max_bits):
     assert set(map(tuple, near_fingerprints(spark.createDataFrame([(v,) for v in signed], "fp bigint"), max_bits).collect())) == want
 
 
+def test_lookups_of_fingerprints_are_not_broadcast(spark, capsys):
+    near_fingerprints(spark.range(100).toDF("fp")).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_near_duplicates_with_odd_rows(spark):
     got = near_duplicates(_odd(spark)).collect()
     assert len(got) == 6
