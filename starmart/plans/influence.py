@@ -27,38 +27,48 @@ def product_influence(fact: DataFrame, jump: float = JUMP, settled: float = SETT
     share to the customer's day, each day divides it by the number of earlier
     sales, and what a sale receives is the sum over all later days. So a
     customer is put in order by days, however many sales they have. Each round
-    is written to the shared folder.
+    is written to the shared folder. All sales are shuffled in each round, so
+    numbers stand in for the long keys of customers and products.
     """
     sales = fact.where("date_key is not null").groupBy("customer_key", "date_key", "product_key").agg(F.count(F.lit(1)).alias("n"))
     sales = materialize(sales, "influence-sales")
-    days = sales.groupBy("customer_key", "date_key").agg(F.sum("n").alias("sold"))
-    by_day = Window.partitionBy("customer_key").orderBy("date_key")
-    earlier = F.coalesce(F.sum("sold").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    days = materialize(days.select("customer_key", "date_key", earlier.alias("earlier")), "influence-days")
-    products = sales.groupBy("product_key").agg(F.sum("n").alias("sold"))
+    products = _numbered(sales.groupBy("product_key").agg(F.sum("n").alias("sold")), "product")
+    customers = _numbered(sales.select("customer_key").distinct(), "customer")
     totals = products.agg(F.count(F.lit(1)).alias("products"), F.sum("sold").alias("sales")).first()
     if not totals["products"]:
         return products.select("product_key", F.lit(0.0).alias("influence"), F.lit(0.0).alias("lift"))
+    sales = sales.join(products.select("product_key", "product"), "product_key", "left").join(customers, "customer_key", "left")
+    sales = materialize(sales.select("customer", "date_key", "product", "n"), "influence-sales")
+    days = sales.groupBy("customer", "date_key").agg(F.sum("n").alias("sold"))
+    by_day = Window.partitionBy("customer").orderBy("date_key")
+    earlier = F.coalesce(F.sum("sold").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    days = materialize(days.select("customer", "date_key", earlier.alias("earlier")), "influence-days")
     anywhere = 1 / totals["products"]
-    state = materialize(products.withColumn("share", F.lit(anywhere)), "influence")
+    state = materialize(products.select("product", "sold", F.lit(anywhere).alias("share")), "influence")
     later = by_day.rowsBetween(1, Window.unboundedFollowing)
     while True:
-        handed = sales.join(state.select("product_key", (F.col("share") / F.col("sold")).alias("each")), "product_key")
-        handed = handed.groupBy("customer_key", "date_key").agg(F.sum(F.col("n") * F.col("each")).alias("handed"))
-        handed = days.join(handed, ["customer_key", "date_key"])
+        handed = sales.join(state.select("product", (F.col("share") / F.col("sold")).alias("each")), "product")
+        handed = handed.groupBy("customer", "date_key").agg(F.sum(F.col("n") * F.col("each")).alias("handed"))
+        handed = days.join(handed, ["customer", "date_key"])
         spread = F.when(F.col("earlier") > 0, F.col("handed") / F.col("earlier"))
-        received = handed.select("customer_key", "date_key", F.sum(spread).over(later).alias("received"))
-        followed = sales.join(received.where("received is not null"), ["customer_key", "date_key"])
-        followed = followed.groupBy("product_key").agg(F.sum(F.col("n") * F.col("received")).alias("followed"))
-        moved = state.join(followed, "product_key", "left").withColumn("followed", F.coalesce("followed", F.lit(0.0)))
+        received = handed.select("customer", "date_key", F.sum(spread).over(later).alias("received"))
+        followed = sales.join(received.where("received is not null"), ["customer", "date_key"])
+        followed = followed.groupBy("product").agg(F.sum(F.col("n") * F.col("received")).alias("followed"))
+        moved = state.join(followed, "product", "left").withColumn("followed", F.coalesce("followed", F.lit(0.0)))
         # Whatever is not followed to an earlier sale goes to any product.
         rest = 1 - (1 - jump) * followed.agg(F.coalesce(F.sum("followed"), F.lit(0.0))).scalar()
         share = (1 - jump) * F.col("followed") + rest * anywhere
-        state = materialize(moved.select("product_key", "sold", share.alias("share"), F.abs(share / F.col("share") - 1).alias("change")), "influence")
+        state = materialize(moved.select("product", "sold", share.alias("share"), F.abs(share / F.col("share") - 1).alias("change")), "influence")
         if state.agg(F.max("change")).first()[0] <= settled:
             break
     lift = F.col("share") * totals["sales"] / F.col("sold")
-    return state.select("product_key", F.col("share").alias("influence"), lift.alias("lift"))
+    named = state.join(products.select("product_key", "product"), "product")
+    return named.select("product_key", F.col("share").alias("influence"), lift.alias("lift"))
+
+
+def _numbered(keys: DataFrame, name: str) -> DataFrame:
+    """``keys`` with a number for each row in column ``name``, written so that it stays the same."""
+    return materialize(keys.withColumn(name, F.monotonically_increasing_id()), f"influence-{name}s")
 
 
 def product_influence_query(spark: SparkSession, source_dir: str) -> DataFrame:

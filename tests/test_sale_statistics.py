@@ -9,12 +9,14 @@ import numpy as np
 import pytest
 
 from starmart.operators.quantiles import exact_quantiles
+from starmart.plans import influence
 from starmart.plans.customer_counts import count_customers, distinct_customers, distinct_customers_query, summarize_customers
 from starmart.plans.customer_returns import customer_return_curve
 from starmart.plans.customers_sql import DISTINCT_CUSTOMERS_SQL
 from starmart.plans.influence import product_influence
 from starmart.plans.revenue_breaks import best_periods, revenue_breaks
 from starmart.plans.sale_statistics import price_response
+from starmart.session import materialize
 from tests.helpers import duckdb_over
 
 FACT = "customer_key string, product_key string, date_key bigint, sale_quantity int, sale_total_price double"
@@ -123,6 +125,17 @@ def test_influence_is_that_of_the_dense_walk(spark):
     assert product_influence(fact.limit(0)).count() == 0
 
 
+def test_influence_rounds_carry_no_long_keys(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(influence, "materialize", lambda df, purpose: written.append((purpose, df)) or materialize(df, purpose))
+    fact = [("c", "p", 20210101, 1, 1.0), ("c", "q", 20210102, 1, 1.0), (None, "p", 20210103, 1, 1.0), ("c", None, 20210103, 1, 1.0)]
+    got = product_influence(spark.createDataFrame(fact, FACT)).collect()
+    assert {r["product_key"] for r in got} == {"p", "q", None}
+    assert sum(r["influence"] for r in got) == pytest.approx(1)
+    rounds = [df for purpose, df in written if purpose in ("influence", "influence-days")] + [[df for p, df in written if p == "influence-sales"][-1]]
+    assert len(rounds) > 3 and not any(kind == "string" for df in rounds for _, kind in df.dtypes)
+
+
 def test_customer_counts_are_near_the_exact_ones(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     want = {r[:2]: r[2] for r in duckdb_over(folder).execute(DISTINCT_CUSTOMERS_SQL).fetchall()}
