@@ -42,6 +42,14 @@ def test_csv_round_trip_keeps_exact_text(spark, scratch):
     assert sorted((tuple(r) for r in back.collect()), key=key) == expected
 
 
+def test_csv_files_are_cut_and_compressed_as_they_are_written(spark, scratch):
+    folder = os.path.join(scratch, "csv")
+    rows = [_row(id=str(i), store_name="two\nlines") for i in range(5)]
+    write_csv_text(spark.createDataFrame(rows, EXTRACT_SCHEMA).coalesce(1), folder, lines_per_file=2, compression="gzip")
+    assert sum(name.endswith(".csv.gz") for name in os.listdir(folder)) == 3
+    assert sorted(map(tuple, read_csv_text(spark, folder).collect()), key=lambda r: r[0]) == rows
+
+
 def test_csv_rejects_a_file_with_reordered_columns(spark, scratch):
     good = os.path.join(scratch, "in")
     os.makedirs(good)
