@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.plans import staging
 from starmart.schema import EXTRACT_COLUMNS, EXTRACT_SCHEMA
+from starmart.session import materialize
 from starmart.sources.csv import read_csv_text, write_csv_text
 from starmart.sources.jdbc import (
     UNSORTED_MERGE_TREE,
@@ -211,3 +213,16 @@ def test_report_job_replaces_a_mart_of_another_layout(spark, scratch):
         publish(store, {"m": other})
     publish(store, {"m": other}, recreate=True)
     assert store.read("m").columns == ["name"]
+
+
+def test_only_lines_that_share_a_hash_are_grouped_by_their_text(spark, scratch, monkeypatch):
+    written = {}
+    monkeypatch.setattr(staging, "materialize", lambda df, purpose: written.setdefault(purpose, materialize(df, purpose)))
+    good = {"sale_date": "1/2/2021", "sale_quantity": "1", "sale_total_price": "2.5"}
+    # Lines made up for the test: 20 different ones, one of them three times, and one twice that has no date.
+    rows = [_row(id=str(i), **good) for i in range(20)] + [_row(id="7", **good)] * 2 + [_row(id="x", **good | {"sale_date": None})] * 2
+    store = FolderStore(spark, scratch)
+    got = staging.quarantine_sales_lines_job(spark.createDataFrame(rows, EXTRACT_SCHEMA), store).select("id", "reasons").collect()
+    assert sorted(map(tuple, got)) == [("7", "repeat"), ("7", "repeat"), ("x", "sale_date"), ("x", "sale_date,repeat")]
+    assert store.read(staging.STAGING_TABLE).count() == 20
+    assert written["lines"].count() == 2
