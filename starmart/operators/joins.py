@@ -25,13 +25,35 @@ def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, Sequence[str
     ``columns`` are taken from each dimension, so a dimension column that
     shares a name with a fact column (a product's own supplier key) never
     replaces the fact's.
+
+    A key with more rows than an average shuffle partition is split into parts
+    of a quarter of that size. Its rows are dealt out by a hash of the whole
+    row, and its dimension row is repeated per part.
     """
-    out = fact
-    for dim, key, columns in dims:
-        out = out.join(dim.select(key, *columns), on=key, how="inner")
+    parts = [_parts_of_frequent_keys(fact, key)[F.col(key)] for _, key, _ in dims]
+    spot = F.xxhash64(*fact.columns)
+    out = fact.withColumns({f"_part{i}": F.coalesce(F.pmod(spot, n), F.lit(0)) for i, n in enumerate(parts)})
+    for i, (dim, key, columns) in enumerate(dims):
+        copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(parts[i], F.lit(1)) - 1))
+        repeated = dim.select(key, *columns, copies.alias(f"_part{i}"))
+        out = out.join(repeated, on=[key, f"_part{i}"], how="inner").drop(f"_part{i}")
     return out
 
 
+def _parts_of_frequent_keys(rows: DataFrame, key: str) -> Column:
+    """A map from each key with more ``rows`` than an average shuffle partition to the parts it is split into.
+
+    As a value and not as a table to join, it leaves Spark's estimate of a
+    dimension's size as it is, so small dimensions are still broadcast.
+    """
+    partitions = _shuffle_partitions(rows)
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    parts = F.ceil(4 * F.col("_n") * partitions / total)
+    frequent = sizes.where(F.col("_n") * partitions > total).select(F.struct(key, parts).alias("_entry"))
+    return frequent.agg(F.map_from_entries(F.collect_list("_entry"))).scalar()
+
+
 def attach_scalar(df: DataFrame, statistic: Column, name: str, default: float | None = None) -> DataFrame:
     """Put one whole-table statistic on every row, or ``default`` when it is NULL.
 

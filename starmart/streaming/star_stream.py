@@ -79,8 +79,14 @@ def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def sales_with_attributes(star: dict[str, DataFrame], attributes: dict[str, tuple[str, Sequence[str]]]) -> DataFrame:
-    """Every row of the fact with ``attributes``, a key and columns per dimension, and its year and month."""
+    """Every row of the fact with ``attributes``, a key and columns per dimension, and its year and month.
+
+    Hash keys are joined as bytes, which take half the room of their text.
+    """
     fact = star["fact_sales"]
-    rows = join_star(fact, [(star[name], key, columns) for name, (key, columns) in attributes.items()])
+    keys = [key for key, _ in HASHED_DIMENSIONS.values()]
+    dims = [(star[name].withColumn(key, F.unhex(key)), key, columns) for name, (key, columns) in attributes.items()]
+    rows = join_star(fact.withColumns({key: F.unhex(key) for key in keys}), dims)
     rows = rows.join(star["dim_date"].select("date_key", "year", "month"), "date_key", "left")
+    rows = rows.withColumns({key: F.lower(F.hex(key)) for key in keys})
     return rows.select(*fact.columns, *[c for _, columns in attributes.values() for c in columns], "year", "month")

@@ -117,6 +117,26 @@ def test_a_key_with_a_hundredth_of_the_rows_is_split(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_star_join_splits_a_frequent_key_and_loses_no_row(spark):
+    sales = spark.range(3_000).select("id", F.when(F.col("id") % 3 > 0, "hot").when(F.col("id") % 9 > 0, F.col("id").cast("string")).alias("k"))
+    dim = sales.select("k", F.concat(F.lit("tag-"), "k").alias("tag")).distinct()
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = join_star(sales, [(dim, "k", ["tag"])])
+        assert joined.columns == ["k", "id", "tag"]
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # Rows without a key match nothing.
+    assert sorted(r["id"] for r in rows) == [i for i in range(3_000) if i % 9]
+    assert all(r["tag"] == f"tag-{r['k']}" for r in rows)
+    assert len({r["task"] for r in rows if r["k"] == "hot"}) > 1
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_salted_join_equals_plain_null_safe_join(spark, seed):
     from collections import Counter
